@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, Scan, keyed_scan
+from acctflow.operators.scan import Scan, keyed_scan
 from acctflow.operators.tables import latest_transaction, upsert_accounts, upsert_customers
 
 
 def enrich_transactions(transactions: DataFrame, accounts: DataFrame,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        rows_per_bucket: int | None = None) -> DataFrame:
     """Each transaction with the account row of greatest ``seq`` below its own, or nulls.
 
     Later account rows never change an earlier transaction's row; event times

@@ -30,6 +30,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 BUCKET = "_scan_bucket"
+# Session setting that overrides the bucket size, e.g. to force many buckets.
+ROWS_PER_BUCKET_CONF = "acctflow.scan.rowsPerBucket"
+
+
+def rows_per_bucket_for(df: DataFrame, requested: int | None) -> int:
+    """The requested bucket size, else the session setting, else the default."""
+    if requested:
+        return requested
+    value = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+    return int(value) if value else DEFAULT_ROWS_PER_BUCKET
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class Scan:
     inclusive: bool = True
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int,
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int | None = None,
                  robust: bool = False) -> tuple[int, int]:
     """(origin, width) of order-column buckets holding about ``rows_per_bucket`` rows.
 
@@ -54,6 +64,7 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int,
     few far-off values cannot squeeze every row into one bucket; values outside
     that range still land in buckets of their own.
     """
+    rows_per_bucket = rows_per_bucket_for(df, rows_per_bucket)
     aggs = [F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")]
     if robust:
         aggs.append(F.percentile_approx(order, [0.001, 0.999], 1000).alias("q"))
@@ -119,7 +130,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               rows_per_bucket: int | None = None,
                bucketing: tuple[int, int] | None = None,
                robust: bool = False) -> DataFrame:
     """``df`` plus one column per scan, computed per key in ``order``.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, Scan, keyed_scan
+from acctflow.operators.scan import Scan, keyed_scan
 
 THRESHOLD = 50
 HIGH, LOW = "HIGH", "LOW"
@@ -106,7 +106,7 @@ def _latest_struct(event_time: Column, seq: Column, amount: Column) -> Column:
 
 
 def account_states(accounts: DataFrame, transactions: DataFrame,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """Account and transaction events in ``seq`` order with each account's state.
 
     For every event of an account: its owner and latest transaction just before
@@ -167,7 +167,7 @@ def contribution_changes(states: DataFrame, threshold: int = THRESHOLD) -> DataF
 
 def customer_value_changes(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
                            threshold: int = THRESHOLD,
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                           rows_per_bucket: int | None = None) -> DataFrame:
     """One score per event that resolves to a known customer, in the state as of that event.
 
     Two keyed passes in ``seq`` order: by account, to track each account's

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, Scan, keyed_scan
+from acctflow.operators.scan import Scan, keyed_scan
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
@@ -75,7 +75,7 @@ def newest_first_key(event_time: Column, seq: Column) -> Column:
 
 
 def account_history(transactions: DataFrame,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """Each account's transactions ranked newest first by (event_time, seq).
 
     The rank counts the account's rows at or before this one in newest-first

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import (BUCKET, DEFAULT_ROWS_PER_BUCKET, Scan,
-                                     bucket_width, keyed_scan, with_bucket)
+from acctflow.operators.scan import BUCKET, Scan, bucket_width, keyed_scan, with_bucket
 
 MOVING_WINDOW = 50
 VISIT_WINDOW = "30 seconds"
@@ -23,7 +22,7 @@ COUNT_WINDOW = 10
 
 def running_metrics(transactions: DataFrame, key: str = "account_id", value: str = "amount",
                     window: int = MOVING_WINDOW,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """Each row plus ``running_total``, ``window_size`` and ``moving_average``.
 
     ``running_total`` is the 64-bit sum of ``value`` over the key's rows up to
@@ -95,7 +94,7 @@ def global_average(df: DataFrame, measure: Column) -> DataFrame:
 
 
 def count_window_sum(df: DataFrame, measure: Column, size: int = COUNT_WINDOW,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """Sum of each ``size`` consecutive rows in ``seq`` order; a short last group is dropped.
 
     Rows are numbered 0, 1, 2, ... with the bucketed scan (no single-partition
