@@ -40,12 +40,15 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
         F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_l_sum"),
         F.row_number().over(w).alias("_l_n"),
         F.sum(v).over(w.rowsBetween(-tail, 0)).alias("_l_win"),
-        F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_b_n"),
     )
-    # Last ``tail`` values of each (key, bucket), in seq order: at most 49 rows.
-    tails = (local.where(F.col("_l_n") > F.col("_b_n") - tail)
+    # Last ``tail`` values of each (key, bucket), in seq order. A row_number
+    # limit lets Spark cut each group to ``tail`` rows before the shuffle.
+    newest = Window.partitionBy(*group).orderBy(F.col("seq").desc())
+    tails = (rows.select(*group, "seq", v.alias("v"))
+             .withColumn("_r", F.row_number().over(newest))
+             .where(F.col("_r") <= tail)
              .groupBy(*group)
-             .agg(F.sort_array(F.collect_list(F.struct("seq", v.alias("v")))).alias("_t")))
+             .agg(F.sort_array(F.collect_list(F.struct("seq", "v"))).alias("_t")))
     sums = rows.groupBy(*group).agg(F.sum(v).alias("_b_sum"), F.count(F.lit(1)).alias("_b_cnt"))
     before = Window.partitionBy(key).orderBy(BUCKET)
     carry = (sums.join(tails, on=group)
