@@ -80,10 +80,27 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int | None = None,
     return lo, width
 
 
+def bucket_of(value: Column, origin: int, width: int) -> Column:
+    """The bucket index of ``value`` for buckets of ``width`` starting at ``origin``."""
+    offset = value.cast("decimal(38,0)") - F.lit(str(origin)).cast("decimal(38,0)")
+    return F.floor(offset / F.lit(str(width)).cast("decimal(38,0)")).cast("long")
+
+
 def with_bucket(df: DataFrame, order: str, origin: int, width: int) -> DataFrame:
-    offset = F.col(order).cast("decimal(38,0)") - F.lit(str(origin)).cast("decimal(38,0)")
-    return df.withColumn(BUCKET, F.floor(offset / F.lit(str(width)).cast("decimal(38,0)"))
-                         .cast("long"))
+    return df.withColumn(BUCKET, bucket_of(F.col(order), origin, width))
+
+
+def seq_bucketing(*frames: DataFrame, rows_per_bucket: int | None = None) -> tuple[int, int]:
+    """Shared seq buckets for several inputs of one job, from one small aggregate.
+
+    Jobs that chain scans over data derived from the same feeds bucket every scan
+    by arrival ``seq`` with these bounds, so the statistics are taken once from
+    the shallow inputs rather than from each derived table.
+    """
+    seqs = frames[0].select("seq")
+    for f in frames[1:]:
+        seqs = seqs.unionByName(f.select("seq"))
+    return bucket_width(seqs, "seq", rows_per_bucket)
 
 
 def _frame(keys: list[str], order: str, inclusive: bool):
@@ -132,16 +149,21 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
                rows_per_bucket: int | None = None,
                bucketing: tuple[int, int] | None = None,
-               robust: bool = False) -> DataFrame:
+               robust: bool = False, bucket: Column | None = None) -> DataFrame:
     """``df`` plus one column per scan, computed per key in ``order``.
 
     ``keys`` may be empty for a scan over the whole input. ``order`` must be
-    unique within a key for results to be deterministic.
+    unique within a key for results to be deterministic. Buckets come from
+    ``bucket`` when given (it must never fall as ``order`` rises), else from
+    ``bucketing`` bounds of the order column, else from statistics of ``df``.
     """
     scans = [Scan(s.name, s.kind, F.lit(1) if s.kind == "count" else s.expr, s.inclusive)
              for s in scans]
-    origin, width = bucketing or bucket_width(df, order, rows_per_bucket, robust)
-    rows = with_bucket(df, order, origin, width)
+    if bucket is not None:
+        rows = df.withColumn(BUCKET, bucket)
+    else:
+        origin, width = bucketing or bucket_width(df, order, rows_per_bucket, robust)
+        rows = with_bucket(df, order, origin, width)
     group = [*keys, BUCKET]
 
     local = rows.select("*", *[_in_bucket(s, keys, order).alias(f"_local_{s.name}")

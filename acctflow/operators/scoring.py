@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import Scan, keyed_scan
+from acctflow.operators.scan import Scan, bucket_of, keyed_scan, seq_bucketing
+from acctflow.session import checkpoint_root
 
 THRESHOLD = 50
 HIGH, LOW = "HIGH", "LOW"
@@ -106,7 +107,8 @@ def _latest_struct(event_time: Column, seq: Column, amount: Column) -> Column:
 
 
 def account_states(accounts: DataFrame, transactions: DataFrame,
-                   rows_per_bucket: int | None = None) -> DataFrame:
+                   rows_per_bucket: int | None = None,
+                   bucketing: tuple[int, int] | None = None) -> DataFrame:
     """Account and transaction events in ``seq`` order with each account's state.
 
     For every event of an account: its owner and latest transaction just before
@@ -129,7 +131,8 @@ def account_states(accounts: DataFrame, transactions: DataFrame,
          Scan("owner", "last", F.col("_owner")),
          Scan("latest_before", "max", F.col("_txn"), inclusive=False),
          Scan("latest", "max", F.col("_txn"))],
-        rows_per_bucket=rows_per_bucket)
+        bucket=bucket_of(F.col("seq"), *(bucketing or seq_bucketing(accounts, transactions,
+                                                                     rows_per_bucket=rows_per_bucket))))
 
 
 def _qualifies(latest: Column, threshold: int) -> Column:
@@ -167,7 +170,8 @@ def contribution_changes(states: DataFrame, threshold: int = THRESHOLD) -> DataF
 
 def customer_value_changes(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
                            threshold: int = THRESHOLD,
-                           rows_per_bucket: int | None = None) -> DataFrame:
+                           rows_per_bucket: int | None = None,
+                           bucketing: tuple[int, int] | None = None) -> DataFrame:
     """One score per event that resolves to a known customer, in the state as of that event.
 
     Two keyed passes in ``seq`` order: by account, to track each account's
@@ -175,7 +179,9 @@ def customer_value_changes(customers: DataFrame, accounts: DataFrame, transactio
     a running count of qualifying accounts and the notify preference. Per-key
     state is constant, and both passes split hot keys over many tasks.
     """
-    changes = contribution_changes(account_states(accounts, transactions, rows_per_bucket),
+    bucketing = bucketing or seq_bucketing(customers, accounts, transactions,
+                                           rows_per_bucket=rows_per_bucket)
+    changes = contribution_changes(account_states(accounts, transactions, bucketing=bucketing),
                                    threshold)
     cust = customers.select(
         "seq", F.lit(CUST).alias("update_source"), "event_time", "customer_id",
@@ -185,7 +191,7 @@ def customer_value_changes(customers: DataFrame, accounts: DataFrame, transactio
     scored = keyed_scan(events, ["customer_id"], "seq",
                         [Scan("_qualifying", "sum", F.col("delta")),
                          Scan("_notify_now", "last", F.col("_notify"))],
-                        rows_per_bucket=rows_per_bucket)
+                        bucket=bucket_of(F.col("seq"), *bucketing))
     high = F.col("_notify_now") & ((F.col("_qualifying") + F.col("adjust")) > 0)
     return (scored.where(~F.col("silent") & F.col("_notify_now").isNotNull())
             .select("seq", "customer_id", value_label(high).alias("value"),
@@ -209,3 +215,129 @@ def customer_value_drift(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
             .where(F.col("value") != F.col("snapshot_value"))
             .select("customer_id", F.col("value").alias("stored_value"), "snapshot_value",
                     "update_source", "last_updated"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Long chains of scans are cut here so that later stages, and the several
+    consumers of one intermediate result, neither recompute nor re-plan it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# Seq beyond any real arrival, closing intervals that are still open.
+OPEN_END = 2 ** 61
+EXPLODE_CHUNK = 10_000
+
+
+def ownership_intervals(accounts: DataFrame, bucketing: tuple[int, int]) -> DataFrame:
+    """Per account event: the owner it names and the ``[start, end)`` seq range it holds.
+
+    ``end`` is the seq of the account's next event (found by a reverse scan), or
+    open when there is none.
+    """
+    rows = accounts.select("account_id", "customer_id", "seq", (-F.col("seq")).alias("_rev"))
+    nxt = keyed_scan(rows, ["account_id"], "_rev",
+                     [Scan("_next", "last", F.col("seq"), inclusive=False)],
+                     bucket=-bucket_of(F.col("seq"), *bucketing))
+    return nxt.select("account_id", "customer_id", F.col("seq").alias("start"),
+                      F.coalesce("_next", F.lit(OPEN_END).cast("long")).alias("end"))
+
+
+def owned_accounts_at(triggers: DataFrame, accounts: DataFrame,
+                      bucketing: tuple[int, int]) -> DataFrame:
+    """For each trigger ``(seq, customer_id)``, the accounts the customer owns as of it.
+
+    No trigger is paired with every interval of its customer. Triggers are
+    numbered per customer in seq order; each ownership interval becomes the range
+    of trigger numbers it covers (two probes in the same numbering scan), and the
+    range is expanded into exactly the rows it covers, in bounded chunks, then
+    joined back on (customer, number).
+    """
+    intervals = ownership_intervals(accounts, bucketing)
+    null_long = F.lit(None).cast("long")
+    trig = triggers.select("customer_id", (F.col("seq") * 2 + 1).alias("_o"), F.col("seq").alias("_b"),
+                           F.lit(1).alias("_t"), F.lit(None).cast("int").alias("account_id"),
+                           null_long.alias("start"), F.lit(None).cast("string").alias("_edge"))
+    starts = intervals.select("customer_id", (F.col("start") * 2).alias("_o"),
+                              F.col("start").alias("_b"), F.lit(0).alias("_t"),
+                              "account_id", "start", F.lit("start").alias("_edge"))
+    ends = intervals.select("customer_id", (F.col("end") * 2).alias("_o"),
+                            F.col("end").alias("_b"), F.lit(0).alias("_t"),
+                            "account_id", "start", F.lit("end").alias("_edge"))
+    numbered = keyed_scan(trig.unionByName(starts).unionByName(ends), ["customer_id"], "_o",
+                          [Scan("_before", "sum", F.col("_t"), inclusive=False)],
+                          bucket=bucket_of(F.col("_b"), *bucketing))
+    numbered_triggers = numbered.where(F.col("_t") == 1).select(
+        "customer_id", (F.col("_before") + 1).alias("_k"), ((F.col("_o") - 1) / 2).cast("long")
+        .alias("seq"))
+    first = numbered.where(F.col("_edge") == "start").select(
+        "customer_id", "account_id", "start", (F.col("_before") + 1).alias("_first"))
+    last = numbered.where(F.col("_edge") == "end").select(
+        "customer_id", "account_id", "start", F.col("_before").alias("_last"))
+    ranges = first.join(last, on=["customer_id", "account_id", "start"]).where(
+        F.col("_first") <= F.col("_last"))
+    chunks = ranges.select(
+        "customer_id", "account_id", "_last",
+        F.explode(F.sequence(F.col("_first"), F.col("_last"), F.lit(EXPLODE_CHUNK).cast("long")))
+        .alias("_c")).repartition("customer_id", "_c")
+    covered = chunks.select(
+        "customer_id", "account_id",
+        F.explode(F.sequence(F.col("_c"), F.least(F.col("_c") + EXPLODE_CHUNK - 1, F.col("_last"))))
+        .alias("_k"))
+    return covered.join(numbered_triggers, on=["customer_id", "_k"]).select(
+        "seq", "customer_id", "account_id")
+
+
+def latest_as_of(probes: DataFrame, transactions: DataFrame,
+                 bucketing: tuple[int, int]) -> DataFrame:
+    """For each probe ``(seq, account_id, ...)``, the account's latest transaction as of seq.
+
+    Latest is the greatest (event_time, seq) among transactions with seq up to
+    the probe's; a transaction at the probe's own seq counts.
+    """
+    latest_type = "struct<t:timestamp_ntz,s:bigint,amount:int>"
+    extra = [c for c in probes.columns if c not in ("seq", "account_id")]
+    p = probes.select("account_id", (F.col("seq") * 2 + 1).alias("_o"),
+                      F.lit(None).cast(latest_type).alias("_txn"), F.lit(True).alias("_probe"),
+                      "seq", *extra)
+    t = transactions.select(
+        "account_id", (F.col("seq") * 2).alias("_o"),
+        _latest_struct(F.col("event_time"), F.col("seq"), F.col("amount")).alias("_txn"),
+        F.lit(False).alias("_probe"), "seq", *[F.lit(None).alias(c) for c in extra])
+    scanned = keyed_scan(p.unionByName(t, allowMissingColumns=True), ["account_id"], "_o",
+                         [Scan("_latest", "max", F.col("_txn"))],
+                         bucket=bucket_of(F.col("seq"), *bucketing))
+    return scanned.where("_probe").select("seq", "account_id", *extra,
+                                          F.col("_latest.amount").alias("latest_amount"),
+                                          F.col("_latest.t").alias("latest_event_time"))
+
+
+def trigger_profiles(changes: DataFrame, accounts: DataFrame, transactions: DataFrame,
+                     source: str, bucketing: tuple[int, int]) -> DataFrame:
+    """For the resolved events of one kind: the scored customer's accounts as of each event,
+    with each account's latest transaction then.
+
+    A customer owning no account gives one row with a null account. For a
+    transaction event, its own account shows the trigger itself as latest.
+    """
+    triggers = changes.where(F.col("update_source") == source).select("seq", "customer_id")
+    owned = materialize(owned_accounts_at(triggers, accounts, bucketing))
+    rows = latest_as_of(owned, transactions, bucketing)
+    if source == TRAN:
+        own = transactions.select("seq", F.col("account_id").alias("_own"),
+                                  F.col("amount").alias("_amt"), F.col("event_time").alias("_at"))
+        rows = rows.join(own, on="seq").select(
+            "seq", "customer_id", "account_id",
+            F.when(F.col("account_id") == F.col("_own"), F.col("_amt"))
+            .otherwise(F.col("latest_amount")).alias("latest_amount"),
+            F.when(F.col("account_id") == F.col("_own"), F.col("_at"))
+            .otherwise(F.col("latest_event_time")).alias("latest_event_time"))
+    rows = rows.select("seq", "customer_id", "account_id", "latest_amount", "latest_event_time")
+    empty = (triggers.join(owned.select("seq").distinct(), on="seq", how="left_anti")
+             .select("seq", "customer_id", F.lit(None).cast("int").alias("account_id"),
+                     F.lit(None).cast("int").alias("latest_amount"),
+                     F.lit(None).cast("timestamp_ntz").alias("latest_event_time")))
+    return rows.unionByName(empty)

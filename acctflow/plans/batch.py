@@ -19,6 +19,7 @@ from acctflow.operators import reports as R
 from acctflow.operators import scoring as S
 from acctflow.operators import tables as TB
 from acctflow.operators import windows as W
+from acctflow.operators.scan import seq_bucketing
 from acctflow.sources import feeds
 
 AS_OF_CUTOFF = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -359,3 +360,25 @@ def customer_value_as_of(spark, base, cutoff: datetime = AS_OF_CUTOFF):
         return D.decode(raw, topic)
     return S.customer_value_snapshot(*J.current_tables(
         arrived(feeds.CUSTOMERS), arrived(feeds.ACCOUNTS), arrived(feeds.TRANSACTIONS)))
+
+
+def _profiles(spark, base, source):
+    c, a, t = customers(spark, base), accounts(spark, base), transactions(spark, base)
+    bucketing = seq_bucketing(c, a, t)
+    changes = S.materialize(S.customer_value_changes(c, a, t, bucketing=bucketing))
+    return S.trigger_profiles(changes, a, t, source, bucketing)
+
+
+def value_on_customer(spark, base):
+    """Per customer event: the customer's accounts then, each with its latest transaction."""
+    return _profiles(spark, base, S.CUST)
+
+
+def value_on_account(spark, base):
+    """Per resolved account event: the named customer's accounts, the incoming one included."""
+    return _profiles(spark, base, S.ACCT)
+
+
+def value_on_transaction(spark, base):
+    """Per resolved transaction: the owner's accounts, the trigger counting as its own latest."""
+    return _profiles(spark, base, S.TRAN)

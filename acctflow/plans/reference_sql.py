@@ -269,3 +269,42 @@ CUSTOMER_VALUE_CHANGES_SQL = _with("customers", "accounts", "transactions", extr
 STORED_CUSTOMER_VALUE_SQL = _with("customers", "accounts", "transactions", extra=_CHANGES) + (
     "SELECT customer_id, value, update_source, last_updated FROM changes "
     "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) = 1")
+
+# Per-event account profiles: ownership ranges from consecutive account rows,
+# then each owned account's latest transaction as of the event by an as-of join
+# on a per-account running latest.
+_PROFILES = (
+    "ver AS (SELECT account_id, customer_id, seq AS start, "
+    "lead(seq) OVER (PARTITION BY account_id ORDER BY seq) AS stop FROM accounts), "
+    "run AS (SELECT account_id, seq, "
+    "arg_max(amount, epoch_us(event_time)::HUGEINT * 10000000000000000000 + seq) OVER w AS amt, "
+    "arg_max(event_time, epoch_us(event_time)::HUGEINT * 10000000000000000000 + seq) OVER w AS et "
+    "FROM transactions WINDOW w AS (PARTITION BY account_id ORDER BY seq "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))")
+
+
+def _profiles_sql(source: str) -> str:
+    own_amount = "r.amt"
+    own_time = "r.et"
+    extra_join = ""
+    if source == "TRAN":
+        own_amount = "CASE WHEN o.account_id = tx.account_id THEN tx.amount ELSE r.amt END"
+        own_time = "CASE WHEN o.account_id = tx.account_id THEN tx.event_time ELSE r.et END"
+        extra_join = "JOIN transactions tx ON tx.seq = o.seq "
+    return _with("customers", "accounts", "transactions",
+                 extra=_CHANGES + ", " + _PROFILES + ", "
+                 f"trig AS (SELECT seq, customer_id FROM changes WHERE update_source = '{source}'), "
+                 "owned AS (SELECT t.seq, t.customer_id, v.account_id FROM trig t JOIN ver v "
+                 "ON v.customer_id = t.customer_id AND v.start <= t.seq "
+                 "AND (v.stop IS NULL OR t.seq < v.stop))") + (
+        f"SELECT o.seq, o.customer_id, o.account_id, {own_amount} AS latest_amount, "
+        f"{own_time} AS latest_event_time FROM owned o "
+        "ASOF LEFT JOIN run r ON o.account_id = r.account_id AND o.seq >= r.seq "
+        f"{extra_join}"
+        "UNION ALL SELECT seq, customer_id, NULL, NULL, NULL FROM trig "
+        "WHERE seq NOT IN (SELECT seq FROM owned)")
+
+
+VALUE_ON_CUSTOMER_SQL = _profiles_sql("CUST")
+VALUE_ON_ACCOUNT_SQL = _profiles_sql("ACCT")
+VALUE_ON_TRANSACTION_SQL = _profiles_sql("TRAN")

@@ -68,3 +68,23 @@ def test_matches_reference_sql_with_many_buckets(spark, sf001, query, sql):
         assert_same(query(spark, sf001), sf001, sql)
     finally:
         spark.conf.unset("acctflow.scan.rowsPerBucket")
+
+
+PROFILES = [(B.value_on_customer, R.VALUE_ON_CUSTOMER_SQL),
+            (B.value_on_account, R.VALUE_ON_ACCOUNT_SQL),
+            (B.value_on_transaction, R.VALUE_ON_TRANSACTION_SQL)]
+
+
+@pytest.mark.parametrize("query,sql", PROFILES, ids=[q.__name__ for q, _ in PROFILES])
+def test_profiles_match_reference_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("query,sql", PROFILES, ids=[q.__name__ for q, _ in PROFILES])
+def test_profiles_match_reference_sql_with_many_buckets(spark, data_root, query, sql):
+    base = f"{data_root}/odd"
+    spark.conf.set("acctflow.scan.rowsPerBucket", "53")
+    try:
+        assert_same(query(spark, base), base, sql)
+    finally:
+        spark.conf.unset("acctflow.scan.rowsPerBucket")
