@@ -28,7 +28,7 @@ def split_fields(value: Column) -> Column:
     No trimming and no quote handling. An empty line gives one empty field and a
     line of only commas gives no fields; a null line gives null.
     """
-    trimmed = F.regexp_replace(value, ",+$", "")
+    trimmed = F.rtrim(value, F.lit(","))
     return (F.when(value.isNull(), F.lit(None))
             .when((trimmed == "") & (value != ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, ",", -1)))
@@ -49,11 +49,24 @@ def parse_flag(text: Column) -> Column:
     return F.coalesce(F.lower(text) == F.lit("true"), F.lit(False))
 
 
-def _canonical_local(text: Column, pattern: str) -> Column:
-    """The written date-time, with ``:00`` seconds added to a minutes-only time."""
-    date_time = F.regexp_extract(text, pattern, 1)
-    seconds = F.regexp_extract(text, pattern, 3)
-    return F.when(seconds == "", F.concat(date_time, F.lit(":00"))).otherwise(date_time)
+def _canonical_local(text: Column) -> Column:
+    """The written date-time of a text already matching a time pattern, without its
+    offset or region, and with ``:00`` seconds added to a minutes-only time.
+
+    Substring arithmetic, not further regular expressions: the offset is either
+    ``Z`` or six characters.
+    """
+    bare = F.substring_index(text, "[", 1)
+    n = F.length(bare)
+    date_time = F.when(bare.endswith("Z"), bare.substr(F.lit(1), n - 1)).otherwise(
+        bare.substr(F.lit(1), n - 6))
+    return F.when(F.length(date_time) == 16, F.concat(date_time, F.lit(":00"))).otherwise(date_time)
+
+
+def _offset(text: Column) -> Column:
+    """The offset of a text already matching a time pattern: ``Z`` or ``±hh:mm``."""
+    bare = F.substring_index(text, "[", 1)
+    return F.when(bare.endswith("Z"), F.lit("Z")).otherwise(F.substring(bare, -6, 6))
 
 
 def parse_local_time(text: Column) -> Column:
@@ -62,16 +75,13 @@ def parse_local_time(text: Column) -> Column:
     Null unless the text is a real calendar date-time in the ISO form; kept to
     the microsecond.
     """
-    return F.when(text.rlike(LOCAL_TIME_PATTERN),
-                  _canonical_local(text, LOCAL_TIME_PATTERN).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(LOCAL_TIME_PATTERN), _canonical_local(text).try_cast("timestamp_ntz"))
 
 
 def parse_instant(text: Column) -> Column:
     """The instant written, with its offset applied and any region name ignored."""
-    offset = F.regexp_extract(text, INSTANT_PATTERN, 5)
     return F.when(text.rlike(INSTANT_PATTERN),
-                  F.concat(_canonical_local(text, INSTANT_PATTERN), offset)
-                  .try_cast("timestamp"))
+                  F.concat(_canonical_local(text), _offset(text)).try_cast("timestamp"))
 
 
 def as_utc_instant(local: Column) -> Column:

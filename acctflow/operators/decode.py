@@ -77,7 +77,13 @@ def with_decoding(raw: DataFrame, topic: str) -> DataFrame:
     ``reason`` is null for accepted rows and otherwise the first failing check.
     """
     layout = LAYOUTS[topic]
-    fields = P.split_fields(F.col("value"))
+    # Split once; the typed columns read the array, not the raw line. The split
+    # is produced by a one-row generator so that a later filter on ``reason``
+    # stays above it instead of being rewritten over the raw line, where the
+    # split would be repeated inside every branch of the checks.
+    split = raw.select("seq", "arrival_time", "value",
+                       F.explode(F.array(P.split_fields(F.col("value")))).alias("_fields"))
+    fields = F.col("_fields")
     typed = _typed_columns(topic, fields)
     bad_integer = None
     for name in layout.integer_fields:
@@ -87,7 +93,7 @@ def with_decoding(raw: DataFrame, topic: str) -> DataFrame:
               .when(F.size(fields) != layout.field_count, F.lit("field_count"))
               .when(bad_integer, F.lit("integer"))
               .when(typed["event_time"].isNull(), F.lit("time")))
-    return raw.select(
+    return split.select(
         "seq", "arrival_time", "value",
         *[c.alias(name) for name, c in typed.items()],
         reason.alias("reason"),
