@@ -18,7 +18,8 @@ from acctflow.operators.tables import latest_transaction, upsert_accounts, upser
 
 
 def enrich_transactions(transactions: DataFrame, accounts: DataFrame,
-                        rows_per_bucket: int | None = None) -> DataFrame:
+                        rows_per_bucket: int | None = None,
+                        bucketing: tuple[int, int] | None = None) -> DataFrame:
     """Each transaction with the account row of greatest ``seq`` below its own, or nulls.
 
     Later account rows never change an earlier transaction's row; event times
@@ -37,7 +38,7 @@ def enrich_transactions(transactions: DataFrame, accounts: DataFrame,
         "amount", "event_time", F.lit(True).alias("_is_txn"))
     scanned = keyed_scan(acct.unionByName(txn), ["account_id"], "seq",
                          [Scan("_asof", "last", F.col("_acct"))],
-                         rows_per_bucket=rows_per_bucket)
+                         rows_per_bucket=rows_per_bucket, bucketing=bucketing)
     return (scanned.where("_is_txn")
             .select("seq", "account_id", "amount", "event_time",
                     F.col("_asof.owner").alias("owner_customer_id"),

@@ -22,6 +22,7 @@ Supported scans are associative: ``sum``, ``max``, ``count`` and ``last``
 
 from __future__ import annotations
 
+import datetime
 import math
 from dataclasses import dataclass
 
@@ -90,17 +91,41 @@ def with_bucket(df: DataFrame, order: str, origin: int, width: int) -> DataFrame
     return df.withColumn(BUCKET, bucket_of(F.col(order), origin, width))
 
 
-def seq_bucketing(*frames: DataFrame, rows_per_bucket: int | None = None) -> tuple[int, int]:
-    """Shared seq buckets for several inputs of one job, from one small aggregate.
+def seq_bucketing(*frames: DataFrame, rows_per_bucket: int | None = None,
+                  column: str = "seq") -> tuple[int, int]:
+    """Shared buckets of ``column`` for several inputs of one job.
 
-    Jobs that chain scans over data derived from the same feeds bucket every scan
-    by arrival ``seq`` with these bounds, so the statistics are taken once from
-    the shallow inputs rather than from each derived table.
+    Each frame contributes its min, max and row count; on raw Parquet feeds
+    Spark answers these from file footers. Jobs that chain scans over data
+    derived from the same feeds bucket every scan with these bounds, so the
+    statistics are taken once rather than from each derived table. Buckets
+    only need to keep arrival order; their sizes are approximate.
     """
-    seqs = frames[0].select("seq")
-    for f in frames[1:]:
-        seqs = seqs.unionByName(f.select("seq"))
-    return bucket_width(seqs, "seq", rows_per_bucket)
+    lo = hi = None
+    n = 0
+    for f in frames:
+        row = f.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
+                    F.count(F.lit(1)).alias("n")).first()
+        if row is None or row["n"] == 0:
+            continue
+        a, b = _as_int(row["lo"]), _as_int(row["hi"])
+        lo = a if lo is None else min(lo, a)
+        hi = b if hi is None else max(hi, b)
+        n += int(row["n"])
+    if lo is None:
+        return 0, 1
+    rows_per_bucket = rows_per_bucket_for(frames[0], rows_per_bucket)
+    width = max(1, math.ceil((hi - lo + 1) * min(1.0, rows_per_bucket / n)))
+    return lo, width
+
+
+def _as_int(value) -> int:
+    """Integers as they are; timestamps as epoch microseconds."""
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=datetime.timezone.utc)
+        return int(round(value.timestamp() * 1_000_000))
+    return int(value)
 
 
 def _frame(keys: list[str], order: str, inclusive: bool):

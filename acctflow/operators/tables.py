@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import Scan, keyed_scan
+from acctflow.operators.scan import Scan, bucket_of, keyed_scan, seq_bucketing
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
@@ -64,28 +64,26 @@ def append_history(transactions: DataFrame) -> DataFrame:
                                F.col("event_time").alias("last_updated"))
 
 
-def newest_first_key(event_time: Column, seq: Column) -> Column:
-    """One ascending DECIMAL(38,0) key that sorts by event_time, then seq, both descending.
-
-    Event times in microseconds stay below 2.6e17 for any valid date and ``seq``
-    below 1e19, so ``micros * 1e19 + seq`` is exact in 38 digits.
-    """
-    micros = F.unix_micros(event_time.cast("timestamp")).cast("decimal(38,0)")
-    return -(micros * F.lit(str(10**19)).cast("decimal(38,0)") + seq.cast("decimal(38,0)"))
-
-
-def account_history(transactions: DataFrame,
-                    rows_per_bucket: int | None = None) -> DataFrame:
+def account_history(transactions: DataFrame, rows_per_bucket: int | None = None,
+                    time_bucketing: tuple[int, int] | None = None) -> DataFrame:
     """Each account's transactions ranked newest first by (event_time, seq).
 
     The rank counts the account's rows at or before this one in newest-first
     order, using the bucketed scan, so a hot account is ranked by many tasks.
+    Buckets are ranges of event time in microseconds, newest first;
+    ``time_bucketing`` gives their bounds (arrival-time statistics of the feed
+    are a cheap, good proxy), else they are taken from the event times.
     """
-    keyed = transactions.select("account_id", "seq", "amount", "event_time",
-                                newest_first_key(F.col("event_time"), F.col("seq")).alias("_newest"))
+    micros = F.unix_micros(F.col("event_time").cast("timestamp"))
+    keyed = transactions.select(
+        "account_id", "seq", "amount", "event_time",
+        F.struct((-micros).alias("t"), (-F.col("seq")).alias("s")).alias("_newest"))
+    if time_bucketing is None:
+        time_bucketing = seq_bucketing(transactions.select(micros.alias("seq")),
+                                       rows_per_bucket=rows_per_bucket)
     ranked = keyed_scan(keyed, ["account_id"], "_newest",
                         [Scan("newest_rank", "count", F.lit(1))],
-                        rows_per_bucket=rows_per_bucket, robust=True)
+                        bucket=-bucket_of(micros, *time_bucketing))
     return ranked.select("account_id", "seq", "amount", "event_time",
                          F.col("newest_rank").cast("int").alias("newest_rank"))
 

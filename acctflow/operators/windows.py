@@ -22,7 +22,8 @@ COUNT_WINDOW = 10
 
 def running_metrics(transactions: DataFrame, key: str = "account_id", value: str = "amount",
                     window: int = MOVING_WINDOW,
-                    rows_per_bucket: int | None = None) -> DataFrame:
+                    rows_per_bucket: int | None = None,
+                    bucketing: tuple[int, int] | None = None) -> DataFrame:
     """Each row plus ``running_total``, ``window_size`` and ``moving_average``.
 
     ``running_total`` is the 64-bit sum of ``value`` over the key's rows up to
@@ -30,7 +31,7 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
     last ``window`` values (fewer at the start) ending with this row.
     """
     tail = window - 1
-    origin, width = bucket_width(transactions, "seq", rows_per_bucket)
+    origin, width = bucketing or bucket_width(transactions, "seq", rows_per_bucket)
     rows = with_bucket(transactions, "seq", origin, width)
     group = [key, BUCKET]
     w = Window.partitionBy(*group).orderBy("seq")
@@ -97,14 +98,16 @@ def global_average(df: DataFrame, measure: Column) -> DataFrame:
 
 
 def count_window_sum(df: DataFrame, measure: Column, size: int = COUNT_WINDOW,
-                     rows_per_bucket: int | None = None) -> DataFrame:
+                     rows_per_bucket: int | None = None,
+                     bucketing: tuple[int, int] | None = None) -> DataFrame:
     """Sum of each ``size`` consecutive rows in ``seq`` order; a short last group is dropped.
 
     Rows are numbered 0, 1, 2, ... with the bucketed scan (no single-partition
     window), then grouped by number div ``size``.
     """
     numbered = keyed_scan(df.select("seq", measure.cast("long").alias("_v")), [], "seq",
-                          [Scan("_n", "count", F.lit(1))], rows_per_bucket=rows_per_bucket)
+                          [Scan("_n", "count", F.lit(1))], rows_per_bucket=rows_per_bucket,
+                          bucketing=bucketing)
     return (numbered.groupBy(F.floor((F.col("_n") - 1) / size).cast("long").alias("group_index"))
             .agg(F.sum("_v").alias("group_sum"), F.count(F.lit(1)).alias("_cnt"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))

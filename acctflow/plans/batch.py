@@ -25,6 +25,11 @@ from acctflow.sources import feeds
 AS_OF_CUTOFF = datetime(2026, 3, 9, tzinfo=timezone.utc)
 
 
+def _buckets(spark: SparkSession, base: str, *topics: str, column: str = "seq"):
+    """Bucket bounds for ordered scans, from the raw feeds' footer statistics."""
+    return seq_bucketing(*[feeds.read_feed(spark, base, t) for t in topics], column=column)
+
+
 def _decoded(spark: SparkSession, base: str, topic: str) -> DataFrame:
     return D.decode(feeds.read_feed(spark, base, topic), topic)
 
@@ -169,7 +174,8 @@ def latest_transaction(spark, base):
 
 
 def account_history(spark, base):
-    return TB.account_history(transactions(spark, base))
+    return TB.account_history(transactions(spark, base), time_bucketing=_buckets(
+        spark, base, feeds.TRANSACTIONS, column="arrival_time"))
 
 
 def customer_accounts(spark, base):
@@ -193,7 +199,8 @@ def export_encoding(spark, base):
 # Windows and aggregates -----------------------------------------------------
 
 def _metrics(spark, base):
-    return W.running_metrics(transactions(spark, base))
+    return W.running_metrics(transactions(spark, base),
+                             bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
 
 
 def running_total(spark, base):
@@ -236,14 +243,16 @@ def custom_measure(spark, base, measure=None):
 
 
 def count_window_sum(spark, base):
-    return W.count_window_sum(transactions(spark, base), F.col("amount"))
+    return W.count_window_sum(transactions(spark, base), F.col("amount"),
+                              bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
 
 
 def total_summing(spark, base):
     """Accounts and transactions merged in seq order; sum of the first field per ten records."""
     merged = (accounts(spark, base).select("seq", "account_id")
               .unionByName(transactions(spark, base).select("seq", "account_id")))
-    return (W.count_window_sum(merged, F.col("account_id"))
+    return (W.count_window_sum(merged, F.col("account_id"),
+                               bucketing=_buckets(spark, base, feeds.ACCOUNTS, feeds.TRANSACTIONS))
             .withColumn("line", F.concat(F.lit(R.COUNT_WINDOW_LABEL),
                                          F.col("group_sum").cast("string"))))
 
@@ -274,13 +283,18 @@ def aggregate_report(spark, base):
 
 # Joins ------------------------------------------------------------------
 
+def _enriched(spark, base, t, a):
+    return J.enrich_transactions(t, a, bucketing=_buckets(spark, base, feeds.ACCOUNTS,
+                                                          feeds.TRANSACTIONS))
+
+
 def enrich_transactions(spark, base):
-    return J.enrich_transactions(transactions(spark, base), accounts(spark, base))
+    return _enriched(spark, base, transactions(spark, base), accounts(spark, base))
 
 
 def unresolved_transactions(spark, base):
     a = accounts(spark, base)
-    return J.unresolved_transactions(J.enrich_transactions(transactions(spark, base), a), a)
+    return J.unresolved_transactions(_enriched(spark, base, transactions(spark, base), a), a)
 
 
 def record_report(spark, base):
@@ -290,9 +304,9 @@ def record_report(spark, base):
 def transaction_processing(spark, base):
     """Running total, last-50 average and the as-of account of every transaction."""
     t = transactions(spark, base)
-    metrics = W.running_metrics(t).select("seq", "running_total",
+    metrics = W.running_metrics(t, bucketing=_buckets(spark, base, feeds.TRANSACTIONS)).select("seq", "running_total",
                                           F.col("moving_average").alias("average_last_50"))
-    enriched = J.enrich_transactions(t, accounts(spark, base))
+    enriched = _enriched(spark, base, t, accounts(spark, base))
     return enriched.join(metrics, on="seq").select(
         "seq", "account_id", "amount", "event_time", "running_total", "average_last_50",
         "owner_customer_id", "account_message")
@@ -331,9 +345,13 @@ def customer_value_aggregate(spark, base):
     return S.customer_value_aggregate(S.update_provenance(*_current(spark, base)))
 
 
+_SCORED_TOPICS = (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)
+
+
 def customer_value_changes(spark, base):
     return S.customer_value_changes(customers(spark, base), accounts(spark, base),
-                                    transactions(spark, base))
+                                    transactions(spark, base),
+                                    bucketing=_buckets(spark, base, *_SCORED_TOPICS))
 
 
 def upsert_customer_value(spark, base):
@@ -364,7 +382,7 @@ def customer_value_as_of(spark, base, cutoff: datetime = AS_OF_CUTOFF):
 
 def _profiles(spark, base, source):
     c, a, t = customers(spark, base), accounts(spark, base), transactions(spark, base)
-    bucketing = seq_bucketing(c, a, t)
+    bucketing = _buckets(spark, base, *_SCORED_TOPICS)
     changes = S.materialize(S.customer_value_changes(c, a, t, bucketing=bucketing))
     return S.trigger_profiles(changes, a, t, source, bucketing)
 

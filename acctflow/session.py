@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Min, max and count of raw feed columns come from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
