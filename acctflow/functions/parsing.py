@@ -84,16 +84,21 @@ def parse_instant(text: Column) -> Column:
                   F.concat(_canonical_local(text), _offset(text)).try_cast("timestamp"))
 
 
-def as_utc_instant(local: Column) -> Column:
-    """A wall-clock time read as UTC (the session time zone is UTC)."""
-    return local.cast("timestamp")
+def local_epoch_micros(local: Column) -> Column:
+    """Microseconds from 1970-01-01T00:00:00 to a wall-clock time, read as UTC.
+
+    Computed on the wall-clock value itself, so the session time zone plays no
+    part.
+    """
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            local)
 
 
 def epoch_millis(local: Column) -> Column:
     """Whole milliseconds since 1970-01-01T00:00:00 of a wall-clock time read as UTC."""
-    return F.unix_millis(as_utc_instant(local))
+    return F.floor(local_epoch_micros(local) / 1000).cast("long")
 
 
 def epoch_seconds(local: Column) -> Column:
     """Whole seconds since 1970-01-01T00:00:00 of a wall-clock time read as UTC."""
-    return F.unix_seconds(as_utc_instant(local))
+    return F.floor(local_epoch_micros(local) / 1_000_000).cast("long")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acctflow.functions import parsing as P
 from acctflow.operators.scan import Scan, bucket_of, keyed_scan, seq_bucketing
 
 
@@ -74,7 +75,7 @@ def account_history(transactions: DataFrame, rows_per_bucket: int | None = None,
     ``time_bucketing`` gives their bounds (arrival-time statistics of the feed
     are a cheap, good proxy), else they are taken from the event times.
     """
-    micros = F.unix_micros(F.col("event_time").cast("timestamp"))
+    micros = P.local_epoch_micros(F.col("event_time"))
     keyed = transactions.select(
         "account_id", "seq", "amount", "event_time",
         F.struct((-micros).alias("t"), (-F.col("seq")).alias("s")).alias("_newest"))

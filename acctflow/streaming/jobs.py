@@ -115,9 +115,22 @@ def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
                            .option("checkpointLocation", checkpoint))
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def require_rocksdb_state(spark: SparkSession) -> None:
+    """The keyed Python state operators keep several state variables per key,
+    which needs the RocksDB state store; select it for the session if another
+    provider is set."""
+    if spark.conf.get(STATE_PROVIDER_CONF, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def run_account_metrics(transactions: DataFrame, accounts: DataFrame | None, out_path: str,
                         checkpoint: str):
     """Per-transaction running total, last-50 average and as-of account, appended exactly once."""
+    require_rocksdb_state(transactions.sparkSession)
     metrics = account_metrics_stream(transactions, accounts)
     return C.run_available(metrics.writeStream.format("parquet").option("path", out_path)
                            .option("checkpointLocation", checkpoint))
@@ -126,6 +139,7 @@ def run_account_metrics(transactions: DataFrame, accounts: DataFrame | None, out
 def run_customer_scores(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
                         scores_path: str, value_table_path: str, checkpoint: str):
     """The per-event score log, appended per batch, and the stored customer value table."""
+    require_rocksdb_state(customers.sparkSession)
     scores = customer_value_stream(customers, accounts, transactions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
