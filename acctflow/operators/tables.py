@@ -100,3 +100,32 @@ def customer_accounts(current_accounts: DataFrame) -> DataFrame:
 def lookup(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of a current table for a set of keys; missing keys give no row."""
     return table.join(keys.select(key).distinct(), on=key, how="left_semi")
+
+
+def owner_moves(accounts: DataFrame, bucketing: tuple[int, int] | None = None) -> DataFrame:
+    """One row per account event that changes the account's owner, with both owners."""
+    scanned = keyed_scan(accounts.select("seq", "account_id", "customer_id", "event_time"),
+                         ["account_id"], "seq",
+                         [Scan("previous_customer_id", "last", F.col("customer_id"),
+                               inclusive=False)], bucketing=bucketing)
+    return (scanned.where(F.col("previous_customer_id").isNotNull()
+                          & (F.col("previous_customer_id") != F.col("customer_id")))
+            .select("seq", "account_id", "previous_customer_id", "customer_id", "event_time"))
+
+
+def late_transactions(transactions: DataFrame,
+                      bucketing: tuple[int, int] | None = None) -> DataFrame:
+    """Transactions older by event time than their account's latest when they arrived.
+
+    Such a row never becomes the account's latest transaction; ``lag_seconds`` is
+    how far its event time lies behind that latest one.
+    """
+    newest = F.struct(F.col("event_time").alias("t"), F.col("seq").alias("s"))
+    scanned = keyed_scan(transactions.select("seq", "account_id", "amount", "event_time"),
+                         ["account_id"], "seq",
+                         [Scan("_before", "max", newest, inclusive=False)], bucketing=bucketing)
+    lag = (P.local_epoch_micros(F.col("_before.t")) - P.local_epoch_micros(F.col("event_time")))
+    return (scanned.where(F.col("_before").isNotNull() & (F.col("_before") > newest))
+            .select("seq", "account_id", "amount", "event_time",
+                    F.col("_before.t").alias("latest_event_time"),
+                    (lag / 1_000_000).alias("lag_seconds")))

@@ -400,3 +400,14 @@ def value_on_account(spark, base):
 def value_on_transaction(spark, base):
     """Per resolved transaction: the owner's accounts, the trigger counting as its own latest."""
     return _profiles(spark, base, S.TRAN)
+
+
+def owner_moves(spark, base):
+    """Every change of an account's owner, in arrival order, with the former owner."""
+    return TB.owner_moves(accounts(spark, base), bucketing=_buckets(spark, base, feeds.ACCOUNTS))
+
+
+def late_transactions(spark, base):
+    """Transactions that arrived behind their account's latest by event time, and by how much."""
+    return TB.late_transactions(transactions(spark, base),
+                                bucketing=_buckets(spark, base, feeds.TRANSACTIONS))

@@ -308,3 +308,19 @@ def _profiles_sql(source: str) -> str:
 VALUE_ON_CUSTOMER_SQL = _profiles_sql("CUST")
 VALUE_ON_ACCOUNT_SQL = _profiles_sql("ACCT")
 VALUE_ON_TRANSACTION_SQL = _profiles_sql("TRAN")
+
+OWNER_MOVES_SQL = _with("accounts") + (
+    "SELECT seq, account_id, previous_customer_id, customer_id, event_time FROM ("
+    "SELECT seq, account_id, customer_id, event_time, lag(customer_id) OVER "
+    "(PARTITION BY account_id ORDER BY seq) AS previous_customer_id FROM accounts) "
+    "WHERE previous_customer_id IS NOT NULL AND previous_customer_id <> customer_id")
+
+LATE_TRANSACTIONS_SQL = _with("transactions") + (
+    "SELECT seq, account_id, amount, event_time, latest_event_time, "
+    "(epoch_us(latest_event_time) - epoch_us(event_time)) / 1000000.0 AS lag_seconds FROM ("
+    "SELECT *, arg_max(event_time, epoch_us(event_time)::HUGEINT * 10000000000000000000 + seq) "
+    "OVER (PARTITION BY account_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "AS latest_event_time, max(epoch_us(event_time)::HUGEINT * 10000000000000000000 + seq) "
+    "OVER (PARTITION BY account_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "AS k FROM transactions) "
+    "WHERE k IS NOT NULL AND k > epoch_us(event_time)::HUGEINT * 10000000000000000000 + seq")
