@@ -53,18 +53,22 @@ def visits(spark, base):
 # Decoding and validation ---------------------------------------------------
 
 def decode_customers(spark, base):
+    """Accepted customer messages as typed rows; rejected lines are left out."""
     return customers(spark, base)
 
 
 def decode_accounts(spark, base):
+    """Accepted account messages as typed rows; quotes do not protect commas."""
     return accounts(spark, base)
 
 
 def decode_transactions(spark, base):
+    """Accepted transaction messages as typed rows, event time kept as written wall-clock time."""
     return transactions(spark, base)
 
 
 def decode_visits(spark, base):
+    """Accepted visit messages as typed rows, event time an instant with its offset applied."""
     return visits(spark, base)
 
 
@@ -94,6 +98,7 @@ def reject_counts(spark, base):
 
 
 def split_fields(spark, base):
+    """Each raw transaction line split at commas after trailing commas are removed."""
     raw = feeds.read_feed(spark, base, feeds.TRANSACTIONS)
     fields = P.split_fields(F.col("value"))
     return raw.select("seq", fields.alias("fields"), F.size(fields).alias("_n")).select(
@@ -108,6 +113,7 @@ def _with_fields(spark, base, topic, at_least):
 
 
 def parse_integers(spark, base):
+    """The two integer fields of transaction lines, strictly parsed as 32-bit integers or null."""
     rows = _with_fields(spark, base, feeds.TRANSACTIONS, 2)
     a, m = P.field(F.col("fields"), 1), P.field(F.col("fields"), 2)
     return rows.select("seq", a.alias("account_text"), m.alias("amount_text"),
@@ -115,24 +121,28 @@ def parse_integers(spark, base):
 
 
 def parse_flags(spark, base):
+    """The customer notify flag: true only for the text true in any letter case."""
     rows = _with_fields(spark, base, feeds.CUSTOMERS, 3)
     flag = P.field(F.col("fields"), 3)
     return rows.select("seq", flag.alias("flag_text"), P.parse_flag(flag).alias("notify_preference"))
 
 
 def parse_local_times(spark, base):
+    """Transaction event times read as wall-clock time: the offset is required but dropped."""
     rows = _with_fields(spark, base, feeds.TRANSACTIONS, 1)
     text = F.element_at("fields", -1)
     return rows.select("seq", text.alias("time_text"), P.parse_local_time(text).alias("event_time"))
 
 
 def parse_instants(spark, base):
+    """Visit event times read as instants: the offset is applied, a region name ignored."""
     rows = _with_fields(spark, base, feeds.VISITS, 1)
     text = F.element_at("fields", -1)
     return rows.select("seq", text.alias("time_text"), P.parse_instant(text).alias("event_time"))
 
 
 def epoch_times(spark, base):
+    """Transaction event times as epoch milliseconds and seconds, the wall-clock time read as UTC."""
     t = transactions(spark, base)
     return t.select("seq", "event_time",
                     P.epoch_millis(F.col("event_time")).alias("event_millis"),
@@ -140,10 +150,12 @@ def epoch_times(spark, base):
 
 
 def project_fields(spark, base):
+    """Only the visit counts of decoded visits."""
     return visits(spark, base).select("seq", "visit_count")
 
 
 def tag_trigger(spark, base):
+    """Every decoded event tagged CUST, ACCT or TRAN with its key and its own event time."""
     return S.tag_triggers(customers(spark, base), accounts(spark, base), transactions(spark, base))
 
 
@@ -158,41 +170,50 @@ def union_streams(spark, base):
 # Current tables and histories -----------------------------------------------
 
 def upsert_customers(spark, base):
+    """The current customers table: per id the message that arrived last."""
     return TB.upsert_customers(customers(spark, base))
 
 
 def upsert_accounts(spark, base):
+    """The current accounts table: per id the message that arrived last, owner included."""
     return TB.upsert_accounts(accounts(spark, base))
 
 
 def append_transactions(spark, base):
+    """The transaction history: every accepted transaction, re-sent copies included."""
     return TB.append_history(transactions(spark, base))
 
 
 def latest_transaction(spark, base):
+    """Per account, the transaction with the newest event time (then the latest arrival)."""
     return TB.latest_transaction(transactions(spark, base))
 
 
 def account_history(spark, base):
+    """Every transaction ranked within its account, newest event time first."""
     return TB.account_history(transactions(spark, base), time_bucketing=_buckets(
         spark, base, feeds.TRANSACTIONS, column="arrival_time"))
 
 
 def customer_accounts(spark, base):
+    """Per owner, the current account ids in ascending order."""
     return TB.customer_accounts(TB.upsert_accounts(accounts(spark, base)))
 
 
 def lookup_customers(spark, base):
+    """The current rows of the customers that account messages name."""
     return TB.lookup(TB.upsert_customers(customers(spark, base)), accounts(spark, base),
                      "customer_id")
 
 
 def lookup_accounts(spark, base):
+    """The current rows of the accounts that transactions name."""
     return TB.lookup(TB.upsert_accounts(accounts(spark, base)), transactions(spark, base),
                      "account_id")
 
 
 def export_encoding(spark, base):
+    """The current customers in stored text form: flags as 1 or 0, times as ISO UTC text."""
     return R.export_customers(TB.upsert_customers(customers(spark, base)))
 
 
@@ -204,32 +225,39 @@ def _metrics(spark, base):
 
 
 def running_total(spark, base):
+    """On each transaction, its account's 64-bit total so far in arrival order."""
     return _metrics(spark, base).select("seq", "account_id", "amount", "running_total")
 
 
 def moving_average(spark, base):
+    """On each transaction, the mean of its account's last 50 amounts, this one included."""
     return _metrics(spark, base).select("seq", "account_id", "amount", "window_size",
                                         "moving_average")
 
 
 def keyed_stream(spark, base):
+    """Running total and last-50 average of each transaction, from one keyed pass."""
     return _metrics(spark, base).select("seq", "account_id", "running_total",
                                         F.col("moving_average").alias("average_last_50"))
 
 
 def keyed_sum(spark, base):
+    """Per account, the 64-bit sum of all amounts and the number of transactions."""
     return W.keyed_totals(transactions(spark, base), "account_id", F.col("amount"))
 
 
 def keyed_average(spark, base):
+    """Per account, the exact sum of amounts divided by the number of transactions."""
     return W.keyed_average(transactions(spark, base), "account_id", F.col("amount"))
 
 
 def global_sum(spark, base):
+    """The 64-bit sum of all transaction amounts and their number."""
     return W.global_totals(transactions(spark, base), F.col("amount"))
 
 
 def global_average(spark, base):
+    """The mean of all transaction amounts, from the exact sum."""
     return W.global_average(transactions(spark, base), F.col("amount"))
 
 
@@ -243,6 +271,7 @@ def custom_measure(spark, base, measure=None):
 
 
 def count_window_sum(spark, base):
+    """The sum of each ten consecutive transaction amounts in arrival order."""
     return W.count_window_sum(transactions(spark, base), F.col("amount"),
                               bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
 
@@ -262,10 +291,12 @@ def visit_counting(spark, base):
 
 
 def visit_totals(spark, base):
+    """Visit counts summed per 30-second window of arrival time."""
     return visit_counting(spark, base).select("window_start", "window_end", "visit_total")
 
 
 def visit_averages(spark, base):
+    """Mean visit count per message in each 30-second window of arrival time."""
     return visit_counting(spark, base).select("window_start", "window_end", "visit_average")
 
 
@@ -276,6 +307,7 @@ def event_time_windows(spark, base):
 
 
 def aggregate_report(spark, base):
+    """The printed total and average lines of each visit window, with the counts consumed."""
     v = visits(spark, base)
     return R.aggregate_report(W.time_window_totals(v, "arrival_time", "visit_count"),
                               W.time_window_inputs(v, "arrival_time", "visit_count"))
@@ -289,15 +321,18 @@ def _enriched(spark, base, t, a):
 
 
 def enrich_transactions(spark, base):
+    """Each transaction with its account as stored when it arrived, or empty."""
     return _enriched(spark, base, transactions(spark, base), accounts(spark, base))
 
 
 def unresolved_transactions(spark, base):
+    """Transactions whose account was unknown when they arrived, and whether it came later."""
     a = accounts(spark, base)
     return J.unresolved_transactions(_enriched(spark, base, transactions(spark, base), a), a)
 
 
 def record_report(spark, base):
+    """Each enriched transaction as one printed record line."""
     return R.record_report(enrich_transactions(spark, base))
 
 
@@ -313,11 +348,13 @@ def transaction_processing(spark, base):
 
 
 def three_way_join(spark, base):
+    """Current customers joined to their current accounts and all of those accounts' transactions."""
     return J.three_way_join(TB.upsert_customers(customers(spark, base)),
                             TB.upsert_accounts(accounts(spark, base)), transactions(spark, base))
 
 
 def three_way_join_all_versions(spark, base):
+    """Every customer version joined to every account version naming it and every transaction of it."""
     return J.three_way_join_all_versions(customers(spark, base), accounts(spark, base),
                                          transactions(spark, base))
 
@@ -330,18 +367,22 @@ def _current(spark, base):
 
 
 def value_rule(spark, base):
+    """Per current customer: notify flag, number of qualifying accounts and HIGH or LOW."""
     return S.value_rule(*_current(spark, base))
 
 
 def customer_value_snapshot(spark, base):
+    """Which current customers are high value now."""
     return S.customer_value_snapshot(*_current(spark, base))
 
 
 def update_provenance(spark, base):
+    """Per current account with owner and latest transaction, which of the three changed last."""
     return S.update_provenance(*_current(spark, base)).drop("notify_preference", "amount")
 
 
 def customer_value_aggregate(spark, base):
+    """Per customer, the value folded from the joined current rows, with the provenance of the last row."""
     return S.customer_value_aggregate(S.update_provenance(*_current(spark, base)))
 
 
@@ -349,12 +390,14 @@ _SCORED_TOPICS = (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)
 
 
 def customer_value_changes(spark, base):
+    """A HIGH or LOW score after every event that resolves to a known customer."""
     return S.customer_value_changes(customers(spark, base), accounts(spark, base),
                                     transactions(spark, base),
                                     bucketing=_buckets(spark, base, *_SCORED_TOPICS))
 
 
 def upsert_customer_value(spark, base):
+    """The stored customer value table: each customer's last per-event score."""
     return S.upsert_customer_value(customer_value_changes(spark, base))
 
 
@@ -363,10 +406,12 @@ def customer_value_by_lookups(spark, base):
 
 
 def resolved_triggers(spark, base):
+    """The events that resolve to a known customer at their time, with that customer."""
     return S.resolved_triggers(customer_value_changes(spark, base))
 
 
 def customer_value_drift(spark, base):
+    """Customers whose stored per-event score differs from a fresh snapshot score."""
     return S.customer_value_drift(upsert_customer_value(spark, base),
                                   customer_value_snapshot(spark, base))
 

@@ -247,8 +247,15 @@ def three_way_join_all_versions_stream(spark: SparkSession, base: str) -> DataFr
 
 
 def customer_value_by_join(spark: SparkSession, base: str, print_rows: bool = False) -> DataFrame:
-    """The SQL join scoring job: views, the joined rows as a side output, the folded values."""
+    """The SQL join scoring job: views, the joined rows as a side output, the folded values.
+
+    The joined rows are written as text lines to a fresh folder under the
+    checkpoint root (and shown on the console with ``print_rows``).
+    """
     joined = stream_sql_view(spark, base)
+    lines = joined.select(F.concat_ws(",", *[F.col(c).cast("string") for c in joined.columns])
+                          .alias("value"))
+    lines.write.text(_folders(spark, "joined-rows")["out"])
     if print_rows:
         joined.show(truncate=False)
     current = J.current_tables(spark.table("customers"), spark.table("accounts"),

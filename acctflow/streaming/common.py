@@ -36,6 +36,17 @@ def run_available(writer, name: str | None = None) -> StreamingQuery:
     return query
 
 
+def run_live(writer, interval: str = "30 seconds", name: str | None = None) -> StreamingQuery:
+    """Start a stream that keeps running, with a micro-batch (and checkpoint) every ``interval``.
+
+    This is how the jobs run against live topics: progress and state are saved
+    to the checkpoint at every trigger, so a stopped or failed job resumes there.
+    """
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(processingTime=interval).start()
+
+
 def upsert_batches(table_path: str, keys: list[str], order: list[str], columns: list[str]):
     """A ``foreachBatch`` function that upserts a micro-batch into a current table.
 
