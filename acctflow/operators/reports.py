@@ -70,3 +70,18 @@ def import_customers(exported: DataFrame) -> DataFrame:
     return exported.select(
         "customer_id", "email", (F.col("notify_flag") == 1).alias("notify_preference"),
         "state", P.parse_local_time(F.col("last_updated_text")).alias("last_updated"))
+
+
+def transaction_report_lines(metrics: DataFrame) -> DataFrame:
+    """The printed lines of the transaction metrics job, two per transaction.
+
+    ``Transaction Total: (account) Total: N`` and ``Transaction Last 50 Average:
+    (account) Average: X.XXX``. The consumed amounts are not listed: for the
+    running total that list is the account's whole history, which would make
+    the printed output grow with the square of the input.
+    """
+    total = keyed_report("account_id", RUNNING_TOTAL_LABEL, "Total",
+                         F.col("running_total").cast("string"))
+    average = keyed_report("account_id", MOVING_AVERAGE_LABEL, "Average",
+                           fmt.decimal3(F.col("average_last_50")))
+    return metrics.select("seq", F.explode(F.array(total, average)).alias("line"))

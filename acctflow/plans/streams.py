@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from acctflow.operators import decode as D
 from acctflow.operators import joins as J
+from acctflow.operators import reports as R
 from acctflow.operators import scoring as S
 from acctflow.plans import batch
 from acctflow.session import scratch_path
@@ -106,8 +107,14 @@ def _metrics(spark, base, with_accounts: bool):
 
 
 def transaction_processing(spark: SparkSession, base: str) -> DataFrame:
-    """The transaction metrics job on streams: totals, averages and as-of accounts."""
-    return _metrics(spark, base, True).select(
+    """The transaction metrics job on streams: totals, averages and as-of accounts.
+
+    Its total, average and record lines are written as text next to the output.
+    """
+    metrics = _metrics(spark, base, True)
+    lines = R.transaction_report_lines(metrics).unionByName(R.record_report(metrics))
+    lines.select(F.col("line").alias("value")).write.text(_folders(spark, "metric-lines")["out"])
+    return metrics.select(
         "seq", "account_id", "amount", "event_time", "running_total", "average_last_50",
         "owner_customer_id", "account_message")
 

@@ -62,6 +62,13 @@ def merged_events(transactions: DataFrame, accounts: DataFrame | None) -> DataFr
     return txn.unionByName(acct)
 
 
+def sorted_key_rows(rows) -> pd.DataFrame:
+    """A key's rows of one micro-batch, which may come in several chunks, by seq."""
+    chunks = list(rows)
+    batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    return batch.sort_values("seq", kind="stable").reset_index(drop=True)
+
+
 class AccountMetricsProcessor(StatefulProcessor):
     """Running total, last-N average and as-of account for each transaction of one account."""
 
@@ -72,9 +79,10 @@ class AccountMetricsProcessor(StatefulProcessor):
         self.state = handle.getValueState("account_metrics", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        if self.state.exists():
-            total, count, tail, owner, message, account_time = self.state.get()
+        batch = sorted_key_rows(rows)
+        saved = self.state.get()
+        if saved is not None:
+            total, count, tail, owner, message, account_time = saved
             tail = list(tail or [])
         else:
             total, count, tail, owner, message, account_time = 0, 0, [], None, None, None

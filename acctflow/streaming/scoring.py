@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from acctflow.operators.scoring import ACCT, CUST, HIGH, LOW, THRESHOLD, TRAN
+from acctflow.streaming.metrics import sorted_key_rows
 
 ACCOUNT_STATE = T.StructType([
     T.StructField("owner", T.IntegerType()),
@@ -63,8 +64,8 @@ class AccountChangeProcessor(StatefulProcessor):
         self.state = handle.getValueState("account_owner_latest", ACCOUNT_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        owner, lt, ls, la = self.state.get() if self.state.exists() else (None, None, None, None)
+        batch = sorted_key_rows(rows)
+        owner, lt, ls, la = self.state.get() or (None, None, None, None)
         latest = None if ls is None else (pd.Timestamp(lt), int(ls), int(la))
         out = []
         for r in batch.itertuples(index=False):
@@ -104,8 +105,8 @@ class CustomerScoreProcessor(StatefulProcessor):
         self.state = handle.getValueState("customer_notify_qualifying", CUSTOMER_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        notify, qualifying = self.state.get() if self.state.exists() else (None, 0)
+        batch = sorted_key_rows(rows)
+        notify, qualifying = self.state.get() or (None, 0)
         qualifying = int(qualifying or 0)
         out = []
         for r in batch.itertuples(index=False):
