@@ -47,12 +47,6 @@ def upsert_accounts(accounts: DataFrame) -> DataFrame:
                      ).withColumnRenamed("event_time", "last_updated")
 
 
-def latest_state_rows(accounts: DataFrame) -> DataFrame:
-    """Current accounts keeping ``seq`` and ``event_time``, as held in keyed state."""
-    return latest_by(accounts, ["account_id"], ["seq"],
-                     ["seq", "customer_id", "message", "event_time"])
-
-
 def latest_transaction(transactions: DataFrame) -> DataFrame:
     """Per account, the transaction with the greatest event time, then greatest seq."""
     return latest_by(transactions, ["account_id"], ["event_time", "seq"],

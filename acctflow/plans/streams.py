@@ -126,12 +126,6 @@ def enrich_transactions_stream(spark: SparkSession, base: str) -> DataFrame:
         "account_event_time")
 
 
-def keyed_stream_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Running total and last-50 average from one keyed streaming pass."""
-    return _metrics(spark, base, False).select("seq", "account_id", "running_total",
-                                               "average_last_50")
-
-
 def _scores(spark, base):
     f = _folders(spark, "customer-value")
     streams = {}
@@ -268,4 +262,3 @@ def customer_value_by_join(spark: SparkSession, base: str, print_rows: bool = Fa
     current = J.current_tables(spark.table("customers"), spark.table("accounts"),
                                spark.table("transactions"))
     return S.customer_value_aggregate(S.update_provenance(*current))
-

@@ -74,7 +74,3 @@ def stream_kafka(spark: SparkSession, bootstrap: str, topic: str,
         F.col("timestamp").alias("arrival_time"),
         F.col("value").cast("string").alias("value"),
     )
-
-
-def read_all_feeds(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return {topic: read_feed(spark, base, topic) for topic in TOPICS}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acctflow.sources import feeds
@@ -65,18 +64,3 @@ def read_upserted(spark: SparkSession, table_path: str, keys: list[str], order:
     """The current table: per key, the row of the latest batch, then greatest ``order``."""
     batches = spark.read.parquet(table_path)
     return latest_by(batches, keys, [BATCH, *order], columns)
-
-
-def append_batches(table_path: str):
-    """A ``foreachBatch`` function appending each batch to its own folder, retry-safe."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"{BATCH}={batch_id}"))
-    return write
-
-
-def read_appended(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table_path).select(*columns)
-
-
-def with_batch_column(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn(BATCH, F.lit(batch_id).cast("long"))

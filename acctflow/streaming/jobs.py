@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from acctflow.operators import decode as D
 from acctflow.operators import reports as R
-from acctflow.operators.tables import latest_by
 from acctflow.operators.windows import VISIT_WINDOW, time_window_inputs, time_window_totals
-from acctflow.sources import feeds
 from acctflow.streaming import common as C
 from acctflow.streaming.metrics import account_metrics_stream
 from acctflow.streaming.scoring import customer_value_stream
@@ -234,11 +232,3 @@ def flush_report_lines(spark: SparkSession, visits_table: DataFrame, lines_path:
 
 def read_report_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     return spark.read.parquet(lines_path).select("line")
-
-
-def latest_rows(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    return latest_by(df, keys, order, columns)
-
-
-def feed_file(base: str, topic: str) -> str:
-    return feeds.feed_path(base, topic)

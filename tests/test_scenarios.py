@@ -129,3 +129,13 @@ def test_record_report_lines(spark, scenario):
                         "am=Optional.empty}")
     assert lines[4].endswith("am=Optional[AccountMessage{accountId=400, customerId='10', "
                              "message='opened online', eventTime=2024-01-01T00:00:02}]}")
+
+
+def test_export_encoding_round_trips(spark, sf001):
+    from acctflow.operators import reports as R
+    current = B.upsert_customers(spark, sf001)
+    exported = B.export_encoding(spark, sf001)
+    texts = [r.last_updated_text for r in exported.limit(200).collect()]
+    assert all(t.endswith("Z") and "T" in t for t in texts)
+    back = R.import_customers(exported)
+    assert back.exceptAll(current).count() == 0 and current.exceptAll(back).count() == 0
