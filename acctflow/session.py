@@ -48,11 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that
-    every executor can reach. Only when it is unset (a local run or a test) is a
-    fresh folder under the system temporary directory taken and recorded.
+    every executor can reach; a cluster session without it is refused. Only a
+    local session (a test, a laptop run) without it gets a fresh folder under the
+    system temporary directory, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage every executor can reach")
         root = tempfile.mkdtemp(prefix="acctflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
