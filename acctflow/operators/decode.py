@@ -85,19 +85,22 @@ def with_decoding(raw: DataFrame, topic: str) -> DataFrame:
                        F.explode(F.array(P.split_fields(F.col("value")))).alias("_fields"))
     fields = F.col("_fields")
     typed = _typed_columns(topic, fields)
+    # Each typed field is parsed once, inside one generated struct; the checks
+    # below then read plain columns, and a filter on ``reason`` cannot drag the
+    # parsing back into its own condition.
+    parsed = (split.select("seq", "arrival_time", "value", "_fields",
+                           F.explode(F.array(F.struct(*[c.alias(n) for n, c in typed.items()])))
+                           .alias("_t"))
+              .select("seq", "arrival_time", "value", "_fields", "_t.*"))
     bad_integer = None
     for name in layout.integer_fields:
-        check = typed[name].isNull()
+        check = F.col(name).isNull()
         bad_integer = check if bad_integer is None else (bad_integer | check)
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(F.size(fields) != layout.field_count, F.lit("field_count"))
+              .when(F.size("_fields") != layout.field_count, F.lit("field_count"))
               .when(bad_integer, F.lit("integer"))
-              .when(typed["event_time"].isNull(), F.lit("time")))
-    return split.select(
-        "seq", "arrival_time", "value",
-        *[c.alias(name) for name, c in typed.items()],
-        reason.alias("reason"),
-    )
+              .when(F.col("event_time").isNull(), F.lit("time")))
+    return parsed.select("seq", "arrival_time", "value", *typed.keys(), reason.alias("reason"))
 
 
 def decode(raw: DataFrame, topic: str) -> DataFrame:
