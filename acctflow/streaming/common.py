@@ -46,6 +46,11 @@ def run_live(writer, interval: str = "30 seconds", name: str | None = None) -> S
     return writer.trigger(processingTime=interval).start()
 
 
+def run(writer, live: bool = False, name: str | None = None) -> StreamingQuery:
+    """Run a stream to the end of the available input, or keep it running live."""
+    return run_live(writer, name=name) if live else run_available(writer, name=name)
+
+
 def upsert_batches(table_path: str, keys: list[str], order: list[str], columns: list[str]):
     """A ``foreachBatch`` function that upserts a micro-batch into a current table.
 

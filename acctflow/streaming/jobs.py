@@ -28,12 +28,13 @@ ACCOUNT_STATE_NAME = "accounts-state"
 
 def decoded_stream(spark: SparkSession, path: str, topic: str, mode: str = "strict",
                    rejects_path: str | None = None, checkpoint: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, live: bool = False) -> DataFrame:
     """Accepted rows of a feed stream.
 
     ``strict`` fails the query at the first rejected message. ``rejects`` starts a
     companion query that appends rejected rows to ``rejects_path`` and lets the
-    accepted rows through.
+    accepted rows through; it runs to the end of the available input first, or
+    keeps running beside the main query when ``live``.
     """
     raw = C.feed_stream(spark, path, max_files_per_trigger)
     checked = D.with_decoding(raw, topic)
@@ -44,26 +45,26 @@ def decoded_stream(spark: SparkSession, path: str, topic: str, mode: str = "stri
         raise ValueError(f"unknown mode {mode}")
     rejected = (checked.where(F.col("reason").isNotNull())
                 .select(F.lit(topic).alias("topic"), "seq", "value", "reason"))
-    C.run_available(rejected.writeStream.format("parquet")
-                    .option("path", rejects_path)
-                    .option("checkpointLocation", os.path.join(checkpoint, "rejects")))
+    C.run(rejected.writeStream.format("parquet")
+          .option("path", rejects_path)
+          .option("checkpointLocation", os.path.join(checkpoint, "rejects")), live=live)
     return checked.where(F.col("reason").isNull()).select(*names)
 
 
-def store_customers(customers: DataFrame, table_path: str, checkpoint: str):
+def store_customers(customers: DataFrame, table_path: str, checkpoint: str, live: bool = False):
     """Upsert the customer stream into the current customers table."""
     rows = customers.withColumnRenamed("event_time", "last_updated")
-    return C.run_available(
+    return C.run(
         rows.writeStream.foreachBatch(C.upsert_batches(
             table_path, ["customer_id"], ["seq"], CUSTOMER_COLUMNS[1:]))
-        .option("checkpointLocation", os.path.join(checkpoint, "table")))
+        .option("checkpointLocation", os.path.join(checkpoint, "table")), live=live)
 
 
 def read_customers_table(spark: SparkSession, table_path: str) -> DataFrame:
     return C.read_upserted(spark, table_path, ["customer_id"], ["seq"], CUSTOMER_COLUMNS[1:])
 
 
-def store_accounts(accounts: DataFrame, table_path: str, checkpoint: str):
+def store_accounts(accounts: DataFrame, table_path: str, checkpoint: str, live: bool = False):
     """Hold the latest account per id as keyed state and upsert the changed rows into a table.
 
     The state belongs to a streaming aggregation whose checkpoint is the stable
@@ -73,11 +74,10 @@ def store_accounts(accounts: DataFrame, table_path: str, checkpoint: str):
               .agg(F.max(F.struct("seq", "customer_id", "message", "event_time")).alias("latest"))
               .select("account_id", "latest.seq", "latest.customer_id", "latest.message",
                       F.col("latest.event_time").alias("last_updated")))
-    return C.run_available(
+    return C.run(
         latest.writeStream.outputMode("update")
         .foreachBatch(C.upsert_batches(table_path, ["account_id"], ["seq"], ACCOUNT_COLUMNS[1:]))
-        .option("checkpointLocation", os.path.join(checkpoint, ACCOUNT_STATE_NAME)),
-        name=None)
+        .option("checkpointLocation", os.path.join(checkpoint, ACCOUNT_STATE_NAME)), live=live)
 
 
 def read_accounts_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -97,20 +97,21 @@ def read_account_state(spark: SparkSession, checkpoint: str) -> DataFrame:
                         F.col("value.max.event_time").alias("event_time"))
 
 
-def store_transactions(transactions: DataFrame, history_path: str, checkpoint: str):
+def store_transactions(transactions: DataFrame, history_path: str, checkpoint: str,
+                       live: bool = False):
     """Append every accepted transaction to the history; the file sink is exactly once."""
     rows = transactions.select("seq", "account_id", "amount",
                                F.col("event_time").alias("last_updated"))
-    return C.run_available(rows.writeStream.format("parquet").option("path", history_path)
-                           .option("checkpointLocation", os.path.join(checkpoint, "history")))
+    return C.run(rows.writeStream.format("parquet").option("path", history_path)
+                 .option("checkpointLocation", os.path.join(checkpoint, "history")), live=live)
 
 
 def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
-             max_files_per_trigger: int | None = None):
+             max_files_per_trigger: int | None = None, live: bool = False):
     """Copy a feed stream, unchanged, to a Parquet folder tied to source progress."""
     raw = C.feed_stream(spark, path, max_files_per_trigger)
-    return C.run_available(raw.writeStream.format("parquet").option("path", out_path)
-                           .option("checkpointLocation", checkpoint))
+    return C.run(raw.writeStream.format("parquet").option("path", out_path)
+                 .option("checkpointLocation", checkpoint), live=live)
 
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -126,16 +127,17 @@ def require_rocksdb_state(spark: SparkSession) -> None:
 
 
 def run_account_metrics(transactions: DataFrame, accounts: DataFrame | None, out_path: str,
-                        checkpoint: str):
+                        checkpoint: str, live: bool = False):
     """Per-transaction running total, last-50 average and as-of account, appended exactly once."""
     require_rocksdb_state(transactions.sparkSession)
     metrics = account_metrics_stream(transactions, accounts)
-    return C.run_available(metrics.writeStream.format("parquet").option("path", out_path)
-                           .option("checkpointLocation", checkpoint))
+    return C.run(metrics.writeStream.format("parquet").option("path", out_path)
+                 .option("checkpointLocation", checkpoint), live=live)
 
 
 def run_customer_scores(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
-                        scores_path: str, value_table_path: str, checkpoint: str):
+                        scores_path: str, value_table_path: str, checkpoint: str,
+                        live: bool = False):
     """The per-event score log, appended per batch, and the stored customer value table."""
     require_rocksdb_state(customers.sparkSession)
     scores = customer_value_stream(customers, accounts, transactions)
@@ -147,8 +149,8 @@ def run_customer_scores(customers: DataFrame, accounts: DataFrame, transactions:
                          ["value", "update_source", "last_updated"])(batch, batch_id)
         batch.unpersist()
 
-    return C.run_available(scores.writeStream.foreachBatch(write)
-                           .option("checkpointLocation", checkpoint))
+    return C.run(scores.writeStream.foreachBatch(write)
+                 .option("checkpointLocation", checkpoint), live=live)
 
 
 def read_customer_value_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -157,7 +159,7 @@ def read_customer_value_table(spark: SparkSession, table_path: str) -> DataFrame
 
 
 def run_visit_windows(visits: DataFrame, time_col: str, table_path: str, checkpoint: str,
-                      watermark: bool = False, duration: str = VISIT_WINDOW):
+                      watermark: bool = False, duration: str = VISIT_WINDOW, live: bool = False):
     """Visit sum, count and inputs per tumbling window, updated as rows arrive.
 
     With ``watermark`` the windows carry a zero-delay watermark on ``time_col``,
@@ -172,11 +174,11 @@ def run_visit_windows(visits: DataFrame, time_col: str, table_path: str, checkpo
                     F.max("seq").alias("seq"))
                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        "visit_total", "message_count", "seq"))
-    return C.run_available(
+    return C.run(
         windows.writeStream.outputMode("update")
         .foreachBatch(C.upsert_batches(table_path, ["window_start"], ["seq"],
                                        ["window_end", "visit_total", "message_count"]))
-        .option("checkpointLocation", checkpoint))
+        .option("checkpointLocation", checkpoint), live=live)
 
 
 def read_visit_windows(spark: SparkSession, table_path: str) -> DataFrame:
@@ -186,7 +188,7 @@ def read_visit_windows(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_report_lines(visits: DataFrame, lines_path: str, checkpoint: str,
-                     console: bool = False, duration: str = VISIT_WINDOW):
+                     console: bool = False, duration: str = VISIT_WINDOW, live: bool = False):
     """Report lines of each closed visit window, written once, to a text folder.
 
     Windows close on a zero-delay watermark of arrival time and are emitted once
@@ -212,8 +214,8 @@ def run_report_lines(visits: DataFrame, lines_path: str, checkpoint: str,
         (lines.select("window_start", "line").write.mode("overwrite")
          .parquet(os.path.join(lines_path, f"{C.BATCH}={batch_id}")))
 
-    return C.run_available(windows.writeStream.outputMode("append").foreachBatch(write)
-                           .option("checkpointLocation", checkpoint))
+    return C.run(windows.writeStream.outputMode("append").foreachBatch(write)
+                 .option("checkpointLocation", checkpoint), live=live)
 
 
 def flush_report_lines(spark: SparkSession, visits_table: DataFrame, lines_path: str) -> None:

@@ -122,3 +122,19 @@ def test_query_state_is_latest_state_of_named_accounts(spark, sf0001):
     assert_same_rows(ST.query_state(spark, sf0001), state.join(keys, "account_id", "left_semi"))
     picked = ST.account_state_query(spark, sf0001, account_ids=[300000001, 1])
     assert picked.where(F.col("account_id") == 1).count() == 0
+
+
+def test_live_job_picks_up_new_files_and_resumes(spark, cuts, tmp_path):
+    base, _ = cuts
+    tmp = str(tmp_path)
+    src = f"{tmp}/src"
+    raw = feeds.read_feed(spark, base, feeds.TRANSACTIONS)
+    middle = raw.approxQuantile("seq", [0.5], 0.0)[0]
+    raw.where(F.col("seq") <= middle).coalesce(1).write.parquet(src)
+    query = jobs.store_transactions(_decoded(spark, src, feeds.TRANSACTIONS, tmp, "t"),
+                                    f"{tmp}/history", f"{tmp}/ckpt", live=True)
+    query.processAllAvailable()
+    raw.where(F.col("seq") > middle).coalesce(1).write.mode("append").parquet(src)
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(spark.read.parquet(f"{tmp}/history"), B.append_transactions(spark, base))
