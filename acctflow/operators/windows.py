@@ -23,42 +23,70 @@ COUNT_WINDOW = 10
 def running_metrics(transactions: DataFrame, key: str = "account_id", value: str = "amount",
                     window: int = MOVING_WINDOW,
                     rows_per_bucket: int | None = None,
-                    bucketing: tuple[int, int] | None = None) -> DataFrame:
-    """Each row plus ``running_total``, ``window_size`` and ``moving_average``.
+                    bucketing: tuple[int, int] | None = None,
+                    accounts: DataFrame | None = None) -> DataFrame:
+    """Each transaction plus ``running_total``, ``window_size`` and ``moving_average``.
 
     ``running_total`` is the 64-bit sum of ``value`` over the key's rows up to
     and including this one by ``seq``; ``moving_average`` is the mean of the
     last ``window`` values (fewer at the start) ending with this row.
+
+    With ``accounts``, the same keyed pass also carries the account row of
+    greatest ``seq`` below each transaction, as ``owner_customer_id``,
+    ``account_message`` and ``account_event_time`` (nulls when there is none),
+    so the whole transaction metrics job needs one shuffle of its rows.
     """
     tail = window - 1
-    origin, width = bucketing or bucket_width(transactions, "seq", rows_per_bucket)
-    rows = with_bucket(transactions, "seq", origin, width)
+    acct_type = "struct<owner:int,message:string,event_time:timestamp_ntz>"
+    rows = transactions.select("*", F.lit(True).alias("_is_txn"),
+                               F.lit(None).cast(acct_type).alias("_acct"))
+    if accounts is not None:
+        acct_rows = accounts.select(
+            "seq", F.col("account_id").alias(key),
+            F.lit(False).alias("_is_txn"),
+            F.struct(F.col("customer_id").alias("owner"), F.col("message").alias("message"),
+                     F.col("event_time").alias("event_time")).alias("_acct"))
+        rows = rows.unionByName(acct_rows, allowMissingColumns=True)
+    origin, width = bucketing or bucket_width(rows, "seq", rows_per_bucket)
+    rows = with_bucket(rows, "seq", origin, width)
     group = [key, BUCKET]
     w = Window.partitionBy(*group).orderBy("seq")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    # Same partitioning, transactions only: the last ``window`` amounts.
+    w_txn = Window.partitionBy(*group, "_is_txn").orderBy("seq").rowsBetween(-tail, 0)
     v = F.col(value).cast("long")
+    is_txn = F.col("_is_txn").cast("long")
     local = rows.select(
         "*",
-        F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_l_sum"),
-        F.row_number().over(w).alias("_l_n"),
-        F.sum(v).over(w.rowsBetween(-tail, 0)).alias("_l_win"),
+        F.sum(v).over(upto).alias("_l_sum"),
+        F.sum(is_txn).over(upto).alias("_l_n"),
+        F.sum(v).over(w_txn).alias("_l_win"),
+        F.last("_acct", ignorenulls=True).over(upto).alias("_l_acct"),
     )
-    # Last ``tail`` values of each (key, bucket), in seq order. A row_number
+    # Last ``tail`` amounts of each (key, bucket), in seq order. A row_number
     # limit lets Spark cut each group to ``tail`` rows before the shuffle.
     newest = Window.partitionBy(*group).orderBy(F.col("seq").desc())
-    tails = (rows.select(*group, "seq", v.alias("v"))
+    tails = (rows.where("_is_txn").select(*group, "seq", v.alias("v"))
              .withColumn("_r", F.row_number().over(newest))
              .where(F.col("_r") <= tail)
              .groupBy(*group)
              .agg(F.sort_array(F.collect_list(F.struct("seq", "v"))).alias("_t")))
-    sums = rows.groupBy(*group).agg(F.sum(v).alias("_b_sum"), F.count(F.lit(1)).alias("_b_cnt"))
+    sums = rows.groupBy(*group).agg(
+        F.sum(v).alias("_b_sum"), F.sum(is_txn).alias("_b_cnt"),
+        F.max(F.when(F.col("_acct").isNotNull(), F.struct("seq", "_acct"))).getField("_acct")
+        .alias("_b_acct"))
     before = Window.partitionBy(key).orderBy(BUCKET)
-    carry = (sums.join(tails, on=group)
-             .select(*group,
-                     F.sum("_b_sum").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_c_sum"),
-                     F.sum("_b_cnt").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_c_n"),
-                     F.flatten(F.collect_list(F.col("_t.v")).over(before.rowsBetween(-tail, -1)))
-                     .alias("_c_tail")))
-    joined = local.join(carry, on=group)
+    earlier = before.rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*group,
+                        F.sum("_b_sum").over(earlier).alias("_c_sum"),
+                        F.sum("_b_cnt").over(earlier).alias("_c_n"),
+                        F.last("_b_acct", ignorenulls=True).over(earlier).alias("_c_acct"))
+    # Every bucket holding transactions has a tail; the last ``tail`` of them
+    # hold at least ``tail`` earlier amounts when that many exist.
+    tail_carry = tails.select(*group, F.flatten(F.collect_list(F.col("_t.v")).over(
+        before.rowsBetween(-tail, -1))).alias("_c_tail"))
+    joined = (local.where("_is_txn").join(carry, on=group)
+              .join(tail_carry, on=group))
     n = F.coalesce(F.col("_c_n"), F.lit(0)) + F.col("_l_n")
     size = F.least(n, F.lit(window))
     need = size - F.least(F.col("_l_n"), F.lit(window))
@@ -66,12 +94,16 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
     extra = F.when(need > 0, F.aggregate(
         F.slice("_c_tail", tail_size - need + 1, need), F.lit(0).cast("long"),
         lambda acc, x: acc + x)).otherwise(F.lit(0).cast("long"))
-    return joined.select(
-        *[F.col(c) for c in transactions.columns],
-        (F.coalesce(F.col("_c_sum"), F.lit(0)) + F.col("_l_sum")).alias("running_total"),
-        size.cast("int").alias("window_size"),
-        ((F.col("_l_win") + extra) / size).alias("moving_average"),
-    )
+    out = [*[F.col(c) for c in transactions.columns],
+           (F.coalesce(F.col("_c_sum"), F.lit(0)) + F.col("_l_sum")).alias("running_total"),
+           size.cast("int").alias("window_size"),
+           ((F.col("_l_win") + extra) / size).alias("moving_average")]
+    if accounts is not None:
+        acct = F.coalesce(F.col("_l_acct"), F.col("_c_acct"))
+        out += [acct.getField("owner").alias("owner_customer_id"),
+                acct.getField("message").alias("account_message"),
+                acct.getField("event_time").alias("account_event_time")]
+    return joined.select(*out)
 
 
 def keyed_totals(df: DataFrame, key: str, measure: Column, name: str = "total") -> DataFrame:

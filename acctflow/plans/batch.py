@@ -338,13 +338,11 @@ def record_report(spark, base):
 
 def transaction_processing(spark, base):
     """Running total, last-50 average and the as-of account of every transaction."""
-    t = transactions(spark, base)
-    metrics = W.running_metrics(t, bucketing=_buckets(spark, base, feeds.TRANSACTIONS)).select("seq", "running_total",
-                                          F.col("moving_average").alias("average_last_50"))
-    enriched = _enriched(spark, base, t, accounts(spark, base))
-    return enriched.join(metrics, on="seq").select(
-        "seq", "account_id", "amount", "event_time", "running_total", "average_last_50",
-        "owner_customer_id", "account_message")
+    metrics = W.running_metrics(transactions(spark, base), accounts=accounts(spark, base),
+                                bucketing=_buckets(spark, base, feeds.ACCOUNTS, feeds.TRANSACTIONS))
+    return metrics.select(
+        "seq", "account_id", "amount", "event_time", "running_total",
+        F.col("moving_average").alias("average_last_50"), "owner_customer_id", "account_message")
 
 
 def three_way_join(spark, base):

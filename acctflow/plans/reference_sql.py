@@ -324,3 +324,12 @@ LATE_TRANSACTIONS_SQL = _with("transactions") + (
     "OVER (PARTITION BY account_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
     "AS k FROM transactions) "
     "WHERE k IS NOT NULL AND k > epoch_us(event_time)::HUGEINT * 10000000000000000000 + seq")
+
+TRANSACTION_PROCESSING_SQL = _with("accounts", "transactions") + (
+    "SELECT t.seq, t.account_id, t.amount, t.event_time, "
+    "CAST(sum(t.amount) OVER (PARTITION BY t.account_id ORDER BY t.seq ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total, "
+    "CAST(sum(t.amount) OVER w AS BIGINT) / CAST(count(*) OVER w AS DOUBLE) AS average_last_50, "
+    "a.customer_id AS owner_customer_id, a.message AS account_message "
+    "FROM transactions t ASOF LEFT JOIN accounts a ON t.account_id = a.account_id AND t.seq > a.seq "
+    "WINDOW w AS (PARTITION BY t.account_id ORDER BY t.seq ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)")

@@ -41,6 +41,7 @@ CASES = [
     (B.customer_value_changes, R.CUSTOMER_VALUE_CHANGES_SQL),
     (B.upsert_customer_value, R.STORED_CUSTOMER_VALUE_SQL),
     (B.owner_moves, R.OWNER_MOVES_SQL),
+    (B.transaction_processing, R.TRANSACTION_PROCESSING_SQL),
     (B.late_transactions, R.LATE_TRANSACTIONS_SQL),
 ]
 
@@ -59,7 +60,7 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
 SCANNED = [(q, s) for q, s in CASES if q.__name__ in {
     "account_history", "running_total", "moving_average", "count_window_sum", "total_summing",
     "enrich_transactions", "unresolved_transactions", "customer_value_changes",
-    "upsert_customer_value", "owner_moves", "late_transactions"}]
+    "upsert_customer_value", "owner_moves", "late_transactions", "transaction_processing"}]
 
 
 @pytest.mark.parametrize("query,sql", SCANNED, ids=[q.__name__ for q, _ in SCANNED])
