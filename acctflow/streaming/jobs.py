@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from acctflow.operators import decode as D
 from acctflow.operators import reports as R
-from acctflow.operators.windows import VISIT_WINDOW, time_window_inputs, time_window_totals
+from acctflow.operators.tables import latest_by
+from acctflow.operators.windows import (COUNT_WINDOW, VISIT_WINDOW, count_window_sum,
+                                       time_window_inputs, time_window_totals)
 from acctflow.streaming import common as C
 from acctflow.streaming.metrics import account_metrics_stream
 from acctflow.streaming.scoring import customer_value_stream
@@ -234,3 +236,61 @@ def flush_report_lines(spark: SparkSession, visits_table: DataFrame, lines_path:
 
 def read_report_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     return spark.read.parquet(lines_path).select("line")
+
+
+def store_latest_transactions(transactions: DataFrame, table_path: str, checkpoint: str,
+                              live: bool = False):
+    """Keep each account's latest transaction (by event time, then seq) as it streams in.
+
+    The state is one aggregation buffer per account; each batch upserts the
+    accounts it changed, so a late transaction never displaces a newer one.
+    """
+    latest = (transactions.groupBy("account_id")
+              .agg(F.max(F.struct("event_time", "seq", "amount")).alias("l"))
+              .select("account_id", "l.event_time", "l.seq", "l.amount"))
+    return C.run(latest.writeStream.outputMode("update")
+                 .foreachBatch(C.upsert_batches(table_path, ["account_id"], ["event_time", "seq"],
+                                                ["amount"]))
+                 .option("checkpointLocation", checkpoint), live=live)
+
+
+def read_latest_transactions(spark: SparkSession, table_path: str) -> DataFrame:
+    rows = spark.read.parquet(table_path)
+    return latest_by(rows, ["account_id"], ["event_time", "seq"], ["seq", "amount", "event_time"])
+
+
+def run_count_windows(rows: DataFrame, measure: str, out_path: str, progress_path: str,
+                      checkpoint: str, size: int = COUNT_WINDOW, live: bool = False):
+    """Sum of each ``size`` consecutive rows in ``seq`` order, over a stream.
+
+    Each micro-batch numbers its rows after those of earlier batches, emits the
+    complete groups and saves what is left (fewer than ``size`` rows) with the
+    next row number under its own batch id, which the next batch reads. A
+    retried batch rewrites only its own folders.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = batch.select("seq", F.col(measure).cast("long").alias("v"))
+        start = 0
+        if batch_id > 0:
+            prev = os.path.join(progress_path, f"{C.BATCH}={batch_id - 1}")
+            carried = spark.read.parquet(prev)
+            start = carried.agg(F.min("start")).first()[0] or 0
+            current = carried.where(F.col("seq").isNotNull()).select("seq", "v").unionByName(current)
+        groups = count_window_sum(current, F.col("v"), size)
+        groups = groups.withColumn("group_index", F.col("group_index") + F.lit(start // size))
+        groups.write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
+        done = groups.agg(F.count(F.lit(1))).first()[0]
+        last_seq = groups.agg(F.max("last_seq")).first()[0]
+        left = current if last_seq is None else current.where(F.col("seq") > F.lit(last_seq))
+        following = start + done * size
+        marker = spark.createDataFrame([(None, None, following)], "seq long, v long, start long")
+        (left.withColumn("start", F.lit(following).cast("long")).unionByName(marker)
+         .write.mode("overwrite").parquet(os.path.join(progress_path, f"{C.BATCH}={batch_id}")))
+
+    return C.run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                 live=live)
+
+
+def read_count_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).drop(C.BATCH)

@@ -138,3 +138,16 @@ def test_live_job_picks_up_new_files_and_resumes(spark, cuts, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert_same_rows(spark.read.parquet(f"{tmp}/history"), B.append_transactions(spark, base))
+
+
+def test_latest_transactions_and_count_windows_in_many_micro_batches(spark, cuts, tmp_path):
+    base, paths = cuts
+    tmp = str(tmp_path)
+    t = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t")
+    jobs.store_latest_transactions(t, f"{tmp}/latest", f"{tmp}/ckpt-l")
+    assert_same_rows(jobs.read_latest_transactions(spark, f"{tmp}/latest"),
+                     B.latest_transaction(spark, base))
+    t2 = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t2")
+    jobs.run_count_windows(t2, "amount", f"{tmp}/groups", f"{tmp}/progress", f"{tmp}/ckpt-g")
+    assert_same_rows(jobs.read_count_windows(spark, f"{tmp}/groups"),
+                     B.count_window_sum(spark, base))
