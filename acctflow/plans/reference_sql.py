@@ -333,3 +333,98 @@ TRANSACTION_PROCESSING_SQL = _with("accounts", "transactions") + (
     "a.customer_id AS owner_customer_id, a.message AS account_message "
     "FROM transactions t ASOF LEFT JOIN accounts a ON t.account_id = a.account_id AND t.seq > a.seq "
     "WINDOW w AS (PARTITION BY t.account_id ORDER BY t.seq ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)")
+
+# Raw-line checks, one field at a time.
+_TXN_SPLIT = "WITH s AS (SELECT seq, value, " + _SPLIT + " AS f FROM txn_feed) "
+
+SPLIT_FIELDS_SQL = _TXN_SPLIT + (
+    "SELECT seq, f AS fields, CAST(len(f) AS INTEGER) AS field_count FROM s")
+
+PARSED_INTEGERS_SQL = _TXN_SPLIT + (
+    f"SELECT seq, f[1] AS account_text, f[2] AS amount_text, {_int('f[1]')} AS account_id, "
+    f"{_int('f[2]')} AS amount FROM s WHERE len(f) >= 2")
+
+PARSED_LOCAL_TIMES_SQL = _TXN_SPLIT + (
+    f"SELECT seq, f[-1] AS time_text, {_local('f[-1]')} AS event_time FROM s WHERE len(f) >= 1")
+
+PARSED_FLAGS_SQL = ("WITH s AS (SELECT seq, " + _SPLIT + " AS f FROM cust_feed) "
+                    "SELECT seq, f[3] AS flag_text, coalesce(lower(f[3]) = 'true', false) "
+                    "AS notify_preference FROM s WHERE len(f) >= 3")
+
+PARSED_INSTANTS_SQL = ("WITH s AS (SELECT seq, " + _SPLIT + " AS f FROM visit_feed) "
+                       f"SELECT seq, f[-1] AS time_text, {_instant('f[-1]')} AS event_time "
+                       "FROM s WHERE len(f) >= 1")
+
+EPOCH_TIMES_SQL = _with("transactions") + (
+    "SELECT seq, event_time, CAST(floor(epoch_us(event_time) / 1000) AS BIGINT) AS event_millis, "
+    "CAST(floor(epoch_us(event_time) / 1000000) AS BIGINT) AS event_seconds FROM transactions")
+
+VISIT_COUNTS_SQL = _with("visits") + "SELECT seq, visit_count FROM visits"
+
+TAGGED_EVENTS_SQL = _with("customers", "accounts", "transactions") + (
+    "SELECT seq, 'CUST' AS update_source, customer_id AS key_id, event_time AS last_updated "
+    "FROM customers UNION ALL SELECT seq, 'ACCT', account_id, event_time FROM accounts "
+    "UNION ALL SELECT seq, 'TRAN', account_id, event_time FROM transactions")
+
+MERGED_RAW_SQL = ("SELECT seq, 'acct_feed' AS topic, arrival_time, value FROM acct_feed "
+                  "UNION ALL SELECT seq, 'txn_feed', arrival_time, value FROM txn_feed")
+
+RAW_TRANSACTIONS_SQL = "SELECT seq, topic_partition, topic_offset, arrival_time, value FROM txn_feed"
+
+TRANSACTION_HISTORY_SQL = _with("transactions") + (
+    "SELECT seq, account_id, amount, event_time AS last_updated FROM transactions")
+
+KEYED_STREAM_SQL = _with("transactions") + (
+    "SELECT seq, account_id, CAST(sum(amount) OVER (PARTITION BY account_id ORDER BY seq ROWS "
+    "BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total, "
+    "CAST(sum(amount) OVER w AS BIGINT) / CAST(count(*) OVER w AS DOUBLE) AS average_last_50 "
+    "FROM transactions WINDOW w AS (PARTITION BY account_id ORDER BY seq "
+    "ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)")
+
+CUSTOM_MEASURE_SQL = _with("transactions") + (
+    "SELECT account_id, CAST(sum(amount) AS BIGINT) AS amount_total, "
+    "CAST(count(*) AS BIGINT) AS row_measure_total FROM transactions GROUP BY account_id")
+
+RESOLVED_TRIGGERS_SQL = _with("customers", "accounts", "transactions", extra=_CHANGES) + (
+    "SELECT seq, update_source, customer_id FROM changes")
+
+_LATEST_ACCOUNTS = ("SELECT account_id, seq, customer_id, message, event_time FROM accounts "
+                    "QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) = 1")
+
+LATEST_ACCOUNT_STATE_SQL = _with("accounts") + _LATEST_ACCOUNTS
+
+ACCOUNT_STATE_SQL = _with("accounts") + (
+    "SELECT account_id, customer_id, message, event_time FROM (" + _LATEST_ACCOUNTS + ")")
+
+NAMED_ACCOUNT_STATE_SQL = _with("accounts", "transactions") + (
+    "SELECT * FROM (" + _LATEST_ACCOUNTS + ") WHERE account_id IN "
+    "(SELECT account_id FROM transactions)")
+
+REJECT_COUNTS_SQL = _with("customers", "accounts", "transactions", "visits") + " UNION ALL ".join(
+    f"SELECT '{_LAYOUT[n][0]}' AS topic, reason, count(*) AS rejected_rows, "
+    f"count(*) / (SELECT count(*) FROM {_LAYOUT[n][0]}) AS rejected_share "
+    f"FROM {n}_checked WHERE reason IS NOT NULL GROUP BY reason"
+    for n in ("customers", "accounts", "transactions", "visits"))
+
+ALL_VERSIONS_JOIN_SQL = _with("customers", "accounts", "transactions") + (
+    "SELECT c.customer_id, c.notify_preference, c.event_time AS customer_event_time, "
+    "a.account_id, a.event_time AS account_event_time, t.amount AS transaction_amount, "
+    "t.event_time AS transaction_event_time FROM customers c "
+    "JOIN accounts a ON a.customer_id = c.customer_id "
+    "JOIN transactions t ON t.account_id = a.account_id")
+
+CUSTOMER_VALUE_DRIFT_SQL = (
+    "SELECT s.customer_id, s.value AS stored_value, n.value AS snapshot_value, s.update_source, "
+    "s.last_updated FROM (" + STORED_CUSTOMER_VALUE_SQL + ") s JOIN ("
+    + CUSTOMER_VALUE_SNAPSHOT_SQL + ") n USING (customer_id) WHERE s.value <> n.value")
+
+
+def _as_of(sql: str) -> str:
+    """The same statement over only the rows that arrived before 2026-03-09T00:00:00Z."""
+    for topic in ("cust_feed", "acct_feed", "txn_feed"):
+        sql = sql.replace(f"FROM {topic})", f"FROM {topic} WHERE arrival_time < "
+                          "TIMESTAMPTZ '2026-03-09 00:00:00+00')")
+    return sql
+
+
+CUSTOMER_VALUE_AS_OF_SQL = _as_of(CUSTOMER_VALUE_SNAPSHOT_SQL)

@@ -42,6 +42,23 @@ CASES = [
     (B.upsert_customer_value, R.STORED_CUSTOMER_VALUE_SQL),
     (B.owner_moves, R.OWNER_MOVES_SQL),
     (B.transaction_processing, R.TRANSACTION_PROCESSING_SQL),
+    (B.split_fields, R.SPLIT_FIELDS_SQL),
+    (B.parse_integers, R.PARSED_INTEGERS_SQL),
+    (B.parse_local_times, R.PARSED_LOCAL_TIMES_SQL),
+    (B.parse_flags, R.PARSED_FLAGS_SQL),
+    (B.parse_instants, R.PARSED_INSTANTS_SQL),
+    (B.epoch_times, R.EPOCH_TIMES_SQL),
+    (B.project_fields, R.VISIT_COUNTS_SQL),
+    (B.tag_trigger, R.TAGGED_EVENTS_SQL),
+    (B.union_streams, R.MERGED_RAW_SQL),
+    (B.append_transactions, R.TRANSACTION_HISTORY_SQL),
+    (B.keyed_stream, R.KEYED_STREAM_SQL),
+    (B.custom_measure, R.CUSTOM_MEASURE_SQL),
+    (B.resolved_triggers, R.RESOLVED_TRIGGERS_SQL),
+    (B.reject_counts, R.REJECT_COUNTS_SQL),
+    (B.three_way_join_all_versions, R.ALL_VERSIONS_JOIN_SQL),
+    (B.customer_value_drift, R.CUSTOMER_VALUE_DRIFT_SQL),
+    (B.customer_value_as_of, R.CUSTOMER_VALUE_AS_OF_SQL),
     (B.late_transactions, R.LATE_TRANSACTIONS_SQL),
 ]
 

@@ -151,3 +151,15 @@ def test_latest_transactions_and_count_windows_in_many_micro_batches(spark, cuts
     jobs.run_count_windows(t2, "amount", f"{tmp}/groups", f"{tmp}/progress", f"{tmp}/ckpt-g")
     assert_same_rows(jobs.read_count_windows(spark, f"{tmp}/groups"),
                      B.count_window_sum(spark, base))
+
+
+def test_state_queries_match_reference_sql(spark, sf0001):
+    from acctflow.plans import reference_sql as R
+    from tests.oracle import assert_same
+    assert_same(ST.latest_state(spark, sf0001), sf0001, R.LATEST_ACCOUNT_STATE_SQL)
+    assert_same(ST.account_state_query(spark, sf0001), sf0001, R.ACCOUNT_STATE_SQL)
+    assert_same(ST.query_state(spark, sf0001), sf0001, R.NAMED_ACCOUNT_STATE_SQL)
+    assert_same(ST.transaction_storing(spark, sf0001), sf0001, R.TRANSACTION_HISTORY_SQL)
+    assert_same(ST.topic_scan(spark, sf0001), sf0001, R.RAW_TRANSACTIONS_SQL)
+    assert_same(ST.transaction_processing(spark, sf0001), sf0001, R.TRANSACTION_PROCESSING_SQL)
+    assert_same(ST.event_time_no_watermark(spark, sf0001), sf0001, R.EVENT_TIME_WINDOWS_SQL)
