@@ -69,3 +69,16 @@ def read_upserted(spark: SparkSession, table_path: str, keys: list[str], order:
     """The current table: per key, the row of the latest batch, then greatest ``order``."""
     batches = spark.read.parquet(table_path)
     return latest_by(batches, keys, [BATCH, *order], columns)
+
+
+def compact_upserted(spark: SparkSession, table_path: str, out_path: str, keys: list[str],
+                     order: list[str], columns: list[str]) -> DataFrame:
+    """Write the current rows of an upserted table to a new folder as one batch.
+
+    Readers of the new folder see the same table from a single batch folder; the
+    old folder is left for its owner to remove once nothing reads it.
+    """
+    batches = spark.read.parquet(table_path)
+    rows = latest_by(batches, keys, [BATCH, *order], [*order, *[c for c in columns if c not in order]])
+    rows.write.mode("errorifexists").parquet(os.path.join(out_path, f"{BATCH}=0"))
+    return read_upserted(spark, out_path, keys, order, columns)

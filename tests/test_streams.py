@@ -63,6 +63,10 @@ def test_storing_jobs_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
                          f"{tmp}/customers", f"{tmp}/ckpt-c")
     assert_same_rows(jobs.read_customers_table(spark, f"{tmp}/customers"),
                      B.upsert_customers(spark, base))
+    from acctflow.streaming import common as C
+    compacted = C.compact_upserted(spark, f"{tmp}/customers", f"{tmp}/customers-compact",
+                                   ["customer_id"], ["seq"], jobs.CUSTOMER_COLUMNS[1:])
+    assert_same_rows(compacted, B.upsert_customers(spark, base))
     jobs.store_accounts(_decoded(spark, paths[feeds.ACCOUNTS], feeds.ACCOUNTS, tmp, "a"),
                         f"{tmp}/accounts", f"{tmp}/ckpt-a")
     assert_same_rows(jobs.read_accounts_table(spark, f"{tmp}/accounts"),
