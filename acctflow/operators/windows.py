@@ -24,7 +24,8 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
                     window: int = MOVING_WINDOW,
                     rows_per_bucket: int | None = None,
                     bucketing: tuple[int, int] | None = None,
-                    accounts: DataFrame | None = None) -> DataFrame:
+                    accounts: DataFrame | None = None,
+                    initial: DataFrame | None = None) -> DataFrame:
     """Each transaction plus ``running_total``, ``window_size`` and ``moving_average``.
 
     ``running_total`` is the 64-bit sum of ``value`` over the key's rows up to
@@ -35,6 +36,10 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
     greatest ``seq`` below each transaction, as ``owner_customer_id``,
     ``account_message`` and ``account_event_time`` (nulls when there is none),
     so the whole transaction metrics job needs one shuffle of its rows.
+
+    ``initial`` (key, ``total``, ``count``, ``tail``, ``acct``) is what came
+    before these rows for each key — the state a stream carries between
+    micro-batches; the result continues from it.
     """
     tail = window - 1
     acct_type = "struct<owner:int,message:string,event_time:timestamp_ntz>"
@@ -85,6 +90,18 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
     # hold at least ``tail`` earlier amounts when that many exist.
     tail_carry = tails.select(*group, F.flatten(F.collect_list(F.col("_t.v")).over(
         before.rowsBetween(-tail, -1))).alias("_c_tail"))
+    if initial is not None:
+        start = initial.select(F.col(key), F.col("total").alias("_i_sum"),
+                               F.col("count").alias("_i_n"), F.col("tail").alias("_i_tail"),
+                               F.col("acct").alias("_i_acct"))
+        carry = carry.join(start, on=key, how="left").select(
+            *group,
+            (F.coalesce("_c_sum", F.lit(0)) + F.coalesce("_i_sum", F.lit(0))).alias("_c_sum"),
+            (F.coalesce("_c_n", F.lit(0)) + F.coalesce("_i_n", F.lit(0))).alias("_c_n"),
+            F.coalesce("_c_acct", "_i_acct").alias("_c_acct"))
+        tail_carry = tail_carry.join(start.select(key, "_i_tail"), on=key, how="left").select(
+            *group, _last_n(F.concat(F.coalesce("_i_tail", F.array().cast("array<bigint>")),
+                                     "_c_tail"), tail).alias("_c_tail"))
     joined = (local.where("_is_txn").join(carry, on=group)
               .join(tail_carry, on=group))
     n = F.coalesce(F.col("_c_n"), F.lit(0)) + F.col("_l_n")
@@ -106,6 +123,56 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
     return joined.select(*out)
 
 
+def _last_n(values: Column, n: int) -> Column:
+    """The last ``n`` elements of an array (all of them when it is shorter)."""
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)
+
+
+def metrics_state(transactions: DataFrame, accounts: DataFrame | None,
+                  initial: DataFrame | None, key: str = "account_id", value: str = "amount",
+                  window: int = MOVING_WINDOW) -> DataFrame:
+    """What the metrics pass carries per key after these rows: ``total``, ``count``,
+    the last ``window - 1`` amounts as ``tail``, and the last account row as ``acct``."""
+    tail = window - 1
+    v = F.col(value).cast("long")
+    newest = Window.partitionBy(key).orderBy(F.col("seq").desc())
+    recent = (transactions.select(key, "seq", v.alias("v"))
+              .withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= tail)
+              .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("seq", "v"))).alias("_t")))
+    sums = transactions.groupBy(key).agg(F.sum(v).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    acct_type = "struct<owner:int,message:string,event_time:timestamp_ntz>"
+    if accounts is not None:
+        last_acct = accounts.groupBy(F.col("account_id").alias(key)).agg(F.max(F.struct(
+            "seq", F.struct(F.col("customer_id").alias("owner"), F.col("message").alias("message"),
+                            F.col("event_time").alias("event_time")).alias("a"))).getField("a")
+            .alias("_a"))
+    else:
+        last_acct = sums.select(key, F.lit(None).cast(acct_type).alias("_a")).limit(0)
+    keys = sums.select(key).unionByName(last_acct.select(key))
+    if initial is not None:
+        keys = keys.unionByName(initial.select(key))
+    base = keys.distinct()
+    for part in (sums, recent, last_acct):
+        base = base.join(part, on=key, how="left")
+    if initial is None:
+        initial_cols = [F.lit(0).cast("long").alias("_it"), F.lit(0).cast("long").alias("_in"),
+                        F.array().cast("array<bigint>").alias("_itail"),
+                        F.lit(None).cast(acct_type).alias("_iacct")]
+        base = base.select("*", *initial_cols)
+    else:
+        base = base.join(initial.select(key, F.col("total").alias("_it"), F.col("count").alias("_in"),
+                                        F.col("tail").alias("_itail"), F.col("acct").alias("_iacct")),
+                         on=key, how="left")
+    return base.select(
+        key,
+        (F.coalesce("_it", F.lit(0)) + F.coalesce("_s", F.lit(0))).cast("long").alias("total"),
+        (F.coalesce("_in", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("count"),
+        _last_n(F.concat(F.coalesce("_itail", F.array().cast("array<bigint>")),
+                         F.coalesce(F.col("_t.v"), F.array().cast("array<bigint>"))), tail)
+        .alias("tail"),
+        F.coalesce("_a", "_iacct").alias("acct"))
+
+
 def keyed_totals(df: DataFrame, key: str, measure: Column, name: str = "total") -> DataFrame:
     """64-bit sum of ``measure`` per key with the number of rows summed."""
     return df.groupBy(key).agg(F.sum(measure.cast("long")).alias(name),

@@ -102,8 +102,8 @@ def _metrics(spark, base, with_accounts: bool):
     if with_accounts:
         g = dict(f, rejects=f["rejects"] + "-accounts", checkpoint=f["checkpoint"] + "-accounts")
         accts = _stream(spark, base, feeds.ACCOUNTS, "rejects", g)
-    jobs.run_account_metrics(txns, accts, f["out"], f["checkpoint"])
-    return spark.read.parquet(f["out"])
+    jobs.run_account_metrics_batches(txns, accts, f["out"], f["table"], f["checkpoint"])
+    return spark.read.parquet(f["out"]).drop("batch_id")
 
 
 def transaction_processing(spark: SparkSession, base: str) -> DataFrame:

@@ -18,9 +18,10 @@ from acctflow.operators import decode as D
 from acctflow.operators import reports as R
 from acctflow.operators.tables import latest_by
 from acctflow.operators.windows import (COUNT_WINDOW, VISIT_WINDOW, count_window_sum,
-                                       time_window_inputs, time_window_totals)
+                                       metrics_state, running_metrics, time_window_inputs,
+                                       time_window_totals)
 from acctflow.streaming import common as C
-from acctflow.streaming.metrics import account_metrics_stream
+from acctflow.streaming.metrics import account_metrics_stream, merged_events
 from acctflow.streaming.scoring import customer_value_stream
 
 CUSTOMER_COLUMNS = ["customer_id", "email", "notify_preference", "state", "last_updated"]
@@ -294,3 +295,48 @@ def run_count_windows(rows: DataFrame, measure: str, out_path: str, progress_pat
 
 def read_count_windows(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop(C.BATCH)
+
+
+def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | None,
+                                out_path: str, state_path: str, checkpoint: str,
+                                live: bool = False):
+    """Per-transaction metrics on a stream, each micro-batch run as a batch job.
+
+    Every micro-batch is computed with the bucketed keyed pass, so an account
+    holding most of a batch is still spread over many tasks; what each account
+    carries between batches (total, count, last 49 amounts, last account row) is
+    kept in a state table, written per batch id. A retried batch rewrites only
+    its own folders and reads only earlier ones.
+    """
+    events = merged_events(transactions, accounts)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        txns = batch.where("is_txn").select("seq", "account_id", "amount", "event_time")
+        accts = None
+        if accounts is not None:
+            accts = batch.where(~F.col("is_txn")).select(
+                "seq", "account_id", F.col("owner").alias("customer_id"), "message",
+                F.col("account_time").alias("event_time"))
+        initial = None
+        if batch_id > 0:
+            try:
+                saved = spark.read.parquet(state_path).where(F.col(C.BATCH) < batch_id)
+                keys = batch.select("account_id").distinct()
+                initial = latest_by(saved.join(keys, on="account_id", how="left_semi"),
+                                    ["account_id"], [C.BATCH], ["total", "count", "tail", "acct"])
+            except AnalysisException:
+                initial = None
+        metrics = running_metrics(txns, accounts=accts, initial=initial)
+        out = metrics.select("seq", "account_id", "amount", "event_time", "running_total",
+                             "window_size", F.col("moving_average").alias("average_last_50"),
+                             *(["owner_customer_id", "account_message", "account_event_time"]
+                               if accounts is not None else []))
+        out.write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
+        (metrics_state(txns, accts, initial).write.mode("overwrite")
+         .parquet(os.path.join(state_path, f"{C.BATCH}={batch_id}")))
+        batch.unpersist()
+
+    return C.run(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                 live=live)

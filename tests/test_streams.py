@@ -167,3 +167,20 @@ def test_state_queries_match_reference_sql(spark, sf0001):
     assert_same(ST.topic_scan(spark, sf0001), sf0001, R.RAW_TRANSACTIONS_SQL)
     assert_same(ST.transaction_processing(spark, sf0001), sf0001, R.TRANSACTION_PROCESSING_SQL)
     assert_same(ST.event_time_no_watermark(spark, sf0001), sf0001, R.EVENT_TIME_WINDOWS_SQL)
+
+
+def test_metrics_as_batch_jobs_per_micro_batch_equal_batch(spark, cuts, tmp_path):
+    base, paths = cuts
+    tmp = str(tmp_path)
+    spark.conf.set("acctflow.scan.rowsPerBucket", "29")
+    try:
+        t = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t")
+        a = _decoded(spark, paths[feeds.ACCOUNTS], feeds.ACCOUNTS, tmp, "a")
+        jobs.run_account_metrics_batches(t, a, f"{tmp}/out", f"{tmp}/state", f"{tmp}/ckpt")
+    finally:
+        spark.conf.unset("acctflow.scan.rowsPerBucket")
+    got = spark.read.parquet(f"{tmp}/out")
+    assert got.select("batch_id").distinct().count() > 1
+    want = B.transaction_processing(spark, base).join(
+        B.enrich_transactions(spark, base).select("seq", "account_event_time"), on="seq")
+    assert_same_rows(got.select(*want.columns), want)
