@@ -297,16 +297,50 @@ def read_count_windows(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop(C.BATCH)
 
 
+def _carried_state(spark: SparkSession, state_path: str, batch_id: int,
+                   keys: DataFrame | None = None) -> DataFrame | None:
+    """Per-account state as of the end of batch ``batch_id - 1``.
+
+    The newest full snapshot older than ``batch_id`` plus the per-batch changes
+    written after it, latest batch winning; restricted to ``keys`` when given.
+    """
+    snaps_path = os.path.join(state_path, "snapshots")
+    changes_path = os.path.join(state_path, "changes")
+    parts = []
+    snap_id = -1
+    try:
+        ids = [r[0] for r in spark.read.parquet(snaps_path).select(C.BATCH).distinct().collect()
+               if r[0] < batch_id]
+        if ids:
+            snap_id = max(ids)
+            parts.append(spark.read.parquet(snaps_path).where(F.col(C.BATCH) == snap_id))
+    except AnalysisException:
+        pass
+    try:
+        parts.append(spark.read.parquet(changes_path).where(
+            (F.col(C.BATCH) > snap_id) & (F.col(C.BATCH) < batch_id)))
+    except AnalysisException:
+        pass
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if keys is not None:
+        rows = rows.join(keys, on="account_id", how="left_semi")
+    return latest_by(rows, ["account_id"], [C.BATCH], ["total", "count", "tail", "acct"])
+
+
 def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | None,
                                 out_path: str, state_path: str, checkpoint: str,
-                                live: bool = False):
+                                live: bool = False, snapshot_every: int = 100):
     """Per-transaction metrics on a stream, each micro-batch run as a batch job.
 
     Every micro-batch is computed with the bucketed keyed pass, so an account
     holding most of a batch is still spread over many tasks; what each account
     carries between batches (total, count, last 49 amounts, last account row) is
-    kept in a state table, written per batch id. A retried batch rewrites only
-    its own folders and reads only earlier ones.
+    kept in a state table: the changed accounts per batch id, and every
+    ``snapshot_every`` batches a full snapshot, so a batch reads one snapshot and
+    the few changes after it. A retried batch rewrites only its own folders and
+    reads only earlier ones.
     """
     events = merged_events(transactions, accounts)
 
@@ -321,13 +355,8 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
                 F.col("account_time").alias("event_time"))
         initial = None
         if batch_id > 0:
-            try:
-                saved = spark.read.parquet(state_path).where(F.col(C.BATCH) < batch_id)
-                keys = batch.select("account_id").distinct()
-                initial = latest_by(saved.join(keys, on="account_id", how="left_semi"),
-                                    ["account_id"], [C.BATCH], ["total", "count", "tail", "acct"])
-            except AnalysisException:
-                initial = None
+            initial = _carried_state(spark, state_path, batch_id,
+                                     batch.select("account_id").distinct())
         metrics = running_metrics(txns, accounts=accts, initial=initial)
         out = metrics.select("seq", "account_id", "amount", "event_time", "running_total",
                              "window_size", F.col("moving_average").alias("average_last_50"),
@@ -335,7 +364,11 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
                                if accounts is not None else []))
         out.write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
         (metrics_state(txns, accts, initial).write.mode("overwrite")
-         .parquet(os.path.join(state_path, f"{C.BATCH}={batch_id}")))
+         .parquet(os.path.join(state_path, "changes", f"{C.BATCH}={batch_id}")))
+        if (batch_id + 1) % snapshot_every == 0:
+            full = _carried_state(spark, state_path, batch_id + 1)
+            full.write.mode("overwrite").parquet(
+                os.path.join(state_path, "snapshots", f"{C.BATCH}={batch_id}"))
         batch.unpersist()
 
     return C.run(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),

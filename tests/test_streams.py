@@ -176,7 +176,8 @@ def test_metrics_as_batch_jobs_per_micro_batch_equal_batch(spark, cuts, tmp_path
     try:
         t = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t")
         a = _decoded(spark, paths[feeds.ACCOUNTS], feeds.ACCOUNTS, tmp, "a")
-        jobs.run_account_metrics_batches(t, a, f"{tmp}/out", f"{tmp}/state", f"{tmp}/ckpt")
+        jobs.run_account_metrics_batches(t, a, f"{tmp}/out", f"{tmp}/state", f"{tmp}/ckpt",
+                                         snapshot_every=2)
     finally:
         spark.conf.unset("acctflow.scan.rowsPerBucket")
     got = spark.read.parquet(f"{tmp}/out")
