@@ -185,3 +185,13 @@ def test_metrics_as_batch_jobs_per_micro_batch_equal_batch(spark, cuts, tmp_path
     want = B.transaction_processing(spark, base).join(
         B.enrich_transactions(spark, base).select("seq", "account_event_time"), on="seq")
     assert_same_rows(got.select(*want.columns), want)
+
+
+def test_retried_micro_batch_changes_nothing(spark, sf0001, tmp_path):
+    from acctflow.streaming import common as C
+    rows = B.customers(spark, sf0001).withColumnRenamed("event_time", "last_updated")
+    write = C.upsert_batches(str(tmp_path), ["customer_id"], ["seq"], jobs.CUSTOMER_COLUMNS[1:])
+    write(rows, 0)
+    write(rows, 0)
+    assert_same_rows(jobs.read_customers_table(spark, str(tmp_path)),
+                     B.upsert_customers(spark, sf0001))
