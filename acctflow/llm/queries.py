@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from acctflow.llm.decontaminate import find_benchmark_items
 from acctflow.llm.labelled import fold
+from acctflow.llm.language import fit_language_models, identify_languages
 from acctflow.llm.line_dedup import dedup_lines
 from acctflow.llm.near_dedup import near_duplicates
 from acctflow.llm.packing import pack_documents
+from acctflow.llm.passages import repeated_passages
+from acctflow.llm.quality_model import fit_quality, score_quality
+from acctflow.llm.quality_rules import quality_verdicts
+from acctflow.llm.secrets import BASE_RULES, find_secrets, spans_text
 from acctflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -24,6 +29,40 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(spark, table(spark, folder, "documents"))
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it passes the quality rules."""
+    return quality_verdicts(table(spark, folder, "documents"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned without a held-out third of the documents."""
+    held_out = fold(F.col("doc_id"), 3) == 1
+    docs = table(spark, folder, "documents")
+    found = identify_languages(docs, fit_language_models(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share a passage with another one, and which of their words to remove."""
+    return repeated_passages(spark, table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, learned without a held-out quarter."""
+    held_out = fold(F.col("doc_id"), 4) == 2
+    docs = table(spark, folder, "documents")
+    scores = score_quality(docs, fit_quality(docs, table(spark, folder, "labels").where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in each document: counts and a digest of the base kinds, and all spans as text."""
+    found = find_secrets(spark, table(spark, folder, "documents"))
+    base = F.filter("found", lambda x: x["rule"] < len(BASE_RULES))
+    counts = [F.size(F.filter("found", lambda x, k=rule.kind: x["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(spans_text(base).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
+
+
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in each document."""
     return find_benchmark_items(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
