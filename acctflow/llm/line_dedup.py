@@ -40,9 +40,10 @@ def half_keys(line: Column, words: Column) -> Column:
 
 
 def deletion_keys(line: Column) -> Column:
-    """Hashes of the line and of each line that results from deleting one of its words.
+    """Hashes of what is left when one word is deleted, with its place, and of the line itself with every place.
 
-    A line's hash is the sum of the hashes of its neighbouring word pairs, so each deletion changes
+    Lines that share a key are equal but for one word at that place, so any two of them are within one
+    edit and pairing each with the earliest loses nothing. A line's hash is the sum of the hashes of its neighbouring word pairs, so each deletion changes
     three terms and all of them together cost one pass.
     """
     def pair(a: Column, b: Column) -> Column:
@@ -54,8 +55,8 @@ def deletion_keys(line: Column) -> Column:
         def without(t: Column) -> Column:
             def one(x: Column, i: Column) -> Column:
                 left = F.when(i > 0, F.get(w, i - 1))
-                return t - pair(left, x) - pair(x, F.get(w, i + 1)) + pair(left, F.get(w, i + 1))
-            return F.array_append(F.transform(w, one), t)
+                return F.xxhash64(t - pair(left, x) - pair(x, F.get(w, i + 1)) + pair(left, F.get(w, i + 1)), i)
+            return F.concat(F.transform(w, one), F.transform(F.sequence(F.lit(0), F.size(w)), lambda i: F.xxhash64(t, i)))
 
         return F.array_distinct(let(total, without))
 
