@@ -25,7 +25,8 @@ from acctflow.llm.scratch import Scratch
 
 PARAGRAPH, ANCHORS, SHINGLE = 26, 25, 5
 #: One minimum a band: two paragraphs with similarity s share a band with probability 1 - (1 - s) ** BANDS.
-BANDS = 2
+#: A passage has a paragraph every dozen words, and each is one more chance to link it.
+BANDS = 1
 
 
 def _sliding(values: np.ndarray, size: int, choose) -> np.ndarray:
@@ -75,27 +76,34 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of the wanted paragraphs of each text."""
     for batch in batches:
         for first, end, data, offsets in W.text_chunks(batch.column("text")):
-            words = W.words_of(data, offsets)
-            content, sets = [], []
-            for i, wanted in enumerate(batch.column("wanted").slice(first, end - first).to_pylist()):
-                for w in wanted:
-                    at = int(words.bounds[i]) + w["start"]
-                    part = words.hashes[at : at + PARAGRAPH]
-                    content.append(w["content"])
-                    sets.append(W.shingles(words._replace(hashes=part, counts=np.array([len(part)])), SHINGLE)[0].view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(content, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["content", "shingles"])
+            values, counts = W.shingles(W.words_of(data, offsets), SHINGLE)
+            wanted = batch.column("wanted").slice(first, end - first)
+            flat = wanted.flatten()
+            at = np.repeat(np.cumsum(counts) - counts, np.diff(wanted.offsets.to_numpy())) + flat.field("start").to_numpy()
+            sets = values[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
+            yield pa.RecordBatch.from_arrays([flat.field("content"), W.list_column(sets.view(np.int64), pa.int64())], ["content", "shingles"])
+
+
+def only_near(docs: DataFrame, ids: DataFrame, slots: int = 1 << 20) -> DataFrame:
+    """docs without most of the rows whose doc_id is not in `ids`, so that a following join shuffles less text.
+
+    Ids are reduced to hash slots. There are at most `slots` of them whatever the data, so they are broadcast.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    return docs.join(F.broadcast(ids.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
 
 
 def near_links(texts: DataFrame, contents: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
-    """Pairs (a, b) of different paragraph contents with Jaccard similarity of at least `threshold`."""
-    keys = contents.select("content", F.explode(F.array(*[F.xxhash64(F.lit(b), f"band{b}") for b in range(BANDS)])).alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("content").alias("hub"), F.max("content").alias("other")).where("hub <> other")
-    hubs = scratch.save(hubs.select("key", "hub"), "hubs")
-    pairs = scratch.save(keys.join(hubs, "key").where("content <> hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct(), "paragraph-pairs")
+    """Pairs (a, b) of paragraph contents from different documents with Jaccard similarity of at least `threshold`."""
+    keys = contents.select("content", F.col("first.doc_id").alias("holder"), F.explode(F.array(*[F.xxhash64(F.lit(b), f"band{b}") for b in range(BANDS)])).alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("holder").alias("hub_holder"), F.max("holder").alias("other"), F.min_by("content", F.struct("holder", "content")).alias("hub")).where("hub_holder <> other")
+    hubs = scratch.save(hubs.select("key", "hub", "hub_holder"), "hubs")
+    pairs = keys.join(hubs, "key").where("holder <> hub_holder").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = scratch.save(pairs, "paragraph-pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("content")
-    wanted = contents.join(involved, "content").groupBy(F.col("first.doc_id").alias("holder")).agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "content")).alias("wanted"))
+    wanted = contents.join(involved, "content").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "content")).alias("wanted"))
     wanted = scratch.save(wanted, "wanted")
-    sets = texts.join(wanted, F.col("doc_id") == F.col("holder")).select("text", "wanted").mapInArrow(_read_sets, "content long, shingles array<long>")
+    sets = only_near(texts, wanted).join(wanted, "doc_id").select("text", "wanted").mapInArrow(_read_sets, "content long, shingles array<long>")
     sets = scratch.save(sets, "shingles")
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     return both.where(F.size(F.array_intersect("sa", "sb")) >= threshold * F.size(F.array_union("sa", "sb"))).select("a", "b")
