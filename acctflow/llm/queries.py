@@ -59,7 +59,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where secrets stand in each document: counts and a digest of the base kinds, and all spans as text."""
     found = find_secrets(spark, table(spark, folder, "documents"))
     base = F.filter("found", lambda x: x["rule"] < len(BASE_RULES))
-    counts = [F.size(F.filter("found", lambda x, k=rule.kind: x["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    kinds = F.transform("found", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(spans_text(base).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
 
 
