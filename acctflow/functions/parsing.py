@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A signed 32-bit integer written as an optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A signed 32-bit integer written as an optional sign and ASCII digits only. The
+# patterns end in \z: $ would also match before a line feed at the end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # ISO local date-time with minutes, optional seconds and a 1-9 digit fraction,
 # followed by Z or a numeric offset. Group 1 is the date-time, group 3 the
 # seconds, group 4 the fraction and group 5 the offset.
 _DATE_TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:([0-9]{2})(\.[0-9]{1,9})?)?)"
 _OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})"
-LOCAL_TIME_PATTERN = "^" + _DATE_TIME + _OFFSET + "$"
+LOCAL_TIME_PATTERN = "^" + _DATE_TIME + _OFFSET + r"\z"
 # Instants may also carry a bracketed region name after the offset, ignored.
-INSTANT_PATTERN = "^" + _DATE_TIME + _OFFSET + r"(\[[^\]]*\])?$"
+INSTANT_PATTERN = "^" + _DATE_TIME + _OFFSET + r"(\[[^\]]*\])?\z"
 
 
 def split_fields(value: Column) -> Column:
@@ -94,11 +95,16 @@ def local_epoch_micros(local: Column) -> Column:
                             local)
 
 
+def _whole(micros: Column, unit: int) -> Column:
+    """``micros`` in whole units, rounded down, in integer arithmetic: a double can't hold far dates."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def epoch_millis(local: Column) -> Column:
     """Whole milliseconds since 1970-01-01T00:00:00 of a wall-clock time read as UTC."""
-    return F.floor(local_epoch_micros(local) / 1000).cast("long")
+    return _whole(local_epoch_micros(local), 1000)
 
 
 def epoch_seconds(local: Column) -> Column:
     """Whole seconds since 1970-01-01T00:00:00 of a wall-clock time read as UTC."""
-    return F.floor(local_epoch_micros(local) / 1_000_000).cast("long")
+    return _whole(local_epoch_micros(local), 1_000_000)

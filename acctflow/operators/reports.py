@@ -16,15 +16,14 @@ MOVING_AVERAGE_LABEL = "Transaction Last 50 Average: "
 COUNT_WINDOW_LABEL = "Total Sum: "
 
 
-def aggregate_report(windows: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Two lines per visit window, total and average, each listing the counts consumed."""
-    joined = windows.join(inputs, on="window_start")
+def aggregate_report(windows: DataFrame) -> DataFrame:
+    """Two lines per visit window, total and average, each listing the counts consumed (``inputs``)."""
     listed = fmt.bracket_list(F.col("inputs"))
     total = F.concat(F.lit(VISIT_TOTAL_LABEL + "Total: "), F.col("visit_total").cast("string"),
                      F.lit(" "), listed)
     average = F.concat(F.lit(VISIT_AVERAGE_LABEL + "Average: "), fmt.decimal3(F.col("visit_average")),
                        F.lit(" "), listed)
-    return joined.select(
+    return windows.select(
         "window_start",
         F.explode(F.array(F.struct(F.lit("total").alias("kind"), total.alias("line")),
                           F.struct(F.lit("average").alias("kind"), average.alias("line"))))

@@ -230,10 +230,13 @@ def time_window_totals(df: DataFrame, time_col: str, measure: str,
                     "message_count"))
 
 
-def time_window_inputs(df: DataFrame, time_col: str, measure: str,
-                       duration: str = VISIT_WINDOW) -> DataFrame:
-    """Per window, the consumed values in ``seq`` order, for report lines."""
+def time_window_report_rows(df: DataFrame, time_col: str, measure: str,
+                            duration: str = VISIT_WINDOW) -> DataFrame:
+    """Per window its sum, mean and the consumed values in ``seq`` order, for report lines."""
+    v = F.col(measure)
     return (df.groupBy(F.window(time_col, duration).alias("w"))
-            .agg(F.sort_array(F.collect_list(F.struct("seq", F.col(measure).alias("v")))).alias("_in"))
-            .select(F.col("w.start").alias("window_start"),
+            .agg(F.sum(v.cast("long")).alias("visit_total"), F.count(F.lit(1)).alias("_n"),
+                 F.sort_array(F.collect_list(F.struct("seq", v.alias("v")))).alias("_in"))
+            .select(F.col("w.start").alias("window_start"), "visit_total",
+                    (F.col("visit_total") / F.col("_n")).alias("visit_average"),
                     F.col("_in.v").alias("inputs")))

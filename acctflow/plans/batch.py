@@ -308,9 +308,8 @@ def event_time_windows(spark, base):
 
 def aggregate_report(spark, base):
     """The printed total and average lines of each visit window, with the counts consumed."""
-    v = visits(spark, base)
-    return R.aggregate_report(W.time_window_totals(v, "arrival_time", "visit_count"),
-                              W.time_window_inputs(v, "arrival_time", "visit_count"))
+    return R.aggregate_report(
+        W.time_window_report_rows(visits(spark, base), "arrival_time", "visit_count"))
 
 
 # Joins ------------------------------------------------------------------

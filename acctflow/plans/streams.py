@@ -192,7 +192,7 @@ def console_sink(spark: SparkSession, base: str, console: bool = False) -> DataF
     f = _folders(spark, "report-lines")
     visits = _stream(spark, base, feeds.VISITS, "rejects", f)
     jobs.run_report_lines(visits, f["out"], f["checkpoint"], console=console)
-    jobs.flush_report_lines(spark, batch.visits(spark, base), f["out"])
+    jobs.flush_report_lines(spark, batch.visits(spark, base), f["out"], console)
     return jobs.read_report_lines(spark, f["out"])
 
 

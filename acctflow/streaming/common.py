@@ -51,6 +51,12 @@ def run(writer, live: bool = False, name: str | None = None) -> StreamingQuery:
     return run_live(writer, name=name) if live else run_available(writer, name=name)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever storage the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def upsert_batches(table_path: str, keys: list[str], order: list[str], columns: list[str]):
     """A ``foreachBatch`` function that upserts a micro-batch into a current table.
 
@@ -66,9 +72,13 @@ def upsert_batches(table_path: str, keys: list[str], order: list[str], columns:
 
 def read_upserted(spark: SparkSession, table_path: str, keys: list[str], order: list[str],
                   columns: list[str]) -> DataFrame:
-    """The current table: per key, the row of the latest batch, then greatest ``order``."""
+    """The current table: per key, the row with the greatest ``order``.
+
+    The batch only settles ties, so replaying old input under a new checkpoint, whose
+    batches count from zero or run ahead, never brings back an older row.
+    """
     batches = spark.read.parquet(table_path)
-    return latest_by(batches, keys, [BATCH, *order], columns)
+    return latest_by(batches, keys, [*order, BATCH], columns)
 
 
 def compact_upserted(spark: SparkSession, table_path: str, out_path: str, keys: list[str],
@@ -79,6 +89,6 @@ def compact_upserted(spark: SparkSession, table_path: str, out_path: str, keys:
     old folder is left for its owner to remove once nothing reads it.
     """
     batches = spark.read.parquet(table_path)
-    rows = latest_by(batches, keys, [BATCH, *order], [*order, *[c for c in columns if c not in order]])
+    rows = latest_by(batches, keys, [*order, BATCH], [*order, *[c for c in columns if c not in order]])
     rows.write.mode("errorifexists").parquet(os.path.join(out_path, f"{BATCH}=0"))
     return read_upserted(spark, out_path, keys, order, columns)

@@ -18,8 +18,7 @@ from acctflow.operators import decode as D
 from acctflow.operators import reports as R
 from acctflow.operators.tables import latest_by
 from acctflow.operators.windows import (COUNT_WINDOW, VISIT_WINDOW, count_window_sum,
-                                       metrics_state, running_metrics, time_window_inputs,
-                                       time_window_totals)
+                                       metrics_state, running_metrics, time_window_report_rows)
 from acctflow.streaming import common as C
 from acctflow.streaming.metrics import account_metrics_stream, merged_events
 from acctflow.streaming.scoring import customer_value_stream
@@ -102,11 +101,20 @@ def read_account_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def store_transactions(transactions: DataFrame, history_path: str, checkpoint: str,
                        live: bool = False):
-    """Append every accepted transaction to the history; the file sink is exactly once."""
+    """Append every accepted transaction to the history; the file sink is exactly once.
+
+    The history keeps a log of the micro-batches it holds. A new checkpoint counts
+    from zero again, so its first batches would be taken for known ones and lost: a
+    history that another checkpoint wrote is refused.
+    """
+    progress = os.path.join(checkpoint, "history")
+    if C.exists(transactions.sparkSession, os.path.join(history_path, "_spark_metadata")) and not C.exists(transactions.sparkSession, progress):
+        raise ValueError(f"{history_path} was written with another checkpoint than {checkpoint}: "
+                         "resume with that one, or write a new history")
     rows = transactions.select("seq", "account_id", "amount",
                                F.col("event_time").alias("last_updated"))
     return C.run(rows.writeStream.format("parquet").option("path", history_path)
-                 .option("checkpointLocation", os.path.join(checkpoint, "history")), live=live)
+                 .option("checkpointLocation", progress), live=live)
 
 
 def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
@@ -192,51 +200,54 @@ def read_visit_windows(spark: SparkSession, table_path: str) -> DataFrame:
 
 def run_report_lines(visits: DataFrame, lines_path: str, checkpoint: str,
                      console: bool = False, duration: str = VISIT_WINDOW, live: bool = False):
-    """Report lines of each closed visit window, written once, to a text folder.
+    """Report lines of each closed visit window, written once, as text files.
 
     Windows close on a zero-delay watermark of arrival time and are emitted once
     in append mode; :func:`flush_report_lines` writes the windows still open
-    when the input ends.
+    when the input ends. Each micro-batch overwrites its own folder of lines, and
+    the starts of the windows it closed, so a retried batch repeats nothing. With
+    ``console`` every line is printed too.
     """
-    windows = (visits.withWatermark("arrival_time", "0 seconds")
-               .groupBy(F.window("arrival_time", duration).alias("w"))
-               .agg(F.sum(F.col("visit_count").cast("long")).alias("visit_total"),
-                    F.count(F.lit(1)).alias("message_count"),
-                    F.sort_array(F.collect_list(F.struct("seq", F.col("visit_count").alias("v"))))
-                    .alias("_in"))
-               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "visit_total",
-                       (F.col("visit_total") / F.col("message_count")).alias("visit_average"),
-                       F.col("_in.v").alias("inputs")))
+    windows = time_window_report_rows(visits.withWatermark("arrival_time", "0 seconds"),
+                                      "arrival_time", "visit_count", duration)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = R.aggregate_report(batch.select("window_start", "visit_total", "visit_average"),
-                                   batch.select("window_start", "inputs"))
-        if console:
-            lines.select("line").show(truncate=False)
-        (lines.select("window_start", "line").write.mode("overwrite")
-         .parquet(os.path.join(lines_path, f"{C.BATCH}={batch_id}")))
+        batch.persist()
+        _write_lines(batch, lines_path, str(batch_id), console)
+        (batch.select("window_start").write.mode("overwrite")
+         .parquet(os.path.join(lines_path, "closed", f"{C.BATCH}={batch_id}")))
+        batch.unpersist()
 
     return C.run(windows.writeStream.outputMode("append").foreachBatch(write)
                  .option("checkpointLocation", checkpoint), live=live)
 
 
-def flush_report_lines(spark: SparkSession, visits_table: DataFrame, lines_path: str) -> None:
-    """At the end of the input, write the lines of windows that never closed."""
+def _write_lines(windows: DataFrame, lines_path: str, batch: str, console: bool = False) -> None:
+    lines = R.aggregate_report(windows).select("line")
+    lines.write.mode("overwrite").text(os.path.join(lines_path, "lines", f"{C.BATCH}={batch}"))
+    if console:
+        for row in lines.toLocalIterator():
+            print(row.line)
+
+
+def flush_report_lines(spark: SparkSession, visits_table: DataFrame, lines_path: str,
+                       console: bool = False) -> None:
+    """At the end of the input, write the lines of windows that the stream never closed.
+
+    They replace those of an earlier flush: a window that was open then has been
+    closed by the stream since, or is written again here.
+    """
     try:
-        done = spark.read.parquet(lines_path).agg(F.max("window_start")).first()[0]
+        done = spark.read.parquet(os.path.join(lines_path, "closed")).agg(F.max("window_start")).first()[0]
     except AnalysisException:
         done = None
     rest = visits_table if done is None else visits_table.where(
-        F.window("arrival_time", VISIT_WINDOW).start > F.lit(done))
-    lines = R.aggregate_report(time_window_totals(rest, "arrival_time", "visit_count"),
-                               time_window_inputs(rest, "arrival_time", "visit_count"))
-    lines.select("window_start", "line").write.mode("overwrite").parquet(
-        os.path.join(lines_path, f"{C.BATCH}=final"))
+        F.col("arrival_time") >= F.lit(done) + F.expr(f"INTERVAL {VISIT_WINDOW}"))
+    _write_lines(time_window_report_rows(rest, "arrival_time", "visit_count"), lines_path, "final", console)
 
 
 def read_report_lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    return spark.read.parquet(lines_path).select("line")
+    return spark.read.text(os.path.join(lines_path, "lines")).select(F.col("value").alias("line"))
 
 
 def store_latest_transactions(transactions: DataFrame, table_path: str, checkpoint: str,

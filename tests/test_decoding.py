@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from acctflow.functions import parsing as P
 from acctflow.operators import decode as D
 from acctflow.sources import feeds
 
@@ -37,6 +39,7 @@ def test_accepted_transactions(spark, line, amount, time):
     ("400,5,2024-01-01T10:00:00", "time"), ("400,5,2024-02-30T10:00:00Z", "time"),
     ("400,5,2024-01-01 10:00:00Z", "time"), ("400,5,yesterday", "time"),
     ("400,5,2024-01-01T10:00:00Z[UTC]", "time"),
+    (f"400,5,{T}\n", "time"), (f"400,5\n,{T}", "integer"),
 ])
 def test_rejected_transactions(spark, line, reason):
     assert decode_one(spark, feeds.TRANSACTIONS, line)["reason"] == reason
@@ -67,3 +70,14 @@ def test_customer_with_empty_email_is_accepted(spark):
 def test_visit_instants_apply_the_offset(spark, text, instant):
     row = decode_one(spark, feeds.VISITS, f"5,{text}")
     assert row["reason"] is None and row["event_time"] == instant
+
+
+@pytest.mark.parametrize("text,millis,seconds", [
+    ("9999-12-31T23:59:59.999999", 253402300799999, 253402300799),
+    ("1969-12-31T23:59:59.999999", -1, -1), ("1969-12-31T23:59:59", -1000, -1),
+    ("0001-01-01T00:00:00.000001", -62135596800000, -62135596800), ("1970-01-01T00:00:01.0015", 1001, 1),
+])
+def test_epoch_times_round_down(spark, text, millis, seconds):
+    local = F.lit(text).cast("timestamp_ntz")
+    row = spark.range(1).select(P.epoch_millis(local).alias("ms"), P.epoch_seconds(local).alias("s")).first()
+    assert (row.ms, row.s) == (millis, seconds)

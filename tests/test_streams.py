@@ -96,6 +96,41 @@ def test_visit_windows_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
                      B.aggregate_report(spark, base).select("line"))
 
 
+def _add_visits(raw, folder):
+    raw.write.mode("append").parquet(folder)
+
+
+def test_report_lines_survive_restarts(spark, sf0001, tmp_path):
+    tmp = str(tmp_path)
+    raw = feeds.read_feed(spark, sf0001, feeds.VISITS)
+    middle = raw.agg(F.expr("(min(seq) + max(seq)) div 2")).first()[0]
+    parts = [raw.where(F.col("seq") <= middle), raw.limit(0), raw.where(F.col("seq") > middle)]
+    for part in parts:  # the second run finds nothing new
+        _add_visits(part, f"{tmp}/src/visit_feed.parquet")
+        v = jobs.decoded_stream(spark, f"{tmp}/src/visit_feed.parquet", feeds.VISITS, mode="rejects",
+                                rejects_path=f"{tmp}/rejects", checkpoint=f"{tmp}/ckpt")
+        jobs.run_report_lines(v, f"{tmp}/lines", f"{tmp}/ckpt-l")
+        jobs.flush_report_lines(spark, B.visits(spark, f"{tmp}/src"), f"{tmp}/lines")
+        assert_same_rows(jobs.read_report_lines(spark, f"{tmp}/lines"),
+                         B.aggregate_report(spark, f"{tmp}/src").select("line"))
+
+
+def test_replay_under_a_new_checkpoint(spark, cuts, tmp_path):
+    base, paths = cuts
+    tmp = str(tmp_path)
+    for n, per_batch in enumerate((1, 2)):  # the second run cuts the same input into fewer batches
+        c = jobs.decoded_stream(spark, paths[feeds.CUSTOMERS], feeds.CUSTOMERS, mode="rejects", rejects_path=f"{tmp}/r{n}",
+                                checkpoint=f"{tmp}/c{n}", max_files_per_trigger=per_batch)
+        jobs.store_customers(c, f"{tmp}/customers", f"{tmp}/ckpt{n}")
+        assert_same_rows(jobs.read_customers_table(spark, f"{tmp}/customers"), B.upsert_customers(spark, base))
+    t = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t")
+    jobs.store_transactions(t, f"{tmp}/history", f"{tmp}/first")
+    jobs.store_transactions(t, f"{tmp}/history", f"{tmp}/first")
+    assert_same_rows(spark.read.parquet(f"{tmp}/history"), B.append_transactions(spark, base))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.store_transactions(t, f"{tmp}/history", f"{tmp}/second")
+
+
 def test_strict_mode_fails_on_first_rejected_message(spark, cuts, tmp_path):
     _, paths = cuts
     stream = jobs.decoded_stream(spark, paths[feeds.CUSTOMERS], feeds.CUSTOMERS, mode="strict")
