@@ -23,7 +23,7 @@ GROUP_BYTES = 8 << 20
 #: Gaps below this many tokens are padded, not filled with a fragment of a document.
 MIN_GAP = 32
 #: Words whose token ids a Python worker keeps between groups.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -70,21 +70,21 @@ def encode(texts: pa.Array, path: str) -> list[np.ndarray]:
     if not kept:
         kept |= {"hashes": np.array([], np.uint64), "first": np.array([], np.int64), "number": np.array([], np.int64), "ids": np.array([], np.uint32)}
     result: list[np.ndarray] = []
-    for first, end, data, offsets in W.text_chunks(texts, 4 << 20):
+    for first, end, data, offsets in W.text_chunks(texts, W.LARGE_CHUNK):
         units = token_units(data, offsets)
         distinct, example, each = np.unique(units.hashes, return_index=True, return_inverse=True)
         if len(kept["hashes"]) > CACHED_WORDS:
             kept |= {k: v[:0] for k, v in kept.items()}
-        new = np.flatnonzero(~np.isin(distinct, kept["hashes"], assume_unique=True))
+        known = np.append(kept["hashes"], np.uint64(0))[np.searchsorted(kept["hashes"], distinct)] == distinct
+        new = np.flatnonzero(~known)
         if len(new):
             found = units.strings(example[new])
             ids = _encode_units(tokenizer, found)
             number = np.array([len(x) for x in ids], np.int64)
-            hashes = np.concatenate([kept["hashes"], distinct[new]])
-            start = np.concatenate([kept["first"], len(kept["ids"]) + np.cumsum(number) - number])
-            number = np.concatenate([kept["number"], number])
-            order = np.argsort(hashes, kind="stable")
-            kept |= {"hashes": hashes[order], "first": start[order], "number": number[order], "ids": np.concatenate([kept["ids"], *ids]).astype(np.uint32)}
+            place = np.searchsorted(kept["hashes"], distinct[new])
+            start = len(kept["ids"]) + np.cumsum(number) - number
+            kept |= {name: np.insert(kept[name], place, values) for name, values in (("hashes", distinct[new]), ("first", start), ("number", number))}
+            kept["ids"] = np.concatenate([kept["ids"], *ids])
         at = np.searchsorted(kept["hashes"], distinct)
         begin, number = kept["first"][at][each], kept["number"][at][each]
         total = np.concatenate(([0], np.cumsum(number)))

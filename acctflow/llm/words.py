@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES, LARGE_CHUNK = 1 << 19, 1 << 21
 
 #: Lower case for A-Z; every other byte stays.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -55,17 +55,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@cache
-def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse, 2**bits of each."""
+def powers(number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of BASE and of its inverse."""
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
-        p = np.full(1 << bits, base, np.uint64)
+        p = np.full(number, base, np.uint64)
         p[0] = 1
         both.append(np.cumprod(p, dtype=np.uint64))
     return both[0], both[1]
 
 
+@cache
+def usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for any chunk of up to LARGE_CHUNK bytes, kept by the process. Longer texts get their own."""
+    return powers(LARGE_CHUNK + 1)
+
+
 def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of rows with about `size` bytes of text (one row at least): first, end, bytes, offsets. Null is empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -80,7 +85,7 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
 
 def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which `span_hash` reads the hash of any byte span, and the inverse powers."""
-    up, down = powers(max(20, int(len(data)).bit_length()))
+    up, down = usual_powers() if len(data) <= LARGE_CHUNK else powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return sums, down
