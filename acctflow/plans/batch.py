@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctflow.functions import parsing as P
@@ -17,9 +17,10 @@ from acctflow.operators import decode as D
 from acctflow.operators import joins as J
 from acctflow.operators import reports as R
 from acctflow.operators import scoring as S
+from acctflow.operators import summaries as SM
 from acctflow.operators import tables as TB
 from acctflow.operators import windows as W
-from acctflow.operators.scan import seq_bucketing
+from acctflow.operators.scan import Scan, keyed_scan, seq_bucketing
 from acctflow.sources import feeds
 
 AS_OF_CUTOFF = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -91,8 +92,8 @@ def reject_counts(spark, base):
     counted = parts[0]
     for p in parts[1:]:
         counted = counted.unionByName(p)
-    totals = counted.groupBy("topic").agg(F.sum("rows").alias("_total"))
-    return (counted.where(F.col("reason").isNotNull()).join(totals, on="topic")
+    total = F.sum("rows").over(Window.partitionBy("topic"))
+    return (counted.withColumn("_total", total).where(F.col("reason").isNotNull())
             .select("topic", "reason", F.col("rows").alias("rejected_rows"),
                     (F.col("rows") / F.col("_total")).alias("rejected_share")))
 
@@ -226,7 +227,9 @@ def _metrics(spark, base):
 
 def running_total(spark, base):
     """On each transaction, its account's 64-bit total so far in arrival order."""
-    return _metrics(spark, base).select("seq", "account_id", "amount", "running_total")
+    rows = transactions(spark, base).select("seq", "account_id", "amount")
+    return keyed_scan(rows, ["account_id"], "seq", [Scan("running_total", "sum", F.col("amount").cast("long"))],
+                      bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
 
 
 def moving_average(spark, base):
@@ -453,3 +456,41 @@ def late_transactions(spark, base):
     """Transactions that arrived behind their account's latest by event time, and by how much."""
     return TB.late_transactions(transactions(spark, base),
                                 bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
+
+
+# Summaries ------------------------------------------------------------------
+
+def account_activity_summary(spark, base):
+    """Per account: first and last transaction arrival, count, total and number of owner changes."""
+    a = accounts(spark, base)
+    return SM.account_activity(a, transactions(spark, base), owner_moves(spark, base))
+
+
+def account_daily_statements(spark, base):
+    """Per account and day: opening total, that day's transactions and closing total."""
+    return SM.daily_statements(transactions(spark, base))
+
+
+def customer_turnover(spark, base):
+    """Per customer, the transactions of accounts owned when each arrived."""
+    return SM.customer_turnover(enrich_transactions(spark, base))
+
+
+def customer_profiles(spark, base):
+    """One document per current customer with value and owned accounts."""
+    return SM.customer_profiles(*_current(spark, base))
+
+
+def customer_value_history(spark, base):
+    """Per customer, the intervals of arrival order during which the per-event score was HIGH."""
+    sources = {S.CUST: feeds.CUSTOMERS, S.ACCT: feeds.ACCOUNTS, S.TRAN: feeds.TRANSACTIONS}
+    arrivals = [feeds.read_feed(spark, base, topic).select(F.lit(source).alias("update_source"), "seq", "arrival_time")
+                for source, topic in sources.items()]
+    return SM.high_value_intervals(S.materialize(customer_value_changes(spark, base)),
+                                   arrivals[0].unionByName(arrivals[1]).unionByName(arrivals[2]),
+                                   _buckets(spark, base, *_SCORED_TOPICS))
+
+
+def resent_messages(spark, base):
+    """Message lines that a topic delivered more than once."""
+    return SM.resent_messages({t: feeds.read_feed(spark, base, t) for t in feeds.TOPICS})

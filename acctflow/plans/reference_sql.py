@@ -428,3 +428,43 @@ def _as_of(sql: str) -> str:
 
 
 CUSTOMER_VALUE_AS_OF_SQL = _as_of(CUSTOMER_VALUE_SNAPSHOT_SQL)
+
+ACCOUNT_ACTIVITY_SQL = _with("accounts", "transactions") + (
+    ", moved AS (SELECT account_id, customer_id <> lag(customer_id) OVER "
+    "(PARTITION BY account_id ORDER BY seq) AS m FROM accounts), "
+    "m AS (SELECT account_id, count(*) FILTER (WHERE m) AS owner_changes FROM moved GROUP BY account_id), "
+    "t AS (SELECT account_id, min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival, "
+    "count(*) AS n, CAST(sum(amount) AS BIGINT) AS total FROM transactions GROUP BY account_id) "
+    "SELECT account_id, first_arrival, last_arrival, coalesce(n, 0) AS transaction_count, "
+    "coalesce(total, 0) AS transaction_total, coalesce(owner_changes, 0) AS owner_changes "
+    "FROM t FULL JOIN m USING (account_id)")
+
+DAILY_STATEMENTS_SQL = _with("transactions") + (
+    ", d AS (SELECT DISTINCT account_id, CAST(event_time AS DATE) AS day FROM transactions) "
+    "SELECT d.account_id, d.day, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE CAST(event_time AS DATE) < day), 0) AS BIGINT) AS opening_total, "
+    "count(*) FILTER (WHERE CAST(event_time AS DATE) = day) AS transaction_count, "
+    "CAST(sum(amount) FILTER (WHERE CAST(event_time AS DATE) = day) AS BIGINT) AS day_total, "
+    "CAST(sum(amount) AS BIGINT) AS closing_total FROM d JOIN transactions t "
+    "ON t.account_id = d.account_id AND CAST(event_time AS DATE) <= day GROUP BY d.account_id, d.day")
+
+CUSTOMER_TURNOVER_SQL = (
+    "SELECT owner_customer_id AS customer_id, count(*) AS transaction_count, "
+    "CAST(sum(amount) AS BIGINT) AS transaction_total, count(DISTINCT account_id) AS account_count "
+    "FROM (" + ENRICHED_TRANSACTIONS_SQL + ") WHERE owner_customer_id IS NOT NULL GROUP BY 1")
+
+CUSTOMER_VALUE_HISTORY_SQL = _with("customers", "accounts", "transactions", extra=_CHANGES) + (
+    ", arrived AS (SELECT seq, arrival_time, 'CUST' AS src FROM cust_feed UNION ALL "
+    "SELECT seq, arrival_time, 'ACCT' FROM acct_feed UNION ALL SELECT seq, arrival_time, 'TRAN' FROM txn_feed), "
+    "runs AS (SELECT c.*, arrival_time, count(*) FILTER (WHERE value = 'LOW') OVER "
+    "(PARTITION BY customer_id ORDER BY c.seq) AS lows FROM changes c "
+    "JOIN arrived r ON r.seq = c.seq AND r.src = c.update_source), "
+    "highs AS (SELECT customer_id, lows, min(seq) AS from_seq, min(arrival_time) AS from_time "
+    "FROM runs WHERE value = 'HIGH' GROUP BY customer_id, lows) "
+    "SELECT h.customer_id, from_seq, l.seq AS to_seq, from_time, l.arrival_time AS to_time FROM highs h "
+    "LEFT JOIN runs l ON l.customer_id = h.customer_id AND l.value = 'LOW' AND l.lows = h.lows + 1")
+
+RESENT_MESSAGES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS copies, value "
+    f"FROM {t} WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1"
+    for t in ("cust_feed", "acct_feed", "txn_feed", "visit_feed"))

@@ -60,6 +60,11 @@ CASES = [
     (B.customer_value_drift, R.CUSTOMER_VALUE_DRIFT_SQL),
     (B.customer_value_as_of, R.CUSTOMER_VALUE_AS_OF_SQL),
     (B.late_transactions, R.LATE_TRANSACTIONS_SQL),
+    (B.account_activity_summary, R.ACCOUNT_ACTIVITY_SQL),
+    (B.account_daily_statements, R.DAILY_STATEMENTS_SQL),
+    (B.customer_turnover, R.CUSTOMER_TURNOVER_SQL),
+    (B.customer_value_history, R.CUSTOMER_VALUE_HISTORY_SQL),
+    (B.resent_messages, R.RESENT_MESSAGES_SQL),
 ]
 
 
@@ -77,7 +82,8 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
 SCANNED = [(q, s) for q, s in CASES if q.__name__ in {
     "account_history", "running_total", "moving_average", "count_window_sum", "total_summing",
     "enrich_transactions", "unresolved_transactions", "customer_value_changes",
-    "upsert_customer_value", "owner_moves", "late_transactions", "transaction_processing"}]
+    "upsert_customer_value", "owner_moves", "late_transactions", "transaction_processing",
+    "customer_value_history", "account_activity_summary"}]
 
 
 @pytest.mark.parametrize("query,sql", SCANNED, ids=[q.__name__ for q, _ in SCANNED])

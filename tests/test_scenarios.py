@@ -139,3 +139,24 @@ def test_export_encoding_round_trips(spark, sf001):
     assert all(t.endswith("Z") and "T" in t for t in texts)
     back = R.import_customers(exported)
     assert back.exceptAll(current).count() == 0 and current.exceptAll(back).count() == 0
+
+
+def test_customer_profiles(spark, scenario):
+    rows = {r.customer_id: r for r in B.customer_profiles(spark, scenario).collect()}
+    assert {c: (r.value, [(a.account_id, a.latest_amount) for a in r.accounts]) for c, r in rows.items()} == {
+        10: ("LOW", [(400, 50)]), 11: ("HIGH", [(401, 51)]), 12: ("LOW", [(402, 125)]), 13: ("LOW", [])}
+    assert rows[10].email == "a@example.com" and rows[10].accounts[0].latest_event_time == t(4)
+
+
+def test_high_value_intervals(spark, scenario):
+    assert collect(B.customer_value_history(spark, scenario), "customer_id", "from_seq") == [
+        (10, 3), (10, 6), (10, 8), (11, 10)]
+    ends = {r.from_seq: r.to_seq for r in B.customer_value_history(spark, scenario).collect()}
+    assert ends == {3: 4, 6: 7, 8: None, 10: None}
+
+
+def test_turnover_goes_to_the_owner_on_arrival(spark, scenario):
+    assert collect(B.customer_turnover(spark, scenario), "customer_id", "transaction_count", "transaction_total",
+                   "account_count") == [(10, 3, 106, 2), (12, 1, 125, 1)]
+    summary = collect(B.account_activity_summary(spark, scenario), "account_id", "transaction_count", "owner_changes")
+    assert summary == [(400, 2, 0), (401, 2, 1), (402, 1, 0), (412, 1, 0)]
