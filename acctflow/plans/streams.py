@@ -73,12 +73,18 @@ def latest_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_state_query(spark: SparkSession, base: str, account_ids=None) -> DataFrame:
-    """Latest accounts read from the job's state by key, all keys by default."""
-    state = _account_state(spark, base).drop("seq")
-    if account_ids is None:
-        return state
-    keys = spark.createDataFrame([(int(k),) for k in account_ids], "account_id int")
-    return state.join(keys, on="account_id", how="left_semi")
+    """Latest accounts read by key, all keys by default, from the state of the job while it runs."""
+    f = _folders(spark, "account-state-query")
+    job = jobs.store_accounts(_stream(spark, base, feeds.ACCOUNTS, "rejects", f), f["table"], f["checkpoint"], live=True)
+    try:
+        job.processAllAvailable()
+        state = jobs.read_account_state(spark, f["checkpoint"]).drop("seq")
+        if account_ids is not None:
+            state = state.where(F.col("account_id").isin([int(k) for k in account_ids]))
+        state.write.parquet(f["out"])
+    finally:
+        job.stop()
+    return spark.read.parquet(f["out"])
 
 
 def query_state(spark: SparkSession, base: str) -> DataFrame:
