@@ -71,16 +71,21 @@ def import_customers(exported: DataFrame) -> DataFrame:
         "state", P.parse_local_time(F.col("last_updated_text")).alias("last_updated"))
 
 
-def transaction_report_lines(metrics: DataFrame) -> DataFrame:
-    """The printed lines of the transaction metrics job, two per transaction.
+def transaction_report(metrics: DataFrame) -> DataFrame:
+    """The printed lines of the transaction metrics job, two per transaction: ``seq``, ``kind``, ``line``.
 
-    ``Transaction Total: (account) Total: N`` and ``Transaction Last 50 Average:
-    (account) Average: X.XXX``. The consumed amounts are not listed: for the
-    running total that list is the account's whole history, which would make
-    the printed output grow with the square of the input.
+    The average lists the amounts it covers (``inputs``). The total doesn't: its list is the
+    account's whole history, which would make the output grow with the square of the input.
     """
     total = keyed_report("account_id", RUNNING_TOTAL_LABEL, "Total",
                          F.col("running_total").cast("string"))
     average = keyed_report("account_id", MOVING_AVERAGE_LABEL, "Average",
-                           fmt.decimal3(F.col("average_last_50")))
-    return metrics.select("seq", F.explode(F.array(total, average)).alias("line"))
+                           fmt.decimal3(F.col("average_last_50")), F.col("inputs"))
+    return metrics.select("seq", F.explode(F.array(
+        F.struct(F.lit("total").alias("kind"), total.alias("line")),
+        F.struct(F.lit("average").alias("kind"), average.alias("line")))).alias("r")).select("seq", "r.*")
+
+
+def with_sum_lines(groups: DataFrame) -> DataFrame:
+    """Count-window sums plus the ``line`` printed for each."""
+    return groups.withColumn("line", F.concat(F.lit(COUNT_WINDOW_LABEL), F.col("group_sum").cast("string")))

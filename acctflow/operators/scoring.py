@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctflow.operators.scan import Scan, bucket_of, keyed_scan, seq_bucketing
-from acctflow.session import checkpoint_root
+from acctflow.session import scratch_path
 
 THRESHOLD = 50
+LATEST_TYPE = "struct<t:timestamp_ntz,s:bigint,amount:int>"
 HIGH, LOW = "HIGH", "LOW"
 CUST, ACCT, TRAN = "CUST", "ACCT", "TRAN"
 
@@ -107,15 +108,15 @@ def _latest_struct(event_time: Column, seq: Column, amount: Column) -> Column:
 
 
 def account_states(accounts: DataFrame, transactions: DataFrame,
-                   rows_per_bucket: int | None = None,
-                   bucketing: tuple[int, int] | None = None) -> DataFrame:
+                   bucketing: tuple[int, int], saved: DataFrame | None = None) -> DataFrame:
     """Account and transaction events in ``seq`` order with each account's state.
 
     For every event of an account: its owner and latest transaction just before
     and just after applying the event. The latest transaction is the greatest
     (event_time, seq) so far, so a late transaction never becomes latest.
+    ``saved`` (see :func:`account_summary`) is each account's state before these events.
     """
-    latest_type = "struct<t:timestamp_ntz,s:bigint,amount:int>"
+    latest_type = LATEST_TYPE
     acct = accounts.select(
         "seq", "account_id", F.col("customer_id").alias("_owner"),
         F.lit(None).cast(latest_type).alias("_txn"),
@@ -125,14 +126,31 @@ def account_states(accounts: DataFrame, transactions: DataFrame,
         "seq", "account_id", F.lit(None).cast("int").alias("_owner"),
         _latest_struct(F.col("event_time"), F.col("seq"), F.col("amount")).alias("_txn"),
         F.lit(TRAN).alias("update_source"), "event_time", "amount")
-    return keyed_scan(
-        acct.unionByName(txn), ["account_id"], "seq",
+    events = acct.unionByName(txn)
+    if saved is not None:  # one row ahead of the account's first event
+        events = events.unionByName(saved.select(
+            F.lit(bucketing[0] - 1).alias("seq"), "account_id", F.col("owner").alias("_owner"),
+            F.col("latest").alias("_txn")), allowMissingColumns=True)
+    states = keyed_scan(
+        events, ["account_id"], "seq",
         [Scan("owner_before", "last", F.col("_owner"), inclusive=False),
          Scan("owner", "last", F.col("_owner")),
          Scan("latest_before", "max", F.col("_txn"), inclusive=False),
          Scan("latest", "max", F.col("_txn"))],
-        bucket=bucket_of(F.col("seq"), *(bucketing or seq_bucketing(accounts, transactions,
-                                                                     rows_per_bucket=rows_per_bucket))))
+        bucket=bucket_of(F.col("seq"), *bucketing))
+    return states.where(F.col("update_source").isNotNull())
+
+
+def account_summary(accounts: DataFrame, transactions: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Each account's ``owner`` and ``latest`` transaction after these events and the ``saved`` state."""
+    owner = F.struct(F.col("seq").alias("s"), F.col("customer_id").alias("owner"))
+    latest = _latest_struct(F.col("event_time"), F.col("seq"), F.col("amount"))
+    rows = accounts.select("account_id", owner.alias("o")).unionByName(
+        transactions.select("account_id", latest.alias("latest")), allowMissingColumns=True)
+    if saved is not None:  # a null seq sorts first
+        rows = rows.unionByName(saved.select(
+            "account_id", F.struct(F.lit(None).cast("long").alias("s"), "owner").alias("o"), "latest"))
+    return rows.groupBy("account_id").agg(F.max("o").getField("owner").alias("owner"), F.max("latest").alias("latest"))
 
 
 def _qualifies(latest: Column, threshold: int) -> Column:
@@ -181,13 +199,40 @@ def customer_value_changes(customers: DataFrame, accounts: DataFrame, transactio
     """
     bucketing = bucketing or seq_bucketing(customers, accounts, transactions,
                                            rows_per_bucket=rows_per_bucket)
-    changes = contribution_changes(account_states(accounts, transactions, bucketing=bucketing),
-                                   threshold)
+    return score_events(customer_events(customers, accounts, transactions, bucketing, threshold), bucketing)
+
+
+def customer_events(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
+                    bucketing: tuple[int, int], threshold: int = THRESHOLD,
+                    saved: DataFrame | None = None) -> DataFrame:
+    """What each event changes for a customer: the count of qualifying accounts or the notify preference.
+
+    ``saved`` is the accounts' state before these events.
+    """
+    changes = contribution_changes(account_states(accounts, transactions, bucketing, saved), threshold)
     cust = customers.select(
         "seq", F.lit(CUST).alias("update_source"), "event_time", "customer_id",
         F.lit(0).alias("delta"), F.lit(0).alias("adjust"), F.lit(False).alias("silent"),
         F.col("notify_preference").alias("_notify"))
-    events = changes.withColumn("_notify", F.lit(None).cast("boolean")).unionByName(cust)
+    return changes.withColumn("_notify", F.lit(None).cast("boolean")).unionByName(cust)
+
+
+def customer_summary(events: DataFrame) -> DataFrame:
+    """Each customer's ``notify`` preference and count of ``qualifying`` accounts after these events."""
+    told = F.when(F.col("_notify").isNotNull(), F.struct("seq", "_notify"))
+    return events.groupBy("customer_id").agg(F.max(told).getField("_notify").alias("notify"),
+                                             F.sum("delta").cast("int").alias("qualifying"))
+
+
+def with_saved_customers(events: DataFrame, saved: DataFrame, bucketing: tuple[int, int]) -> DataFrame:
+    """The events of :func:`customer_events` after one silent row per customer with its saved state."""
+    return events.unionByName(saved.select(
+        F.lit(bucketing[0] - 1).alias("seq"), "customer_id", F.col("qualifying").alias("delta"),
+        F.lit(0).alias("adjust"), F.lit(True).alias("silent"), F.col("notify").alias("_notify")), allowMissingColumns=True)
+
+
+def score_events(events: DataFrame, bucketing: tuple[int, int]) -> DataFrame:
+    """HIGH or LOW after each event of a known customer."""
     scored = keyed_scan(events, ["customer_id"], "seq",
                         [Scan("_qualifying", "sum", F.col("delta")),
                          Scan("_notify_now", "last", F.col("_notify"))],
@@ -218,13 +263,15 @@ def customer_value_drift(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     Long chains of scans are cut here so that later stages, and the several
-    consumers of one intermediate result, neither recompute nor re-plan it.
+    consumers of one intermediate result, neither recompute nor re-plan it, and
+    each reads only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Seq beyond any real arrival, closing intervals that are still open.

@@ -25,7 +25,7 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
                     rows_per_bucket: int | None = None,
                     bucketing: tuple[int, int] | None = None,
                     accounts: DataFrame | None = None,
-                    initial: DataFrame | None = None) -> DataFrame:
+                    initial: DataFrame | None = None, inputs: bool = False) -> DataFrame:
     """Each transaction plus ``running_total``, ``window_size`` and ``moving_average``.
 
     ``running_total`` is the 64-bit sum of ``value`` over the key's rows up to
@@ -39,7 +39,8 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
 
     ``initial`` (key, ``total``, ``count``, ``tail``, ``acct``) is what came
     before these rows for each key — the state a stream carries between
-    micro-batches; the result continues from it.
+    micro-batches; the result continues from it. With ``inputs``, the values that
+    ``moving_average`` covers are listed in a column of that name.
     """
     tail = window - 1
     acct_type = "struct<owner:int,message:string,event_time:timestamp_ntz>"
@@ -66,6 +67,7 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
         F.sum(v).over(upto).alias("_l_sum"),
         F.sum(is_txn).over(upto).alias("_l_n"),
         F.sum(v).over(w_txn).alias("_l_win"),
+        *([F.collect_list(v).over(w_txn).alias("_l_values")] if inputs else []),
         F.last("_acct", ignorenulls=True).over(upto).alias("_l_acct"),
     )
     # Last ``tail`` amounts of each (key, bucket), in seq order. A row_number
@@ -88,8 +90,8 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
                         F.last("_b_acct", ignorenulls=True).over(earlier).alias("_c_acct"))
     # Every bucket holding transactions has a tail; the last ``tail`` of them
     # hold at least ``tail`` earlier amounts when that many exist.
-    tail_carry = tails.select(*group, F.flatten(F.collect_list(F.col("_t.v")).over(
-        before.rowsBetween(-tail, -1))).alias("_c_tail"))
+    tail_carry = tails.select(*group, _last_n(F.flatten(F.collect_list(F.col("_t.v")).over(
+        before.rowsBetween(-tail, -1))), tail).alias("_c_tail"))
     if initial is not None:
         start = initial.select(F.col(key), F.col("total").alias("_i_sum"),
                                F.col("count").alias("_i_n"), F.col("tail").alias("_i_tail"),
@@ -115,6 +117,9 @@ def running_metrics(transactions: DataFrame, key: str = "account_id", value: str
            (F.coalesce(F.col("_c_sum"), F.lit(0)) + F.col("_l_sum")).alias("running_total"),
            size.cast("int").alias("window_size"),
            ((F.col("_l_win") + extra) / size).alias("moving_average")]
+    if inputs:
+        earlier_values = F.slice("_c_tail", F.greatest(tail_size - need + 1, F.lit(1)), need)
+        out.append(F.concat(earlier_values, "_l_values").alias("inputs"))
     if accounts is not None:
         acct = F.coalesce(F.col("_l_acct"), F.col("_c_acct"))
         out += [acct.getField("owner").alias("owner_customer_id"),

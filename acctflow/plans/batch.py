@@ -283,10 +283,8 @@ def total_summing(spark, base):
     """Accounts and transactions merged in seq order; sum of the first field per ten records."""
     merged = (accounts(spark, base).select("seq", "account_id")
               .unionByName(transactions(spark, base).select("seq", "account_id")))
-    return (W.count_window_sum(merged, F.col("account_id"),
-                               bucketing=_buckets(spark, base, feeds.ACCOUNTS, feeds.TRANSACTIONS))
-            .withColumn("line", F.concat(F.lit(R.COUNT_WINDOW_LABEL),
-                                         F.col("group_sum").cast("string"))))
+    return R.with_sum_lines(W.count_window_sum(
+        merged, F.col("account_id"), bucketing=_buckets(spark, base, feeds.ACCOUNTS, feeds.TRANSACTIONS)))
 
 
 def visit_counting(spark, base):
@@ -389,10 +387,16 @@ def customer_value_aggregate(spark, base):
 _SCORED_TOPICS = (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)
 
 
+def _typed_for_scoring(spark, base):
+    """The three scored feeds, parsed once: the scans read each of them several times."""
+    return (S.materialize(customers(spark, base).select("seq", "customer_id", "notify_preference", "event_time")),
+            S.materialize(accounts(spark, base).select("seq", "account_id", "customer_id", "event_time")),
+            S.materialize(transactions(spark, base).select("seq", "account_id", "amount", "event_time")))
+
+
 def customer_value_changes(spark, base):
     """A HIGH or LOW score after every event that resolves to a known customer."""
-    return S.customer_value_changes(customers(spark, base), accounts(spark, base),
-                                    transactions(spark, base),
+    return S.customer_value_changes(*_typed_for_scoring(spark, base),
                                     bucketing=_buckets(spark, base, *_SCORED_TOPICS))
 
 
@@ -426,7 +430,7 @@ def customer_value_as_of(spark, base, cutoff: datetime = AS_OF_CUTOFF):
 
 
 def _profiles(spark, base, source):
-    c, a, t = customers(spark, base), accounts(spark, base), transactions(spark, base)
+    c, a, t = _typed_for_scoring(spark, base)
     bucketing = _buckets(spark, base, *_SCORED_TOPICS)
     changes = S.materialize(S.customer_value_changes(c, a, t, bucketing=bucketing))
     return S.trigger_profiles(changes, a, t, source, bucketing)

@@ -26,7 +26,7 @@ from acctflow.streaming import jobs
 
 def _folders(spark: SparkSession, name: str) -> dict[str, str]:
     root = scratch_path(spark, name)
-    return {k: os.path.join(root, k) for k in ("checkpoint", "table", "rejects", "out")}
+    return {k: os.path.join(root, k) for k in ("checkpoint", "table", "rejects", "out", "lines", "state")}
 
 
 def _stream(spark, base, topic, mode="rejects", folders=None, max_files_per_trigger=None):
@@ -101,33 +101,56 @@ def transaction_storing(spark: SparkSession, base: str, mode: str = "rejects") -
     return spark.read.parquet(f["out"]).select("seq", "account_id", "amount", "last_updated")
 
 
-def _metrics(spark, base, with_accounts: bool):
+def _metrics(spark, base, with_accounts: bool, lines: bool = False):
     f = _folders(spark, "transaction-metrics")
     txns = _stream(spark, base, feeds.TRANSACTIONS, "rejects", f)
     accts = None
     if with_accounts:
         g = dict(f, rejects=f["rejects"] + "-accounts", checkpoint=f["checkpoint"] + "-accounts")
         accts = _stream(spark, base, feeds.ACCOUNTS, "rejects", g)
-    jobs.run_account_metrics_batches(txns, accts, f["out"], f["table"], f["checkpoint"])
-    return spark.read.parquet(f["out"]).drop("batch_id")
+    jobs.run_account_metrics_batches(txns, accts, f["out"], f["table"], f["checkpoint"],
+                                     lines_path=f["lines"] if lines else None)
+    return f
+
+
+def _metric_rows(spark, folders):
+    return spark.read.parquet(folders["out"]).drop("batch_id")
 
 
 def transaction_processing(spark: SparkSession, base: str) -> DataFrame:
     """The transaction metrics job on streams: totals, averages and as-of accounts.
 
-    Its total, average and record lines are written as text next to the output.
+    The job writes its total and average lines as text next to the output; the record
+    lines follow at the end.
     """
-    metrics = _metrics(spark, base, True)
-    lines = R.transaction_report_lines(metrics).unionByName(R.record_report(metrics))
-    lines.select(F.col("line").alias("value")).write.text(_folders(spark, "metric-lines")["out"])
+    f = _metrics(spark, base, True, lines=True)
+    metrics = _metric_rows(spark, f)
+    R.record_report(metrics).select("line").write.text(f["lines"] + "-records")
     return metrics.select(
         "seq", "account_id", "amount", "event_time", "running_total", "average_last_50",
         "owner_customer_id", "account_message")
 
 
+def transaction_report(spark: SparkSession, base: str) -> DataFrame:
+    """The total and average lines that the transaction metrics job prints for every transaction."""
+    return jobs.read_transaction_lines(spark, _metrics(spark, base, False, lines=True)["lines"])
+
+
+def total_summing(spark: SparkSession, base: str) -> DataFrame:
+    """The total summing job: accounts and transactions as one stream, a line for each ten records."""
+    f = _folders(spark, "total-summing")
+    g = dict(f, rejects=f["rejects"] + "-accounts", checkpoint=f["checkpoint"] + "-accounts")
+    merged = (_stream(spark, base, feeds.ACCOUNTS, "rejects", g).select("seq", "account_id")
+              .unionByName(_stream(spark, base, feeds.TRANSACTIONS, "rejects", f).select("seq", "account_id")))
+    jobs.run_count_windows(merged, "account_id", f["out"], f["table"], f["checkpoint"])
+    groups = R.with_sum_lines(jobs.read_count_windows(spark, f["out"]))
+    groups.select("line").write.text(f["lines"])
+    return groups
+
+
 def enrich_transactions_stream(spark: SparkSession, base: str) -> DataFrame:
     """Live transactions with their accounts as stored when each arrived."""
-    return _metrics(spark, base, True).select(
+    return _metric_rows(spark, _metrics(spark, base, True)).select(
         "seq", "account_id", "amount", "event_time", "owner_customer_id", "account_message",
         "account_event_time")
 
@@ -139,7 +162,7 @@ def _scores(spark, base):
         g = dict(f, rejects=f"{f['rejects']}-{topic}", checkpoint=f"{f['checkpoint']}-{topic}")
         streams[topic] = _stream(spark, base, topic, "rejects", g)
     jobs.run_customer_scores(streams[feeds.CUSTOMERS], streams[feeds.ACCOUNTS],
-                             streams[feeds.TRANSACTIONS], f["out"], f["table"], f["checkpoint"])
+                             streams[feeds.TRANSACTIONS], f["out"], f["table"], f["state"], f["checkpoint"])
     return f
 
 
@@ -202,12 +225,6 @@ def console_sink(spark: SparkSession, base: str, console: bool = False) -> DataF
     return jobs.read_report_lines(spark, f["out"])
 
 
-def _register_views(spark, base):
-    batch.customers(spark, base).createOrReplaceTempView("customers")
-    batch.accounts(spark, base).createOrReplaceTempView("accounts")
-    batch.transactions(spark, base).createOrReplaceTempView("transactions")
-
-
 # The join of current rows, as SQL over the decoded views: the last row by seq of
 # every customer and account, joined to all transactions.
 CURRENT_JOIN_SQL = """
@@ -234,10 +251,22 @@ JOIN transactions t ON t.account_id = a.account_id
 """
 
 
+def _joined_views(spark, base):
+    """Run the current-rows join over the three streams; its result, with the views registered."""
+    f = _folders(spark, "sql-view")
+    named = {}
+    for topic, view in ((feeds.CUSTOMERS, "customers"), (feeds.ACCOUNTS, "accounts"),
+                        (feeds.TRANSACTIONS, "transactions")):
+        g = dict(f, rejects=f"{f['rejects']}-{topic}", checkpoint=f"{f['checkpoint']}-{topic}")
+        named[view] = _stream(spark, base, topic, "rejects", g)
+    jobs.run_sql(named, CURRENT_JOIN_SQL, f["table"], f["out"], f["checkpoint"])
+    jobs.register_views(spark, f["table"], {view: rows.columns for view, rows in named.items()})
+    return jobs.read_sql_result(spark, f["out"])
+
+
 def stream_sql_view(spark: SparkSession, base: str) -> DataFrame:
     """The current-rows join written in SQL over views named after the decoded streams."""
-    _register_views(spark, base)
-    return spark.sql(CURRENT_JOIN_SQL)
+    return _joined_views(spark, base)
 
 
 def three_way_join_all_versions_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -259,12 +288,13 @@ def customer_value_by_join(spark: SparkSession, base: str, print_rows: bool = Fa
     The joined rows are written as text lines to a fresh folder under the
     checkpoint root (and shown on the console with ``print_rows``).
     """
-    joined = stream_sql_view(spark, base)
+    joined = _joined_views(spark, base)
     lines = joined.select(F.concat_ws(",", *[F.col(c).cast("string") for c in joined.columns])
                           .alias("value"))
     lines.write.text(_folders(spark, "joined-rows")["out"])
     if print_rows:
-        joined.show(truncate=False)
+        for row in lines.toLocalIterator():
+            print(row.value)
     current = J.current_tables(spark.table("customers"), spark.table("accounts"),
                                spark.table("transactions"))
     return S.customer_value_aggregate(S.update_provenance(*current))

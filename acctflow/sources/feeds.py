@@ -53,24 +53,16 @@ def stream_feed(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def stream_kafka(spark: SparkSession, bootstrap: str, topic: str,
-                 starting_offsets: str = "earliest") -> DataFrame:
-    """Unbounded read of a live topic, mapped to the feed layout.
+def subscribe(spark: SparkSession, servers: str, topics: list[str],
+              starting_offsets: str = "earliest") -> DataFrame:
+    """Unbounded read of live topics in one subscription, as the broker's records.
 
-    ``seq`` is built from the broker timestamp and the partition offset, which
-    keeps partition order as long as timestamps do not fall within a partition.
-    Needs the Kafka connector on the classpath.
+    Needs the Kafka connector on the classpath. The records carry no ``seq``:
+    :func:`acctflow.streaming.arrivals.number_arrivals` gives them one and stores them
+    in the feed layout that every job reads.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
-    return raw.select(
-        (F.unix_micros(F.col("timestamp")) * F.lit(1000)
-         + F.col("partition").cast("long")).alias("seq"),
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("topic_offset"),
-        F.col("timestamp").alias("arrival_time"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("subscribe", ",".join(topics))
+            .option("startingOffsets", starting_offsets)
+            .load())

@@ -20,8 +20,8 @@ from acctflow.operators.tables import latest_by
 from acctflow.operators.windows import (COUNT_WINDOW, VISIT_WINDOW, count_window_sum,
                                        metrics_state, running_metrics, time_window_report_rows)
 from acctflow.streaming import common as C
-from acctflow.streaming.metrics import account_metrics_stream, merged_events
-from acctflow.streaming.scoring import customer_value_stream
+from acctflow.streaming.metrics import merged_events
+from acctflow.streaming.scoring import score_batches, scored_events
 
 CUSTOMER_COLUMNS = ["customer_id", "email", "notify_preference", "state", "last_updated"]
 ACCOUNT_COLUMNS = ["account_id", "customer_id", "message", "last_updated"]
@@ -125,42 +125,13 @@ def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
                  .option("checkpointLocation", checkpoint), live=live)
 
 
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def require_rocksdb_state(spark: SparkSession) -> None:
-    """The keyed Python state operators keep several state variables per key,
-    which needs the RocksDB state store; select it for the session if another
-    provider is set."""
-    if spark.conf.get(STATE_PROVIDER_CONF, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-
-
-def run_account_metrics(transactions: DataFrame, accounts: DataFrame | None, out_path: str,
-                        checkpoint: str, live: bool = False):
-    """Per-transaction running total, last-50 average and as-of account, appended exactly once."""
-    require_rocksdb_state(transactions.sparkSession)
-    metrics = account_metrics_stream(transactions, accounts)
-    return C.run(metrics.writeStream.format("parquet").option("path", out_path)
-                 .option("checkpointLocation", checkpoint), live=live)
-
-
 def run_customer_scores(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
-                        scores_path: str, value_table_path: str, checkpoint: str,
-                        live: bool = False):
+                        scores_path: str, value_table_path: str, state_path: str, checkpoint: str,
+                        live: bool = False, snapshot_every: int = 100):
     """The per-event score log, appended per batch, and the stored customer value table."""
-    require_rocksdb_state(customers.sparkSession)
-    scores = customer_value_stream(customers, accounts, transactions)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(os.path.join(scores_path, f"{C.BATCH}={batch_id}"))
-        C.upsert_batches(value_table_path, ["customer_id"], ["seq"],
-                         ["value", "update_source", "last_updated"])(batch, batch_id)
-        batch.unpersist()
-
-    return C.run(scores.writeStream.foreachBatch(write)
+    C.require_own_progress(customers.sparkSession, scores_path, checkpoint)
+    write = score_batches(scores_path, value_table_path, state_path, snapshot_every=snapshot_every)
+    return C.run(scored_events(customers, accounts, transactions).writeStream.foreachBatch(write)
                  .option("checkpointLocation", checkpoint), live=live)
 
 
@@ -308,41 +279,10 @@ def read_count_windows(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop(C.BATCH)
 
 
-def _carried_state(spark: SparkSession, state_path: str, batch_id: int,
-                   keys: DataFrame | None = None) -> DataFrame | None:
-    """Per-account state as of the end of batch ``batch_id - 1``.
-
-    The newest full snapshot older than ``batch_id`` plus the per-batch changes
-    written after it, latest batch winning; restricted to ``keys`` when given.
-    """
-    snaps_path = os.path.join(state_path, "snapshots")
-    changes_path = os.path.join(state_path, "changes")
-    parts = []
-    snap_id = -1
-    try:
-        ids = [r[0] for r in spark.read.parquet(snaps_path).select(C.BATCH).distinct().collect()
-               if r[0] < batch_id]
-        if ids:
-            snap_id = max(ids)
-            parts.append(spark.read.parquet(snaps_path).where(F.col(C.BATCH) == snap_id))
-    except AnalysisException:
-        pass
-    try:
-        parts.append(spark.read.parquet(changes_path).where(
-            (F.col(C.BATCH) > snap_id) & (F.col(C.BATCH) < batch_id)))
-    except AnalysisException:
-        pass
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if keys is not None:
-        rows = rows.join(keys, on="account_id", how="left_semi")
-    return latest_by(rows, ["account_id"], [C.BATCH], ["total", "count", "tail", "acct"])
-
-
 def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | None,
                                 out_path: str, state_path: str, checkpoint: str,
-                                live: bool = False, snapshot_every: int = 100):
+                                live: bool = False, snapshot_every: int = 100,
+                                lines_path: str | None = None):
     """Per-transaction metrics on a stream, each micro-batch run as a batch job.
 
     Every micro-batch is computed with the bucketed keyed pass, so an account
@@ -351,12 +291,15 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
     kept in a state table: the changed accounts per batch id, and every
     ``snapshot_every`` batches a full snapshot, so a batch reads one snapshot and
     the few changes after it. A retried batch rewrites only its own folders and
-    reads only earlier ones.
+    reads only earlier ones. The report lines of each batch go to ``lines_path``,
+    if given, as text: seq, kind and line, separated by tabs.
     """
     events = merged_events(transactions, accounts)
 
+    C.require_own_progress(transactions.sparkSession, out_path, checkpoint)
+    state = C.KeyedState(state_path, "account_id", ["total", "count", "tail", "acct"], snapshot_every)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         txns = batch.where("is_txn").select("seq", "account_id", "amount", "event_time")
         accts = None
@@ -364,23 +307,61 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
             accts = batch.where(~F.col("is_txn")).select(
                 "seq", "account_id", F.col("owner").alias("customer_id"), "message",
                 F.col("account_time").alias("event_time"))
-        initial = None
-        if batch_id > 0:
-            initial = _carried_state(spark, state_path, batch_id,
-                                     batch.select("account_id").distinct())
-        metrics = running_metrics(txns, accounts=accts, initial=initial)
+        initial = state.before(batch_id, batch)
+        metrics = running_metrics(txns, accounts=accts, initial=initial, inputs=lines_path is not None)
+        if lines_path:
+            lines = os.path.join(lines_path, f"{C.BATCH}={batch_id}")
+            (R.transaction_report(metrics.withColumnRenamed("moving_average", "average_last_50"))
+             .write.mode("overwrite").csv(lines, sep="\t"))
         out = metrics.select("seq", "account_id", "amount", "event_time", "running_total",
                              "window_size", F.col("moving_average").alias("average_last_50"),
                              *(["owner_customer_id", "account_message", "account_event_time"]
                                if accounts is not None else []))
         out.write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
-        (metrics_state(txns, accts, initial).write.mode("overwrite")
-         .parquet(os.path.join(state_path, "changes", f"{C.BATCH}={batch_id}")))
-        if (batch_id + 1) % snapshot_every == 0:
-            full = _carried_state(spark, state_path, batch_id + 1)
-            full.write.mode("overwrite").parquet(
-                os.path.join(state_path, "snapshots", f"{C.BATCH}={batch_id}"))
+        state.save(metrics_state(txns, accts, initial), batch_id)
         batch.unpersist()
 
     return C.run(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                  live=live)
+
+
+def read_transaction_lines(spark: SparkSession, lines_path: str) -> DataFrame:
+    return spark.read.schema("seq long, kind string, line string").csv(os.path.join(lines_path, "*"), sep="\t")
+
+
+def register_views(spark: SparkSession, store_path: str, columns: dict[str, list[str]]) -> None:
+    """Name the rows stored by :func:`run_sql` as SQL views, one for each stream."""
+    stored = spark.read.parquet(store_path)
+    for view, names in columns.items():
+        stored.where(F.col("view") == view).select(*names).createOrReplaceTempView(view)
+
+
+def run_sql(streams: dict[str, DataFrame], sql: str, store_path: str, out_path: str, checkpoint: str,
+            live: bool = False):
+    """A SQL query over streams, each named as a view; every micro-batch renews the whole result.
+
+    Queries that join the latest row of each key have no append-only form, as a new row
+    takes back earlier results. So the streams' rows are stored as they arrive, and the
+    query runs over all that is stored.
+    """
+    columns = {view: rows.columns for view, rows in streams.items()}
+    tagged = None
+    for view, rows in streams.items():
+        rows = rows.withColumn("view", F.lit(view))
+        tagged = rows if tagged is None else tagged.unionByName(rows, allowMissingColumns=True)
+    C.require_own_progress(tagged.sparkSession, out_path, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("view").parquet(os.path.join(store_path, f"{C.BATCH}={batch_id}"))
+        register_views(spark, store_path, columns)
+        spark.sql(sql).write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
+
+    return C.run(tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), live=live)
+
+
+def read_sql_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The result as the last micro-batch left it."""
+    results = spark.read.parquet(out_path)
+    last = results.agg(F.max(C.BATCH)).first()[0]
+    return results.where(F.col(C.BATCH) == F.lit(last)).drop(C.BATCH)

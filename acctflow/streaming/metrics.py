@@ -1,50 +1,9 @@
-"""Per-account transaction metrics on a live stream, exact per record.
-
-One keyed stateful operator over the merged account and transaction streams
-holds, per account, the running total, the number of transactions, their last
-49 amounts and the account row as last stored. Within a micro-batch a key's rows
-are sorted by ``seq`` and processed vectorized with numpy, so results do not
-depend on how the stream is cut into micro-batches, and state survives restarts
-through the checkpoint.
-"""
+"""The merged input of the per-account metrics job."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from acctflow.operators.windows import MOVING_WINDOW
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("total", T.LongType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("tail", T.ArrayType(T.LongType())),
-    T.StructField("owner", T.IntegerType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("account_time", T.TimestampNTZType()),
-])
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("account_id", T.IntegerType()),
-    T.StructField("amount", T.IntegerType()),
-    T.StructField("event_time", T.TimestampNTZType()),
-    T.StructField("running_total", T.LongType()),
-    T.StructField("window_size", T.IntegerType()),
-    T.StructField("average_last_50", T.DoubleType()),
-    T.StructField("owner_customer_id", T.IntegerType()),
-    T.StructField("account_message", T.StringType()),
-    T.StructField("account_event_time", T.TimestampNTZType()),
-])
 
 
 def merged_events(transactions: DataFrame, accounts: DataFrame | None) -> DataFrame:
@@ -60,91 +19,3 @@ def merged_events(transactions: DataFrame, accounts: DataFrame | None) -> DataFr
         F.lit(None).cast("timestamp_ntz").alias("event_time"),
         F.col("customer_id").alias("owner"), "message", F.col("event_time").alias("account_time"))
     return txn.unionByName(acct)
-
-
-def sorted_key_rows(rows) -> pd.DataFrame:
-    """A key's rows of one micro-batch, which may come in several chunks, by seq."""
-    chunks = list(rows)
-    batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    return batch.sort_values("seq", kind="stable").reset_index(drop=True)
-
-
-class AccountMetricsProcessor(StatefulProcessor):
-    """Running total, last-N average and as-of account for each transaction of one account."""
-
-    def __init__(self, window: int = MOVING_WINDOW):
-        self.window = window
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("account_metrics", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = sorted_key_rows(rows)
-        saved = self.state.get()
-        if saved is not None:
-            total, count, tail, owner, message, account_time = saved
-            tail = list(tail or [])
-        else:
-            total, count, tail, owner, message, account_time = 0, 0, [], None, None, None
-        is_txn = batch["is_txn"].to_numpy(dtype=bool)
-        # As-of account: carry the position of the last account row forward.
-        marker = pd.Series(np.where(is_txn, np.nan, np.arange(len(batch))), index=batch.index)
-        last_acct = marker.ffill()
-        txns = batch[is_txn]
-        out = pd.DataFrame({"seq": txns["seq"].astype("int64"),
-                            "account_id": np.int32(key[0]),
-                            "amount": txns["amount"].astype("int32"),
-                            "event_time": txns["event_time"]})
-        if len(txns):
-            amounts = txns["amount"].to_numpy(dtype=np.int64)
-            prefix = np.concatenate([np.asarray(tail, dtype=np.int64), amounts])
-            sums = np.concatenate([[0], np.cumsum(prefix)])
-            pos = np.arange(len(tail), len(prefix))
-            start = np.maximum(0, pos - (self.window - 1))
-            n = count + np.arange(1, len(amounts) + 1)
-            size = np.minimum(n, self.window)
-            out["running_total"] = total + np.cumsum(amounts)
-            out["window_size"] = size.astype("int32")
-            out["average_last_50"] = (sums[pos + 1] - sums[start]) / size
-            picks = last_acct[is_txn].to_numpy()
-            found = ~np.isnan(picks)
-            index = np.where(found, picks, 0).astype(np.int64)
-
-            def carried(column, current):
-                values = batch[column].to_numpy(dtype=object)[index]
-                values[~found] = current
-                return values
-
-            out["owner_customer_id"] = pd.array(carried("owner", owner), dtype="Int32")
-            out["account_message"] = carried("message", message)
-            out["account_event_time"] = pd.to_datetime(pd.Series(carried("account_time", account_time),
-                                                                 index=out.index))
-            total = int(out["running_total"].iloc[-1])
-            count = int(n[-1])
-            tail = prefix[-(self.window - 1):].tolist() if self.window > 1 else []
-        if (~is_txn).any():
-            last = batch[~is_txn].iloc[-1]
-            owner, message, account_time = int(last["owner"]), last["message"], last["account_time"]
-        self.state.update((total, count, tail, owner, message,
-                           None if account_time is None or pd.isna(account_time)
-                           else pd.Timestamp(account_time).to_pydatetime()))
-        if len(out):
-            yield out[[f.name for f in OUTPUT_SCHEMA.fields]]
-
-    def close(self) -> None:
-        pass
-
-
-def account_metrics_stream(transactions: DataFrame, accounts: DataFrame | None = None,
-                           window: int = MOVING_WINDOW) -> DataFrame:
-    """Streaming per-transaction metrics (and as-of account when ``accounts`` is given)."""
-    return (merged_events(transactions, accounts)
-            .groupBy("account_id")
-            .transformWithStateInPandas(statefulProcessor=AccountMetricsProcessor(window),
-                                        outputStructType=OUTPUT_SCHEMA,
-                                        outputMode="Append", timeMode="None"))
-
-
-# Workers receive the processor classes by value, so they need no copy of this
-# package on their Python path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

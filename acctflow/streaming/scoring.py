@@ -1,155 +1,58 @@
 """Customer value after every event, on live streams.
 
-Two chained keyed stateful operators, as in the batch job: per account, the
-owner and the latest transaction (by event time, then ``seq``) decide each
-event's change to owners' counts of qualifying accounts; per customer, the
-running count and notify preference give the score. State per key is a few
-scalars. Rows of a key are processed in ``seq`` order within each micro-batch.
+Each micro-batch is scored by the batch plan, which splits the rows of a hot account
+or customer over many tasks. What earlier batches left behind is small: an owner and
+a latest transaction per account, a notify preference and a count of qualifying
+accounts per customer. It enters the plan as one row ahead of each key's events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from acctflow.operators.scoring import ACCT, CUST, HIGH, LOW, THRESHOLD, TRAN
-from acctflow.streaming.metrics import sorted_key_rows
-
-ACCOUNT_STATE = T.StructType([
-    T.StructField("owner", T.IntegerType()),
-    T.StructField("latest_time", T.TimestampNTZType()),
-    T.StructField("latest_seq", T.LongType()),
-    T.StructField("latest_amount", T.IntegerType()),
-])
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("customer_id", T.IntegerType()),
-    T.StructField("delta", T.IntegerType()),
-    T.StructField("adjust", T.IntegerType()),
-    T.StructField("silent", T.BooleanType()),
-    T.StructField("update_source", T.StringType()),
-    T.StructField("event_time", T.TimestampNTZType()),
-])
-
-CUSTOMER_STATE = T.StructType([
-    T.StructField("notify", T.BooleanType()),
-    T.StructField("qualifying", T.LongType()),
-])
-
-SCORE_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("customer_id", T.IntegerType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("update_source", T.StringType()),
-    T.StructField("last_updated", T.TimestampNTZType()),
-])
-
-
-class AccountChangeProcessor(StatefulProcessor):
-    """Per account: emit each event's change to its owners' qualifying counts."""
-
-    def __init__(self, threshold: int = THRESHOLD):
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("account_owner_latest", ACCOUNT_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = sorted_key_rows(rows)
-        owner, lt, ls, la = self.state.get() or (None, None, None, None)
-        latest = None if ls is None else (pd.Timestamp(lt), int(ls), int(la))
-        out = []
-        for r in batch.itertuples(index=False):
-            q_before = int(latest is not None and latest[2] > self.threshold)
-            owner_before = owner
-            adjust = 0
-            if r.update_source == ACCT:
-                owner = int(r.owner)
-            else:
-                candidate = (pd.Timestamp(r.event_time), int(r.seq), int(r.amount))
-                if latest is None or candidate[:2] > latest[:2]:
-                    latest = candidate
-            q_after = int(latest is not None and latest[2] > self.threshold)
-            if r.update_source == TRAN:
-                adjust = int(r.amount > self.threshold) - q_after
-            if owner_before is not None and owner_before != owner:
-                out.append((r.seq, owner_before, -q_before, 0, True, r.update_source, r.event_time))
-            if owner is not None:
-                same = owner_before is not None and owner_before == owner
-                out.append((r.seq, owner, q_after - (q_before if same else 0), adjust, False,
-                            r.update_source, r.event_time))
-        self.state.update((owner,
-                           None if latest is None else latest[0].to_pydatetime(),
-                           None if latest is None else latest[1],
-                           None if latest is None else latest[2]))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-    def close(self) -> None:
-        pass
-
-
-class CustomerScoreProcessor(StatefulProcessor):
-    """Per customer: keep notify preference and qualifying count; score each event."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("customer_notify_qualifying", CUSTOMER_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = sorted_key_rows(rows)
-        notify, qualifying = self.state.get() or (None, 0)
-        qualifying = int(qualifying or 0)
-        out = []
-        for r in batch.itertuples(index=False):
-            if r.update_source == CUST:
-                notify = bool(r.notify)
-            else:
-                qualifying += int(r.delta)
-                if r.silent or notify is None:
-                    continue
-            high = bool(notify) and (qualifying + int(r.adjust)) > 0
-            out.append((r.seq, int(key[0]), HIGH if high else LOW, r.update_source, r.event_time))
-        self.state.update((notify, qualifying))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in SCORE_SCHEMA.fields])
-
-    def close(self) -> None:
-        pass
-
-
-def customer_value_stream(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
-                          threshold: int = THRESHOLD) -> DataFrame:
-    """The per-event score log as a stream, from the three decoded streams."""
-    events = (accounts.select("seq", "account_id", F.col("customer_id").alias("owner"),
-                              F.lit(None).cast("int").alias("amount"),
-                              F.lit(ACCT).alias("update_source"), "event_time")
-              .unionByName(transactions.select("seq", "account_id",
-                                               F.lit(None).cast("int").alias("owner"), "amount",
-                                               F.lit(TRAN).alias("update_source"), "event_time")))
-    changes = (events.groupBy("account_id")
-               .transformWithStateInPandas(statefulProcessor=AccountChangeProcessor(threshold),
-                                           outputStructType=CHANGE_SCHEMA,
-                                           outputMode="Append", timeMode="None"))
-    customer_events = customers.select(
-        "seq", "customer_id", F.lit(0).alias("delta"), F.lit(0).alias("adjust"),
-        F.lit(False).alias("silent"), F.lit(CUST).alias("update_source"), "event_time",
-        F.col("notify_preference").alias("notify"))
-    merged = changes.withColumn("notify", F.lit(None).cast("boolean")).unionByName(customer_events)
-    return (merged.groupBy("customer_id")
-            .transformWithStateInPandas(statefulProcessor=CustomerScoreProcessor(),
-                                        outputStructType=SCORE_SCHEMA,
-                                        outputMode="Append", timeMode="None"))
-
 
-# Workers receive the processor classes by value, so they need no copy of this
-# package on their Python path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from acctflow.operators import scoring as S
+from acctflow.operators.scan import seq_bucketing
+from acctflow.streaming import common as C
+
+
+def scored_events(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The three decoded streams as one, each row tagged with its kind."""
+    parts = [
+        customers.select(F.lit(S.CUST).alias("kind"), "seq", "customer_id", "notify_preference", "event_time"),
+        accounts.select(F.lit(S.ACCT).alias("kind"), "seq", "account_id", "customer_id", "event_time"),
+        transactions.select(F.lit(S.TRAN).alias("kind"), "seq", "account_id", "amount", "event_time"),
+    ]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+
+
+def score_batches(scores_path: str, value_table_path: str, state_path: str,
+                  threshold: int = S.THRESHOLD, snapshot_every: int = 100):
+    """A ``foreachBatch`` function that scores a micro-batch and upserts the customer value table.
+
+    It reads the state of earlier batches and writes only folders of its own batch, so a
+    retried batch changes nothing.
+    """
+    owners = C.KeyedState(os.path.join(state_path, "accounts"), "account_id", ["owner", "latest"], snapshot_every)
+    counts = C.KeyedState(os.path.join(state_path, "customers"), "customer_id", ["notify", "qualifying"], snapshot_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        customers, accounts, transactions = (batch.where(F.col("kind") == k) for k in (S.CUST, S.ACCT, S.TRAN))
+        bucketing = seq_bucketing(batch)
+        saved = owners.before(batch_id, batch)
+        events = S.customer_events(customers, accounts, transactions, bucketing, threshold, saved).persist()
+        known = counts.before(batch_id, events)
+        merged = events if known is None else S.with_saved_customers(events, known, bucketing)
+        folder = os.path.join(scores_path, f"{C.BATCH}={batch_id}")
+        S.score_events(merged, bucketing).write.mode("overwrite").parquet(folder)
+        C.upsert_batches(value_table_path, ["customer_id"], ["seq"], ["value", "update_source", "last_updated"])(
+            batch.sparkSession.read.parquet(folder), batch_id)
+        owners.save(S.account_summary(accounts, transactions, saved), batch_id)
+        counts.save(S.customer_summary(merged), batch_id)
+        events.unpersist()
+        batch.unpersist()
+
+    return write

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch results, in one micro-batch or many."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from acctflow.operators import decode as D
 from acctflow.plans import batch as B
 from acctflow.plans import streams as ST
+from acctflow.plans.store import rebuild_store
 from acctflow.sources import feeds
-from acctflow.streaming import jobs
+from acctflow.streaming import arrivals, jobs
+from acctflow.streaming import common as C
+from tests.feedrows import EPOCH, at, write_feeds
 from tests.streamcheck import assert_same_rows, seq_bounds, write_cuts
 
 
@@ -36,7 +40,11 @@ def test_scores_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
     c = _decoded(spark, paths[feeds.CUSTOMERS], feeds.CUSTOMERS, tmp, "c")
     a = _decoded(spark, paths[feeds.ACCOUNTS], feeds.ACCOUNTS, tmp, "a")
     t = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t")
-    jobs.run_customer_scores(c, a, t, f"{tmp}/scores", f"{tmp}/table", f"{tmp}/ckpt")
+    spark.conf.set("acctflow.scan.rowsPerBucket", "29")
+    try:
+        jobs.run_customer_scores(c, a, t, f"{tmp}/scores", f"{tmp}/table", f"{tmp}/state", f"{tmp}/ckpt", snapshot_every=2)
+    finally:
+        spark.conf.unset("acctflow.scan.rowsPerBucket")
     scores = spark.read.parquet(f"{tmp}/scores").drop("batch_id")
     assert spark.read.parquet(f"{tmp}/scores").select("batch_id").distinct().count() > 1
     assert_same_rows(scores, B.customer_value_changes(spark, base))
@@ -44,16 +52,22 @@ def test_scores_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
                      B.upsert_customer_value(spark, base))
 
 
-def test_metrics_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
-    base, paths = cuts
+def test_scoring_resumes_after_a_stop(spark, cuts, tmp_path):
+    base, _ = cuts
     tmp = str(tmp_path)
-    t = _decoded(spark, paths[feeds.TRANSACTIONS], feeds.TRANSACTIONS, tmp, "t")
-    a = _decoded(spark, paths[feeds.ACCOUNTS], feeds.ACCOUNTS, tmp, "a")
-    jobs.run_account_metrics(t, a, f"{tmp}/out", f"{tmp}/ckpt")
-    got = spark.read.parquet(f"{tmp}/out")
-    want = B.transaction_processing(spark, base).join(
-        B.enrich_transactions(spark, base).select("seq", "account_event_time"), on="seq")
-    assert_same_rows(got.select(*want.columns), want)
+    topics = (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)
+    bounds = seq_bounds(spark, base, 3)
+    edges = [-1, *bounds, 2 ** 62]
+    for low, high in zip(edges[:-1], edges[1:]):
+        for topic in topics:
+            part = feeds.read_feed(spark, base, topic).where((F.col("seq") > low) & (F.col("seq") <= high))
+            part.write.mode("append").parquet(f"{tmp}/src/{topic}")
+        streams = [jobs.decoded_stream(spark, f"{tmp}/src/{topic}", topic, mode="rejects", rejects_path=f"{tmp}/{topic}-rejects",
+                                       checkpoint=f"{tmp}/{topic}-ckpt") for topic in topics]
+        jobs.run_customer_scores(*streams, f"{tmp}/scores", f"{tmp}/table", f"{tmp}/state", f"{tmp}/ckpt")
+    assert_same_rows(spark.read.parquet(f"{tmp}/scores").drop("batch_id"), B.customer_value_changes(spark, base))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.run_customer_scores(*streams, f"{tmp}/scores", f"{tmp}/table", f"{tmp}/state", f"{tmp}/new")
 
 
 def test_storing_jobs_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
@@ -63,7 +77,6 @@ def test_storing_jobs_in_many_micro_batches_equal_batch(spark, cuts, tmp_path):
                          f"{tmp}/customers", f"{tmp}/ckpt-c")
     assert_same_rows(jobs.read_customers_table(spark, f"{tmp}/customers"),
                      B.upsert_customers(spark, base))
-    from acctflow.streaming import common as C
     compacted = C.compact_upserted(spark, f"{tmp}/customers", f"{tmp}/customers-compact",
                                    ["customer_id"], ["seq"], jobs.CUSTOMER_COLUMNS[1:])
     assert_same_rows(compacted, B.upsert_customers(spark, base))
@@ -223,10 +236,58 @@ def test_metrics_as_batch_jobs_per_micro_batch_equal_batch(spark, cuts, tmp_path
 
 
 def test_retried_micro_batch_changes_nothing(spark, sf0001, tmp_path):
-    from acctflow.streaming import common as C
     rows = B.customers(spark, sf0001).withColumnRenamed("event_time", "last_updated")
     write = C.upsert_batches(str(tmp_path), ["customer_id"], ["seq"], jobs.CUSTOMER_COLUMNS[1:])
     write(rows, 0)
     write(rows, 0)
     assert_same_rows(jobs.read_customers_table(spark, str(tmp_path)),
                      B.upsert_customers(spark, sf0001))
+
+
+def test_total_summing_and_sql_result_equal_batch(spark, sf0001):
+    assert_same_rows(ST.total_summing(spark, sf0001), B.total_summing(spark, sf0001))
+    assert_same_rows(ST.customer_value_by_join(spark, sf0001), B.customer_value_aggregate(spark, sf0001))
+
+
+def test_transaction_report_lines(spark, tmp_path):
+    amounts = [10, 20, -7, *range(1, 60)]
+    lines = [(i, f"7,{amount},{at(i)}") for i, amount in enumerate(amounts)]
+    spark.conf.set("acctflow.scan.rowsPerBucket", "9")
+    try:
+        base = write_feeds(spark, str(tmp_path), {feeds.TRANSACTIONS: lines})
+        got = {(r.seq, r.kind): r.line for r in ST.transaction_report(spark, base).collect()}
+    finally:
+        spark.conf.unset("acctflow.scan.rowsPerBucket")
+    assert len(got) == 2 * len(amounts)
+    assert got[1, "total"] == "Transaction Total: (7) Total: 30"
+    assert got[1, "average"] == "Transaction Last 50 Average: (7) Average: 15.000 [10, 20]"
+    last = amounts[-50:]
+    assert got[61, "total"] == f"Transaction Total: (7) Total: {sum(amounts)}"
+    assert got[61, "average"] == f"Transaction Last 50 Average: (7) Average: {sum(last) / 50:.3f} {last}"
+
+
+def test_arrival_numbers_continue_over_restarts(spark, tmp_path):
+    """Made-up broker records, several in one millisecond."""
+    tmp = str(tmp_path)
+    schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    moments = [EPOCH + dt.timedelta(milliseconds=i // 6) for i in range(60)]
+    rows = [(("b", "a")[i % 2], i % 3, i, moments[i], None if i % 7 == 0 else b"x") for i in range(60)]
+    for part in (rows[:30], rows[30:]):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{tmp}/src")
+        records = spark.readStream.schema(schema).parquet(f"{tmp}/src")
+        arrivals.number_arrivals(records, f"{tmp}/out", f"{tmp}/ckpt")
+    got = sorted(arrivals.read_arrivals(spark, f"{tmp}/out").collect())
+    assert [r.seq for r in got] == list(range(60))
+    assert [(r.topic, r.topic_partition, r.topic_offset) for r in got] == [r[:3] for r in sorted(rows, key=lambda r: (r[3], *r[:3]))]
+    one = C.feed_stream(spark, arrivals.topic_folder(f"{tmp}/out", "a"))
+    C.run_available(one.writeStream.format("parquet").option("path", f"{tmp}/copy").option("checkpointLocation", f"{tmp}/c"))
+    assert spark.read.parquet(f"{tmp}/copy").count() == 30
+
+
+def test_rebuilt_store_replaces_what_was_there(spark, sf0001, tmp_path):
+    first = rebuild_store(spark, sf0001, str(tmp_path)).collect()
+    again = {r.table_name: r for r in rebuild_store(spark, sf0001, str(tmp_path)).collect()}
+    assert {r.table_name: r for r in first} == again
+    assert again["transactions"].row_count == B.transactions(spark, sf0001).count()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/customerValueQuery"), B.upsert_customer_value(spark, sf0001))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/accounts"), B.upsert_accounts(spark, sf0001))
