@@ -106,7 +106,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 85) -
     agree = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda x: x["sa"] == x["sb"]))
     likely = scratch.save(pairs.where(agree >= (threshold / 100 - SLACK) * BANDS * ROWS).select("a", "b"), "candidates")
 
-    involved = likely.select("a").union(likely.select("b")).distinct().toDF("doc_id")
+    # Written, the ids have a known size: while they are few, Spark joins them without moving all texts.
+    involved = scratch.save(likely.select("a").union(likely.select("b")).distinct().toDF("doc_id"), "involved")
     near = scratch.save(texts.join(involved, "doc_id"), "texts")
     both = likely.join(near.toDF("a", "text_a"), "a").join(near.toDF("b", "text_b"), "b")
     links = both.mapInArrow(exact_links(threshold), "a long, b long")
