@@ -13,6 +13,8 @@ a threshold. The steps, none of which gathers a group of copies in one task:
 3. Pairs whose signatures are far below the threshold go; for the rest the full sets of both
    texts are compared.
 4. Alternating large-star and small-star steps join the links into groups.
+5. Where a bucket's members are still in several groups, all pairs between these are compared, as
+   in a family of texts from one template that is not among them.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.llm import words as W
+from acctflow.llm.all_pairs import join_remaining
 from acctflow.llm.components import connected_components
 from acctflow.llm.scratch import Scratch
 
 BANDS, ROWS = 20, 5
 #: How far the share of equal minima may lie below the threshold: five standard deviations at 100 minima.
 SLACK = 0.18
+#: Documents compared with as many others at once.
+BLOCK = 256
 
 FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>, bands array<long>"
 
@@ -69,11 +74,24 @@ def exact_links(threshold: int, size: int = 5):
     return keep
 
 
-def candidate_pairs(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of class representatives with their bucket's hubs."""
+def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text."""
+    for batch in batches:
+        for first, end, data, offsets in W.text_chunks(batch.column("text")):
+            sets, counts = W.distinct_sets(*W.shingles(W.words_of(data, offsets)))
+            bounds = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, end - first), pa.ListArray.from_arrays(bounds, pa.array(sets.view(np.int64)))], ["id", "members_set"])
+
+
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """Rows (band, key, rep, members) of the class representatives that share a band's minima with another one."""
     keys = classes.select("rep", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
-    members = scratch.save(keys.join(shared, ["band", "key"]), "buckets")
+    return keys.join(shared, ["band", "key"])
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of class representatives with their bucket's hubs."""
     met = members.groupBy("rep").agg(F.sum("members").alias("met"))
     hubs = members.join(met, "rep").groupBy("band", "key").agg(
         F.max(F.struct("met", -F.col("rep"))).alias("central"),
@@ -100,7 +118,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 85) -
     classes = scratch.save(found.select("doc_id", *same).distinct().join(firsts, same).select("doc_id", "rep"), "classes")
     singles = features.join(classes.where("doc_id = rep").select("rep").distinct(), F.col("doc_id") == F.col("rep"))
 
-    pairs = candidate_pairs(singles.select("rep", "bands"), scratch)
+    buckets = scratch.save(shared_buckets(singles.select("rep", "bands")), "buckets")
+    pairs = candidate_pairs(buckets)
     signatures = singles.select("rep", "signature")
     pairs = pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
     agree = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda x: x["sa"] == x["sb"]))
@@ -112,7 +131,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 85) -
     both = likely.join(near.toDF("a", "text_a"), "a").join(near.toDF("b", "text_b"), "b")
     links = both.mapInArrow(exact_links(threshold), "a long, b long")
 
+    def read_sets(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(shingle_sets, "id long, members_set array<long>")
+
     groups = connected_components(links, scratch)
+    groups = join_remaining(buckets.select("key", F.col("rep").alias("id")), groups, read_sets, threshold, scratch, BLOCK)
     owner = classes.join(groups, F.col("rep") == F.col("node"), "left").select(F.col("doc_id").alias("member"), F.coalesce("component", "rep").alias("component"))
     owner = owner.groupBy("member").agg(F.min("component").alias("component"))
     return features.join(owner, F.col("doc_id") == F.col("member"), "left").select(

@@ -47,16 +47,33 @@ def test_components_are_least_reachable_nodes(spark):
     assert {r.node: r.component for r in got} == least_reachable(linked, links)
 
 
+def groups_by_all_pairs(texts, threshold=85):
+    sets = {i: shingle_set(t) for i, t in enumerate(texts, 1)}
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    return sets, least_reachable(sets, links)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = odd_texts() + list(copies_with_edits(random.Random(5), 40))
-    sets = {i: shingle_set(t) for i, t in enumerate(texts, 1)}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    want = least_reachable(sets, links)
+    sets, want = groups_by_all_pairs(texts)
     got = {r.doc_id: r for r in near_duplicates(spark, documents(spark, texts)).collect()}
     assert {i: r.component_id for i, r in got.items()} == want
     assert all(r.n_shingles == len(sets[i]) and r.kept == (want[i] == i) for i, r in got.items())
 
 
+def test_near_duplicates_of_a_family_without_its_original(spark):
+    """Most pairs are just below the threshold, so few members are linked with any hub."""
+    rng = random.Random(6)
+    original, texts = prose(rng, 300).split(), []
+    for i in range(600):
+        copy = list(original)
+        for place in rng.sample(range(len(copy)), rng.randint(3, 6)):
+            copy[place] = f"changed{i}x{place}"
+        texts.append(" ".join(copy))
+    _, want = groups_by_all_pairs(texts)
+    assert {r.doc_id: r.component_id for r in near_duplicates(spark, documents(spark, texts)).collect()} == want
+
+
 def test_near_duplicates_keep_rows_without_id_and_repeated_rows(spark):
     docs = documents(spark, ["a b c d e f"] * 2)
     got = near_duplicates(spark, docs.union(docs).union(docs.selectExpr("cast(null as long)", *docs.columns[1:]))).collect()
