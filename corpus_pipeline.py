@@ -37,8 +37,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(spark, docs, near_duplicates(spark, docs).where("not kept"))
+    """One document of each group of near copies, those with a similarity of 0.8 or more."""
+    return _without(spark, docs, near_duplicates(spark, docs, threshold=80).where("not kept"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -89,6 +89,13 @@ def test_sum_of_squares_equals_all_pairs():
     assert np.isclose(machine(weights, vectors, features, values, np.array([5]))[0][0], weights[features] @ values + pairs)
 
 
+def test_pipeline_drops_near_copies_from_four_fifths(spark):
+    original = prose(random.Random(5), 104).split()
+    copy = original[:20] + ["changed"] + original[21:60] + ["changed"] + original[61:]  # 90 of 110 shingles in common
+    left = corpus_pipeline.remove_near_duplicates(spark, documents(spark, [" ".join(original), " ".join(copy)]), "")
+    assert [r.doc_id for r in left.collect()] == [1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_pipeline_stages_filter_and_pack(spark, data_root, folder):
     path = f"{data_root}/{folder}"
