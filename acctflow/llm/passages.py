@@ -5,9 +5,10 @@ content: one of PARAGRAPH words starts at every place whose five-word sequence h
 among ANCHORS places in a row. Every passage of PARAGRAPH + ANCHORS - 1 words or more
 therefore gives all its holders at least one paragraph in common, word for word.
 
-Paragraphs are compared by content first, then by MinHash bands: those that share a band's minimum
+Paragraphs are compared by content first, then by MinHash bands: those that share a band's minima
 are paired with the least of them, their exact Jaccard similarity is verified, and connected
-components make the groups of which one copy stays.
+components make the groups of which one copy stays. Paragraphs of one band key that are then still
+in different groups are all compared with each other.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.llm import words as W
+from acctflow.llm.all_pairs import join_remaining
 from acctflow.llm.components import connected_components
 from acctflow.llm.scratch import Scratch
 
 PARAGRAPH, ANCHORS, SHINGLE = 26, 25, 5
-#: One minimum a band: two paragraphs with similarity s share a band with probability 1 - (1 - s) ** BANDS.
-#: A passage has a paragraph every dozen words, and each is one more chance to link it.
-BANDS = 1
+#: Two paragraphs with similarity s share a band with probability 1 - (1 - s ** ROWS) ** BANDS: 99.4% at 0.8.
+BANDS, ROWS = 5, 2
+#: Paragraphs compared with as many others at once.
+BLOCK = 2048
 
 
 def _sliding(values: np.ndarray, size: int, choose) -> np.ndarray:
@@ -60,8 +63,8 @@ def paragraphs(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     content = W.mix(sums[chosen + span] - sums[chosen] + rolled[chosen])
     _, first = np.unique(content + W.mix(text[chosen].astype(np.uint64)), return_index=True)
     chosen, content = chosen[first], content[first]
-    bands = [_sliding(W.mix(rolled ^ np.uint64(77 + b)), span, np.minimum)[chosen] for b in range(BANDS)]
-    return text[chosen], place[chosen], content, np.column_stack(bands)
+    minima = [_sliding(W.mix(rolled ^ np.uint64(77 + b)), span, np.minimum)[chosen] for b in range(BANDS * ROWS)]
+    return text[chosen], place[chosen], content, W.band_keys(np.column_stack(minima), ROWS)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,20 +96,24 @@ def only_near(docs: DataFrame, ids: DataFrame, slots: int = 1 << 20) -> DataFram
     return docs.join(F.broadcast(ids.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
 
 
-def near_links(texts: DataFrame, contents: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
-    """Pairs (a, b) of paragraph contents from different documents with Jaccard similarity of at least `threshold`."""
+def near_groups(texts: DataFrame, contents: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
+    """Groups (node, component) of paragraph contents joined by a Jaccard similarity of at least `threshold`."""
+    def read_sets(ids: DataFrame) -> DataFrame:
+        wanted = contents.join(ids, F.col("content") == F.col("id")).groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "content")).alias("wanted"))
+        wanted = scratch.save(wanted, "wanted")
+        sets = only_near(texts, wanted).join(wanted, "doc_id").select("text", "wanted").mapInArrow(_read_sets, "content long, shingles array<long>")
+        return sets.select(F.col("content").alias("id"), F.array_distinct("shingles").alias("members_set"))
+
     keys = contents.select("content", F.col("first.doc_id").alias("holder"), F.explode(F.array(*[F.xxhash64(F.lit(b), f"band{b}") for b in range(BANDS)])).alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("holder").alias("hub_holder"), F.max("holder").alias("other"), F.min_by("content", F.struct("holder", "content")).alias("hub")).where("hub_holder <> other")
-    hubs = scratch.save(hubs.select("key", "hub", "hub_holder"), "hubs")
+    hubs = keys.groupBy("key").agg(F.min("holder").alias("hub_holder"), F.max("holder").alias("other"), F.min_by("content", F.struct("holder", "content")).alias("hub"), F.count("*").alias("members")).where("hub_holder <> other")
+    hubs = scratch.save(hubs.select("key", "hub", "hub_holder", "members"), "hubs")
     pairs = keys.join(hubs, "key").where("holder <> hub_holder").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = scratch.save(pairs, "paragraph-pairs")
-    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("content")
-    wanted = contents.join(involved, "content").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "content")).alias("wanted"))
-    wanted = scratch.save(wanted, "wanted")
-    sets = only_near(texts, wanted).join(wanted, "doc_id").select("text", "wanted").mapInArrow(_read_sets, "content long, shingles array<long>")
-    sets = scratch.save(sets, "shingles")
+    sets = scratch.save(read_sets(pairs.select("a").union(pairs.select("b")).distinct().toDF("id")), "shingles")
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    return both.where(F.size(F.array_intersect("sa", "sb")) >= threshold * F.size(F.array_union("sa", "sb"))).select("a", "b")
+    links = both.where(F.size(F.array_intersect("sa", "sb")) >= threshold * F.size(F.array_union("sa", "sb"))).select("a", "b")
+    crowded = keys.join(hubs.where("members > 2").select("key"), "key").select("key", F.col("content").alias("id"))
+    return join_remaining(crowded, connected_components(links, scratch), read_sets, round(100 * threshold), scratch, BLOCK)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -124,7 +131,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, threshold: float = 0
     contents = found.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"), *[F.min(b).alias(b) for b in bands])
     contents = scratch.save(contents, "contents")
 
-    groups = connected_components(near_links(texts, contents, scratch, threshold), scratch)
+    groups = near_groups(texts, contents, scratch, threshold)
     grouped = contents.join(groups, F.col("content") == F.col("node"), "left").where("node is not null or first.doc_id <> last")
     grouped = grouped.select("content", F.coalesce("component", "content").alias("passage"), F.col("first.doc_id").alias("first_doc"), "last")
     spread = grouped.groupBy("passage").agg(F.min("first_doc").alias("keeper"), F.max("last").alias("last")).where("keeper <> last")

@@ -4,10 +4,13 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
+
+from acctflow.llm import words as W
 from acctflow.llm.components import connected_components
 from acctflow.llm.line_dedup import dedup_lines
 from acctflow.llm.near_dedup import near_duplicates
-from acctflow.llm.passages import repeated_passages
+from acctflow.llm.passages import PARAGRAPH, paragraphs, repeated_passages
 from acctflow.llm.scratch import Scratch
 from tests.llm.rows import documents, empty, odd_texts, prose
 
@@ -124,6 +127,22 @@ def test_passages_of_fifty_words_are_found(spark):
     assert all(any(p.remove for p in got[i].passages) == (i > 2) for i in got)
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    """Every two texts are copies but for one word; found are those with a pair of similar paragraphs."""
+    rng, phrase, texts = random.Random(4), prose(random.Random(9), 8), []
+    for i in range(500):
+        text = f"{prose(rng, 26)} {phrase} {prose(rng, 26)}".split()
+        place = rng.randrange(len(text))
+        texts += [" ".join(text), " ".join(text[:place] + ["changed"] + text[place + 1:])]
+    cut = [set() for _ in texts]
+    for first, _, data, offsets in W.text_chunks(pa.array(texts)):
+        text, start, *_ = paragraphs(W.words_of(data, offsets))
+        for i, begin in zip((first + text).tolist(), start.tolist()):
+            cut[i].add(frozenset(shingle_set(" ".join(texts[i].split()[begin:begin + PARAGRAPH]))))
+    want = {i + j for i in range(0, len(texts), 2) for j in (1, 2) if any(len(a & b) >= 0.8 * len(a | b) for a in cut[i] for b in cut[i + 1])}
+    assert {r.doc_id for r in repeated_passages(spark, documents(spark, texts)).collect()} == want
+
+
 def test_empty_tables(spark):
     assert near_duplicates(spark, empty(spark)).count() == 0
     assert dedup_lines(spark, empty(spark)).count() == 0
