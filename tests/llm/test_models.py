@@ -31,6 +31,16 @@ def test_language_of_new_texts(spark):
     assert {r.lang_pred for r in identify_languages(new, None).collect()} == {"und"}
 
 
+def test_rare_language_beside_one_with_a_million_sequences(spark):
+    rng = random.Random(7)
+    signs = [chr(x) for x in range(0x4E00, 0x9000)]
+    large = documents(spark, [" ".join("".join(rng.choices(signs, k=50)) for _ in range(55)) for _ in range(400)], 1, "aa")
+    rare = documents(spark, ["bodu kefi lomu", "rita weso"], 1000, "zz")
+    model = fit_language_models(large.union(rare))
+    assert model.languages == ["aa", "zz"]
+    assert identify_languages(documents(spark, ["bodu weso"]), model).first().lang_pred == "zz"
+
+
 def toxic_text(rng, toxic):
     w = prose(rng, rng.randint(5, 80)).split()
     if toxic:  # "vilex..." stands for an insult with many endings; it is made up for the test
