@@ -11,11 +11,13 @@ from acctflow.llm.decontaminate import find_benchmark_items
 from acctflow.llm.labelled import fold
 from acctflow.llm.language import fit_language_models, identify_languages
 from acctflow.llm.line_dedup import dedup_lines
+from acctflow.llm.mixing import mix_sources
 from acctflow.llm.near_dedup import near_duplicates
 from acctflow.llm.packing import pack_documents
 from acctflow.llm.passages import repeated_passages
 from acctflow.llm.quality_model import fit_quality, score_quality
 from acctflow.llm.quality_rules import quality_verdicts
+from acctflow.llm.ranked_search import rank_documents
 from acctflow.llm.secrets import BASE_RULES, find_secrets, spans_text
 from acctflow.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -69,6 +71,19 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a training mix of all sources takes from each document."""
+    mix = mix_sources(spark, table(spark, folder, "documents"))
+    taken = mix.pieces.groupBy(F.col("source_no").alias("_source_no"), F.col("first_word").alias("_first_word")).agg(F.sum("length").alias("taken"))
+    same = (F.col("source_no") == F.col("_source_no")) & (F.col("first_word") == F.col("_first_word")) & (F.col("size") > 0)
+    return mix.documents.join(taken, same, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in the packed sequences, with a checksum of its token ids.
 
