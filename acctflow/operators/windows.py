@@ -237,11 +237,11 @@ def time_window_totals(df: DataFrame, time_col: str, measure: str,
 
 def time_window_report_rows(df: DataFrame, time_col: str, measure: str,
                             duration: str = VISIT_WINDOW) -> DataFrame:
-    """Per window its sum, mean and the consumed values in ``seq`` order, for report lines."""
+    """The columns of :func:`time_window_totals` and the consumed values in ``seq`` order, for report lines."""
     v = F.col(measure)
     return (df.groupBy(F.window(time_col, duration).alias("w"))
-            .agg(F.sum(v.cast("long")).alias("visit_total"), F.count(F.lit(1)).alias("_n"),
+            .agg(F.sum(v.cast("long")).alias("visit_total"), F.count(F.lit(1)).alias("message_count"),
                  F.sort_array(F.collect_list(F.struct("seq", v.alias("v")))).alias("_in"))
-            .select(F.col("w.start").alias("window_start"), "visit_total",
-                    (F.col("visit_total") / F.col("_n")).alias("visit_average"),
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "visit_total",
+                    (F.col("visit_total") / F.col("message_count")).alias("visit_average"), "message_count",
                     F.col("_in.v").alias("inputs")))

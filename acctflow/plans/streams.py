@@ -1,9 +1,9 @@
 """Streaming queries over a folder of captured feeds.
 
 Each function runs its streaming job over everything the feeds hold now
-(``availableNow``), with checkpoints and sinks in a fresh folder under the
-session's checkpoint root, and returns the resulting table. Run again on the
-same folders, a job resumes from its saved progress.
+(``availableNow``) and returns the resulting table. Checkpoints and sinks lie in
+``folder``; run again with the same one, a job resumes from its saved progress.
+Without it they go to a fresh folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -21,19 +21,19 @@ from acctflow.plans import batch
 from acctflow.session import scratch_path
 from acctflow.sources import feeds
 from acctflow.streaming import common as C
-from acctflow.streaming import jobs
+from acctflow.streaming import held, jobs, views
 
 
-def _folders(spark: SparkSession, name: str) -> dict[str, str]:
-    root = scratch_path(spark, name)
-    return {k: os.path.join(root, k) for k in ("checkpoint", "table", "rejects", "out", "lines", "state")}
+def _folders(spark: SparkSession, name: str, folder: str | None = None) -> dict[str, str]:
+    root = folder or scratch_path(spark, name)
+    return {k: os.path.join(root, k) for k in ("checkpoint", "table", "checked", "out", "lines", "state")}
 
 
-def _stream(spark, base, topic, mode="rejects", folders=None, max_files_per_trigger=None):
+def _stream(spark, base, topic, mode, folders):
+    """A topic's accepted rows. The companion query that checks them has folders of its own for each topic."""
     return jobs.decoded_stream(spark, feeds.feed_path(base, topic), topic, mode=mode,
-                               rejects_path=folders["rejects"] if folders else None,
-                               checkpoint=folders["checkpoint"] if folders else None,
-                               max_files_per_trigger=max_files_per_trigger)
+                               checked_path=os.path.join(folders["checked"], topic),
+                               checkpoint=os.path.join(folders["checked"], f"{topic}-progress"))
 
 
 def topic_scan(spark: SparkSession, base: str, topic: str = feeds.TRANSACTIONS,
@@ -45,17 +45,16 @@ def topic_scan(spark: SparkSession, base: str, topic: str = feeds.TRANSACTIONS,
     return D.decode(rows, topic) if typed else rows
 
 
-def customer_storing(spark: SparkSession, base: str, mode: str = "rejects") -> DataFrame:
+def customer_storing(spark: SparkSession, base: str, mode: str = "rejects", folder: str | None = None) -> DataFrame:
     """Stream customers from the start, validate, and keep the stored current-customers table."""
-    f = _folders(spark, "customer-storing")
-    stream = _stream(spark, base, feeds.CUSTOMERS, mode, f)
-    jobs.store_customers(stream, f["table"], f["checkpoint"])
+    f = _folders(spark, "customer-storing", folder)
+    jobs.store_customers(_stream(spark, base, feeds.CUSTOMERS, mode, f), f["table"], f["checkpoint"])
     return jobs.read_customers_table(spark, f["table"])
 
 
-def account_storing(spark: SparkSession, base: str, mode: str = "rejects") -> DataFrame:
+def account_storing(spark: SparkSession, base: str, mode: str = "rejects", folder: str | None = None) -> DataFrame:
     """Stream accounts, keep the latest per id as keyed state and as a stored table."""
-    f = _folders(spark, "account-storing")
+    f = _folders(spark, "account-storing", folder)
     jobs.store_accounts(_stream(spark, base, feeds.ACCOUNTS, mode, f), f["table"], f["checkpoint"])
     return jobs.read_accounts_table(spark, f["table"])
 
@@ -93,21 +92,17 @@ def query_state(spark: SparkSession, base: str) -> DataFrame:
     return _account_state(spark, base).join(keys, on="account_id", how="left_semi")
 
 
-def transaction_storing(spark: SparkSession, base: str, mode: str = "rejects") -> DataFrame:
+def transaction_storing(spark: SparkSession, base: str, mode: str = "rejects", folder: str | None = None) -> DataFrame:
     """Stream transactions and append every accepted one to the stored history."""
-    f = _folders(spark, "transaction-storing")
-    jobs.store_transactions(_stream(spark, base, feeds.TRANSACTIONS, mode, f), f["out"],
-                            f["checkpoint"])
+    f = _folders(spark, "transaction-storing", folder)
+    jobs.store_transactions(_stream(spark, base, feeds.TRANSACTIONS, mode, f), f["out"], f["checkpoint"])
     return spark.read.parquet(f["out"]).select("seq", "account_id", "amount", "last_updated")
 
 
-def _metrics(spark, base, with_accounts: bool, lines: bool = False):
-    f = _folders(spark, "transaction-metrics")
+def _metrics(spark, base, with_accounts: bool, lines: bool = False, folder: str | None = None):
+    f = _folders(spark, "transaction-metrics", folder)
     txns = _stream(spark, base, feeds.TRANSACTIONS, "rejects", f)
-    accts = None
-    if with_accounts:
-        g = dict(f, rejects=f["rejects"] + "-accounts", checkpoint=f["checkpoint"] + "-accounts")
-        accts = _stream(spark, base, feeds.ACCOUNTS, "rejects", g)
+    accts = _stream(spark, base, feeds.ACCOUNTS, "rejects", f) if with_accounts else None
     jobs.run_account_metrics_batches(txns, accts, f["out"], f["table"], f["checkpoint"],
                                      lines_path=f["lines"] if lines else None)
     return f
@@ -117,16 +112,12 @@ def _metric_rows(spark, folders):
     return spark.read.parquet(folders["out"]).drop("batch_id")
 
 
-def transaction_processing(spark: SparkSession, base: str) -> DataFrame:
+def transaction_processing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The transaction metrics job on streams: totals, averages and as-of accounts.
 
-    The job writes its total and average lines as text next to the output; the record
-    lines follow at the end.
+    The job writes its total, average and record lines as text next to the output.
     """
-    f = _metrics(spark, base, True, lines=True)
-    metrics = _metric_rows(spark, f)
-    R.record_report(metrics).select("line").write.text(f["lines"] + "-records")
-    return metrics.select(
+    return _metric_rows(spark, _metrics(spark, base, True, lines=True, folder=folder)).select(
         "seq", "account_id", "amount", "event_time", "running_total", "average_last_50",
         "owner_customer_id", "account_message")
 
@@ -136,16 +127,13 @@ def transaction_report(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_transaction_lines(spark, _metrics(spark, base, False, lines=True)["lines"])
 
 
-def total_summing(spark: SparkSession, base: str) -> DataFrame:
+def total_summing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The total summing job: accounts and transactions as one stream, a line for each ten records."""
-    f = _folders(spark, "total-summing")
-    g = dict(f, rejects=f["rejects"] + "-accounts", checkpoint=f["checkpoint"] + "-accounts")
-    merged = (_stream(spark, base, feeds.ACCOUNTS, "rejects", g).select("seq", "account_id")
-              .unionByName(_stream(spark, base, feeds.TRANSACTIONS, "rejects", f).select("seq", "account_id")))
-    jobs.run_count_windows(merged, "account_id", f["out"], f["table"], f["checkpoint"])
-    groups = R.with_sum_lines(jobs.read_count_windows(spark, f["out"]))
-    groups.select("line").write.text(f["lines"])
-    return groups
+    f = _folders(spark, "total-summing", folder)
+    topics = [feeds.ACCOUNTS, feeds.TRANSACTIONS]
+    parts = [_stream(spark, base, t, "rejects", f).select("seq", "account_id", F.lit(t).alias("topic")) for t in topics]
+    held.run_count_windows(parts[0].unionByName(parts[1]), "account_id", topics, f["out"], f["state"], f["checkpoint"])
+    return held.read_count_windows(spark, f["out"], f["state"])
 
 
 def enrich_transactions_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -155,14 +143,10 @@ def enrich_transactions_stream(spark: SparkSession, base: str) -> DataFrame:
         "account_event_time")
 
 
-def _scores(spark, base):
-    f = _folders(spark, "customer-value")
-    streams = {}
-    for topic in (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS):
-        g = dict(f, rejects=f"{f['rejects']}-{topic}", checkpoint=f"{f['checkpoint']}-{topic}")
-        streams[topic] = _stream(spark, base, topic, "rejects", g)
-    jobs.run_customer_scores(streams[feeds.CUSTOMERS], streams[feeds.ACCOUNTS],
-                             streams[feeds.TRANSACTIONS], f["out"], f["table"], f["state"], f["checkpoint"])
+def _scores(spark, base, folder: str | None = None):
+    f = _folders(spark, "customer-value", folder)
+    streams = [_stream(spark, base, topic, "rejects", f) for topic in (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)]
+    jobs.run_customer_scores(*streams, f["out"], f["table"], f["state"], f["checkpoint"])
     return f
 
 
@@ -173,9 +157,9 @@ def customer_value_stream(spark: SparkSession, base: str) -> DataFrame:
                                                "last_updated")
 
 
-def customer_value_by_lookups(spark: SparkSession, base: str) -> DataFrame:
+def customer_value_by_lookups(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The event-triggered scoring job: the stored customer value table after all events."""
-    return jobs.read_customer_value_table(spark, _scores(spark, base)["table"])
+    return jobs.read_customer_value_table(spark, _scores(spark, base, folder)["table"])
 
 
 def _visit_windows(spark, base, time_col, watermark):
@@ -185,13 +169,15 @@ def _visit_windows(spark, base, time_col, watermark):
     return jobs.read_visit_windows(spark, f["table"])
 
 
-def visit_counting(spark: SparkSession, base: str) -> DataFrame:
-    """The visit job: sum and mean per 30-second window of arrival time, on a stream.
+def _visit_report(spark, base, folder, console=False):
+    f = _folders(spark, "visit-report", folder)
+    held.run_visit_report(_stream(spark, base, feeds.VISITS, "rejects", f), f["out"], f["state"], f["checkpoint"], console)
+    return f["out"], f["state"]
 
-    Its report lines are written by :func:`console_sink`.
-    """
-    return _visit_windows(spark, base, "arrival_time", True).select(
-        "window_start", "window_end", "visit_total", "visit_average", "message_count")
+
+def visit_counting(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The visit job: sum and mean per 30-second window of arrival time, both also written as report lines."""
+    return held.read_visit_report(spark, *_visit_report(spark, base, folder))
 
 
 def monotonic_watermark(spark: SparkSession, base: str) -> DataFrame:
@@ -216,13 +202,9 @@ def visit_totals_live_clock(spark: SparkSession, base: str) -> DataFrame:
         "window_start", "window_end", "visit_total", "message_count")
 
 
-def console_sink(spark: SparkSession, base: str, console: bool = False) -> DataFrame:
-    """Report lines of the visit job, written once each to a text folder (or the console)."""
-    f = _folders(spark, "report-lines")
-    visits = _stream(spark, base, feeds.VISITS, "rejects", f)
-    jobs.run_report_lines(visits, f["out"], f["checkpoint"], console=console)
-    jobs.flush_report_lines(spark, batch.visits(spark, base), f["out"], console)
-    return jobs.read_report_lines(spark, f["out"])
+def console_sink(spark: SparkSession, base: str, console: bool = False, folder: str | None = None) -> DataFrame:
+    """Report lines of the visit job, written once each to a text folder (and to the console)."""
+    return held.read_report_lines(spark, *_visit_report(spark, base, folder, console))
 
 
 # The join of current rows, as SQL over the decoded views: the last row by seq of
@@ -251,22 +233,21 @@ JOIN transactions t ON t.account_id = a.account_id
 """
 
 
-def _joined_views(spark, base):
-    """Run the current-rows join over the three streams; its result, with the views registered."""
-    f = _folders(spark, "sql-view")
-    named = {}
-    for topic, view in ((feeds.CUSTOMERS, "customers"), (feeds.ACCOUNTS, "accounts"),
-                        (feeds.TRANSACTIONS, "transactions")):
-        g = dict(f, rejects=f"{f['rejects']}-{topic}", checkpoint=f"{f['checkpoint']}-{topic}")
-        named[view] = _stream(spark, base, topic, "rejects", g)
-    jobs.run_sql(named, CURRENT_JOIN_SQL, f["table"], f["out"], f["checkpoint"])
-    jobs.register_views(spark, f["table"], {view: rows.columns for view, rows in named.items()})
-    return jobs.read_sql_result(spark, f["out"])
+def _joined_views(spark, base, folder=None):
+    """Run the current-rows join over the three streams; the folders of its changes and of the streams' rows."""
+    f = _folders(spark, "sql-view", folder)
+    streams = [_stream(spark, base, topic, "rejects", f) for topic in (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)]
+    views.run_sql(*streams, CURRENT_JOIN_SQL, f["state"], f["out"], f["checkpoint"])
+    return f["out"], f["state"]
 
 
-def stream_sql_view(spark: SparkSession, base: str) -> DataFrame:
-    """The current-rows join written in SQL over views named after the decoded streams."""
-    return _joined_views(spark, base)
+def stream_sql_view(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The current-rows join written in SQL over views named after the decoded streams.
+
+    The job returns the query's result as a stream of changes; this is what they amount to.
+    """
+    changes, _ = _joined_views(spark, base, folder)
+    return views.current_result(spark.read.parquet(changes))
 
 
 def three_way_join_all_versions_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -274,8 +255,7 @@ def three_way_join_all_versions_stream(spark: SparkSession, base: str) -> DataFr
     f = _folders(spark, "join-all-versions")
     for topic, view in ((feeds.CUSTOMERS, "customers"), (feeds.ACCOUNTS, "accounts"),
                         (feeds.TRANSACTIONS, "transactions")):
-        g = dict(f, rejects=f"{f['rejects']}-{topic}", checkpoint=f"{f['checkpoint']}-{topic}")
-        _stream(spark, base, topic, "rejects", g).createOrReplaceTempView(view)
+        _stream(spark, base, topic, "rejects", f).createOrReplaceTempView(view)
     joined = spark.sql(ALL_VERSIONS_JOIN_SQL)
     C.run_available(joined.writeStream.format("parquet").option("path", f["out"])
                     .option("checkpointLocation", f["checkpoint"]))
@@ -288,13 +268,15 @@ def customer_value_by_join(spark: SparkSession, base: str, print_rows: bool = Fa
     The joined rows are written as text lines to a fresh folder under the
     checkpoint root (and shown on the console with ``print_rows``).
     """
-    joined = _joined_views(spark, base)
+    changes, store = _joined_views(spark, base)
+    joined = views.current_result(spark.read.parquet(changes))
     lines = joined.select(F.concat_ws(",", *[F.col(c).cast("string") for c in joined.columns])
                           .alias("value"))
     lines.write.text(_folders(spark, "joined-rows")["out"])
     if print_rows:
         for row in lines.toLocalIterator():
             print(row.value)
+    views.Store(store).register(spark)
     current = J.current_tables(spark.table("customers"), spark.table("accounts"),
                                spark.table("transactions"))
     return S.customer_value_aggregate(S.update_provenance(*current))

@@ -5,11 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acctflow.sources import feeds
-from acctflow.operators.tables import latest_by
 
 BATCH = "batch_id"
 
@@ -58,14 +56,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write df to a folder that appears whole or not at all; one that is there stays as it is."""
     spark = df.sparkSession
     if exists(spark, path):
         return
     head, name = os.path.split(path)
     unfinished = os.path.join(head, f"_{name}")  # readers skip names that begin with an underscore
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(unfinished)
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(unfinished)
     source, target = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (unfinished, path))
     if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
         raise OSError(f"could not rename {unfinished} to {path}")
@@ -80,81 +78,3 @@ def require_own_progress(spark: SparkSession, out_path: str, checkpoint: str) ->
     if exists(spark, out_path) and not exists(spark, os.path.join(checkpoint, "offsets")):
         raise ValueError(f"{out_path} was written with another checkpoint than {checkpoint}: "
                          "resume with that one, or write to a new folder")
-
-
-class KeyedState:
-    """What a job carries from one micro-batch to the next, one row per key, as a table.
-
-    Each batch writes the keys it changed; every ``snapshot_every`` batches all keys are
-    written, so a batch reads one snapshot and the few changes after it. Keep that number
-    for as long as a job resumes from the same path.
-    """
-
-    def __init__(self, path: str, key: str, columns: list[str], snapshot_every: int = 100):
-        self.path, self.key, self.columns, self.snapshot_every = path, key, columns, snapshot_every
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return os.path.join(self.path, kind, f"{BATCH}={batch_id}")
-
-    def before(self, batch_id: int, rows: DataFrame | None = None, spark: SparkSession | None = None) -> DataFrame | None:
-        """The state at the end of the batch before, of the keys in ``rows`` or of all; None at the start."""
-        spark = spark or rows.sparkSession
-        if batch_id == 0:
-            return None
-        full = batch_id - batch_id % self.snapshot_every - 1  # the last batch that wrote a snapshot
-        changes = spark.read.parquet(os.path.join(self.path, "changes"))
-        state = changes.where((F.col(BATCH) > full) & (F.col(BATCH) < batch_id))
-        if full >= 0:
-            snapshot = spark.read.parquet(self._folder("snapshots", full)).withColumn(BATCH, F.lit(full))
-            state = state.unionByName(snapshot)
-        if rows is not None:
-            state = state.join(rows.select(self.key).distinct(), on=self.key, how="left_semi")
-        return latest_by(state, [self.key], [BATCH], self.columns)
-
-    def save(self, changed: DataFrame, batch_id: int) -> None:
-        """Write the state of the keys that this batch changed, and all keys when a snapshot is due."""
-        changed.select(self.key, *self.columns).write.mode("overwrite").parquet(self._folder("changes", batch_id))
-        if (batch_id + 1) % self.snapshot_every == 0:
-            spark = changed.sparkSession
-            rows = spark.read.parquet(self._folder("changes", batch_id)).withColumn(BATCH, F.lit(batch_id))
-            earlier = self.before(batch_id, spark=spark)
-            if earlier is not None:
-                rows = rows.unionByName(earlier.withColumn(BATCH, F.lit(batch_id - 1)))
-            latest_by(rows, [self.key], [BATCH], self.columns).write.mode("overwrite").parquet(self._folder("snapshots", batch_id))
-
-
-def upsert_batches(table_path: str, keys: list[str], order: list[str], columns: list[str]):
-    """A ``foreachBatch`` function that upserts a micro-batch into a current table.
-
-    Each batch writes its last row per key to its own ``batch_id=N`` folder,
-    overwriting it, so a retried batch replaces its own output and nothing else.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_by(batch, keys, order, [*order, *[c for c in columns if c not in order]])
-        (latest.write.mode("overwrite")
-         .parquet(os.path.join(table_path, f"{BATCH}={batch_id}")))
-    return write
-
-
-def read_upserted(spark: SparkSession, table_path: str, keys: list[str], order: list[str],
-                  columns: list[str]) -> DataFrame:
-    """The current table: per key, the row with the greatest ``order``.
-
-    The batch only settles ties, so replaying old input under a new checkpoint, whose
-    batches count from zero or run ahead, never brings back an older row.
-    """
-    batches = spark.read.parquet(table_path)
-    return latest_by(batches, keys, [*order, BATCH], columns)
-
-
-def compact_upserted(spark: SparkSession, table_path: str, out_path: str, keys: list[str],
-                     order: list[str], columns: list[str]) -> DataFrame:
-    """Write the current rows of an upserted table to a new folder as one batch.
-
-    Readers of the new folder see the same table from a single batch folder; the
-    old folder is left for its owner to remove once nothing reads it.
-    """
-    batches = spark.read.parquet(table_path)
-    rows = latest_by(batches, keys, [*order, BATCH], [*order, *[c for c in columns if c not in order]])
-    rows.write.mode("errorifexists").parquet(os.path.join(out_path, f"{BATCH}=0"))
-    return read_upserted(spark, out_path, keys, order, columns)

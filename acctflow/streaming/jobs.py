@@ -10,60 +10,92 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.operators import decode as D
 from acctflow.operators import reports as R
-from acctflow.operators.tables import latest_by
-from acctflow.operators.windows import (COUNT_WINDOW, VISIT_WINDOW, count_window_sum,
-                                       metrics_state, running_metrics, time_window_report_rows)
+from acctflow.operators.windows import VISIT_WINDOW, metrics_state, running_metrics
 from acctflow.streaming import common as C
 from acctflow.streaming.metrics import merged_events
-from acctflow.streaming.scoring import score_batches, scored_events
+from acctflow.streaming.scoring import customer_value_table, score_batches, scored_events
+from acctflow.streaming.stored import StoredTable
 
-CUSTOMER_COLUMNS = ["customer_id", "email", "notify_preference", "state", "last_updated"]
-ACCOUNT_COLUMNS = ["account_id", "customer_id", "message", "last_updated"]
 ACCOUNT_STATE_NAME = "accounts-state"
+METRICS_STATE = ("account_id int, total long, count long, tail array<bigint>, "
+                 "acct struct<owner:int,message:string,event_time:timestamp_ntz>")
+
+
+def customers_table(path: str) -> StoredTable:
+    return StoredTable(path, "customer_id int, seq long, email string, notify_preference boolean, state string, last_updated timestamp_ntz",
+                       ["customer_id"], ["seq"])
+
+
+def accounts_table(path: str) -> StoredTable:
+    return StoredTable(path, "account_id int, seq long, customer_id int, message string, last_updated timestamp_ntz", ["account_id"], ["seq"])
+
+
+def latest_transactions_table(path: str) -> StoredTable:
+    return StoredTable(path, "account_id int, event_time timestamp_ntz, seq long, amount int", ["account_id"], ["event_time", "seq"])
+
+
+def visit_windows_table(path: str) -> StoredTable:
+    return StoredTable(path, "window_start timestamp, seq long, window_end timestamp, visit_total long, message_count long",
+                       ["window_start"], ["seq"])
+
+
+def add_to(table: StoredTable):
+    """A ``foreachBatch`` function that adds every micro-batch to a table; doing it twice changes nothing."""
+    return lambda batch, batch_id: table.write(batch)
 
 
 def decoded_stream(spark: SparkSession, path: str, topic: str, mode: str = "strict",
-                   rejects_path: str | None = None, checkpoint: str | None = None,
+                   checked_path: str | None = None, checkpoint: str | None = None,
                    max_files_per_trigger: int | None = None, live: bool = False) -> DataFrame:
     """Accepted rows of a feed stream.
 
-    ``strict`` fails the query at the first rejected message. ``rejects`` starts a
-    companion query that appends rejected rows to ``rejects_path`` and lets the
-    accepted rows through; it runs to the end of the available input first, or
-    keeps running beside the main query when ``live``.
+    ``strict`` fails the query at the first rejected message. ``rejects`` lets the
+    accepted rows through and keeps the rejected ones: a companion query reads the
+    feed once and stores both kinds under ``checked_path``, and the accepted rows are
+    streamed from there. It runs to the end of the available input first, or keeps
+    running beside the main query when ``live``. :func:`read_rejects` reads the others.
     """
-    raw = C.feed_stream(spark, path, max_files_per_trigger)
-    checked = D.with_decoding(raw, topic)
+    checked = D.with_decoding(C.feed_stream(spark, path, max_files_per_trigger), topic)
     names = [c for c in checked.columns if c not in ("value", "reason")]
     if mode == "strict":
         return D.strict(checked).where(F.col("reason").isNull()).select(*names)
     if mode != "rejects":
         raise ValueError(f"unknown mode {mode}")
-    rejected = (checked.where(F.col("reason").isNotNull())
-                .select(F.lit(topic).alias("topic"), "seq", "value", "reason"))
-    C.run(rejected.writeStream.format("parquet")
-          .option("path", rejects_path)
-          .option("checkpointLocation", os.path.join(checkpoint, "rejects")), live=live)
-    return checked.where(F.col("reason").isNull()).select(*names)
+    accepted = F.col("reason").isNull()
+    rows = checked.withColumns({"topic": F.lit(topic), "value": F.when(~accepted, F.col("value")), "accepted": accepted})
+    progress = os.path.join(checkpoint, "checked")
+    C.require_own_progress(spark, checked_path, progress)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        C.publish(batch, os.path.join(checked_path, f"{C.BATCH}={batch_id}"), ["accepted"])
+
+    C.run(rows.writeStream.foreachBatch(write).option("checkpointLocation", progress), live=live)
+    reader = spark.readStream.schema(checked.select(*names).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(os.path.join(checked_path, "*", "accepted=true"))
+
+
+def read_rejects(spark: SparkSession, checked_path: str) -> DataFrame:
+    """The rejected rows that :func:`decoded_stream` kept: topic, seq, value and the first reason."""
+    rows = spark.read.schema("topic string, seq long, value string, reason string, accepted boolean").parquet(checked_path)
+    return rows.where(~F.col("accepted")).select("topic", "seq", "value", "reason")
 
 
 def store_customers(customers: DataFrame, table_path: str, checkpoint: str, live: bool = False):
     """Upsert the customer stream into the current customers table."""
     rows = customers.withColumnRenamed("event_time", "last_updated")
-    return C.run(
-        rows.writeStream.foreachBatch(C.upsert_batches(
-            table_path, ["customer_id"], ["seq"], CUSTOMER_COLUMNS[1:]))
-        .option("checkpointLocation", os.path.join(checkpoint, "table")), live=live)
+    return C.run(rows.writeStream.foreachBatch(add_to(customers_table(table_path)))
+                 .option("checkpointLocation", os.path.join(checkpoint, "table")), live=live)
 
 
 def read_customers_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return C.read_upserted(spark, table_path, ["customer_id"], ["seq"], CUSTOMER_COLUMNS[1:])
+    return customers_table(table_path).read(spark).drop("seq")
 
 
 def store_accounts(accounts: DataFrame, table_path: str, checkpoint: str, live: bool = False):
@@ -78,12 +110,12 @@ def store_accounts(accounts: DataFrame, table_path: str, checkpoint: str, live:
                       F.col("latest.event_time").alias("last_updated")))
     return C.run(
         latest.writeStream.outputMode("update")
-        .foreachBatch(C.upsert_batches(table_path, ["account_id"], ["seq"], ACCOUNT_COLUMNS[1:]))
+        .foreachBatch(add_to(accounts_table(table_path)))
         .option("checkpointLocation", os.path.join(checkpoint, ACCOUNT_STATE_NAME)), live=live)
 
 
 def read_accounts_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return C.read_upserted(spark, table_path, ["account_id"], ["seq"], ACCOUNT_COLUMNS[1:])
+    return accounts_table(table_path).read(spark).drop("seq")
 
 
 def read_account_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -101,20 +133,28 @@ def read_account_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def store_transactions(transactions: DataFrame, history_path: str, checkpoint: str,
                        live: bool = False):
-    """Append every accepted transaction to the history; the file sink is exactly once.
+    """Append every accepted transaction to the history, each ``seq`` once.
 
-    The history keeps a log of the micro-batches it holds. A new checkpoint counts
-    from zero again, so its first batches would be taken for known ones and lost: a
-    history that another checkpoint wrote is refused.
+    A retried micro-batch, or a replay of the whole topic under a new checkpoint, finds
+    its rows in the history and adds only those that are missing. Stored rows are looked
+    at only where the micro-batch reaches back to their range of ``seq``.
     """
-    progress = os.path.join(checkpoint, "history")
-    if C.exists(transactions.sparkSession, os.path.join(history_path, "_spark_metadata")) and not C.exists(transactions.sparkSession, progress):
-        raise ValueError(f"{history_path} was written with another checkpoint than {checkpoint}: "
-                         "resume with that one, or write a new history")
-    rows = transactions.select("seq", "account_id", "amount",
-                               F.col("event_time").alias("last_updated"))
-    return C.run(rows.writeStream.format("parquet").option("path", history_path)
-                 .option("checkpointLocation", progress), live=live)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("seq", "account_id", "amount", F.col("event_time").alias("last_updated")).persist()
+        first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+        if first is not None and C.exists(spark, history_path):
+            stored = spark.read.schema(rows.schema).parquet(history_path).select("seq").where(F.col("seq").between(first, last))
+            missing = rows.join(stored, "seq", "left_anti")
+            first = missing.agg(F.min("seq")).first()[0]
+        else:
+            missing = rows
+        if first is not None:  # no other folder can begin with a row that was not stored
+            C.publish(missing, os.path.join(history_path, f"first_seq={first}"))
+        rows.unpersist()
+
+    return C.run(transactions.writeStream.foreachBatch(write)
+                 .option("checkpointLocation", os.path.join(checkpoint, "history")), live=live)
 
 
 def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
@@ -127,17 +167,16 @@ def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
 
 def run_customer_scores(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
                         scores_path: str, value_table_path: str, state_path: str, checkpoint: str,
-                        live: bool = False, snapshot_every: int = 100):
+                        live: bool = False):
     """The per-event score log, appended per batch, and the stored customer value table."""
     C.require_own_progress(customers.sparkSession, scores_path, checkpoint)
-    write = score_batches(scores_path, value_table_path, state_path, snapshot_every=snapshot_every)
+    write = score_batches(scores_path, value_table_path, state_path)
     return C.run(scored_events(customers, accounts, transactions).writeStream.foreachBatch(write)
                  .option("checkpointLocation", checkpoint), live=live)
 
 
 def read_customer_value_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return C.read_upserted(spark, table_path, ["customer_id"], ["seq"],
-                           ["value", "update_source", "last_updated"])
+    return customer_value_table(table_path).read(spark).drop("seq")
 
 
 def run_visit_windows(visits: DataFrame, time_col: str, table_path: str, checkpoint: str,
@@ -158,69 +197,15 @@ def run_visit_windows(visits: DataFrame, time_col: str, table_path: str, checkpo
                        "visit_total", "message_count", "seq"))
     return C.run(
         windows.writeStream.outputMode("update")
-        .foreachBatch(C.upsert_batches(table_path, ["window_start"], ["seq"],
-                                       ["window_end", "visit_total", "message_count"]))
+        .foreachBatch(add_to(visit_windows_table(table_path)))
         .option("checkpointLocation", checkpoint), live=live)
 
 
 def read_visit_windows(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = C.read_upserted(spark, table_path, ["window_start"], ["seq"],
-                           ["window_end", "visit_total", "message_count"])
+    rows = visit_windows_table(table_path).read(spark).drop("seq")
     return rows.withColumn("visit_average", F.col("visit_total") / F.col("message_count"))
 
 
-def run_report_lines(visits: DataFrame, lines_path: str, checkpoint: str,
-                     console: bool = False, duration: str = VISIT_WINDOW, live: bool = False):
-    """Report lines of each closed visit window, written once, as text files.
-
-    Windows close on a zero-delay watermark of arrival time and are emitted once
-    in append mode; :func:`flush_report_lines` writes the windows still open
-    when the input ends. Each micro-batch overwrites its own folder of lines, and
-    the starts of the windows it closed, so a retried batch repeats nothing. With
-    ``console`` every line is printed too.
-    """
-    windows = time_window_report_rows(visits.withWatermark("arrival_time", "0 seconds"),
-                                      "arrival_time", "visit_count", duration)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_lines(batch, lines_path, str(batch_id), console)
-        (batch.select("window_start").write.mode("overwrite")
-         .parquet(os.path.join(lines_path, "closed", f"{C.BATCH}={batch_id}")))
-        batch.unpersist()
-
-    return C.run(windows.writeStream.outputMode("append").foreachBatch(write)
-                 .option("checkpointLocation", checkpoint), live=live)
-
-
-def _write_lines(windows: DataFrame, lines_path: str, batch: str, console: bool = False) -> None:
-    lines = R.aggregate_report(windows).select("line")
-    lines.write.mode("overwrite").text(os.path.join(lines_path, "lines", f"{C.BATCH}={batch}"))
-    if console:
-        for row in lines.toLocalIterator():
-            print(row.line)
-
-
-def flush_report_lines(spark: SparkSession, visits_table: DataFrame, lines_path: str,
-                       console: bool = False) -> None:
-    """At the end of the input, write the lines of windows that the stream never closed.
-
-    They replace those of an earlier flush: a window that was open then has been
-    closed by the stream since, or is written again here.
-    """
-    try:
-        done = spark.read.parquet(os.path.join(lines_path, "closed")).agg(F.max("window_start")).first()[0]
-    except AnalysisException:
-        done = None
-    rest = visits_table if done is None else visits_table.where(
-        F.col("arrival_time") >= F.lit(done) + F.expr(f"INTERVAL {VISIT_WINDOW}"))
-    _write_lines(time_window_report_rows(rest, "arrival_time", "visit_count"), lines_path, "final", console)
-
-
-def read_report_lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    return spark.read.text(os.path.join(lines_path, "lines")).select(F.col("value").alias("line"))
-
-
 def store_latest_transactions(transactions: DataFrame, table_path: str, checkpoint: str,
                               live: bool = False):
     """Keep each account's latest transaction (by event time, then seq) as it streams in.
@@ -232,72 +217,31 @@ def store_latest_transactions(transactions: DataFrame, table_path: str, checkpoi
               .agg(F.max(F.struct("event_time", "seq", "amount")).alias("l"))
               .select("account_id", "l.event_time", "l.seq", "l.amount"))
     return C.run(latest.writeStream.outputMode("update")
-                 .foreachBatch(C.upsert_batches(table_path, ["account_id"], ["event_time", "seq"],
-                                                ["amount"]))
+                 .foreachBatch(add_to(latest_transactions_table(table_path)))
                  .option("checkpointLocation", checkpoint), live=live)
 
 
 def read_latest_transactions(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = spark.read.parquet(table_path)
-    return latest_by(rows, ["account_id"], ["event_time", "seq"], ["seq", "amount", "event_time"])
-
-
-def run_count_windows(rows: DataFrame, measure: str, out_path: str, progress_path: str,
-                      checkpoint: str, size: int = COUNT_WINDOW, live: bool = False):
-    """Sum of each ``size`` consecutive rows in ``seq`` order, over a stream.
-
-    Each micro-batch numbers its rows after those of earlier batches, emits the
-    complete groups and saves what is left (fewer than ``size`` rows) with the
-    next row number under its own batch id, which the next batch reads. A
-    retried batch rewrites only its own folders.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = batch.select("seq", F.col(measure).cast("long").alias("v"))
-        start = 0
-        if batch_id > 0:
-            prev = os.path.join(progress_path, f"{C.BATCH}={batch_id - 1}")
-            carried = spark.read.parquet(prev)
-            start = carried.agg(F.min("start")).first()[0] or 0
-            current = carried.where(F.col("seq").isNotNull()).select("seq", "v").unionByName(current)
-        groups = count_window_sum(current, F.col("v"), size)
-        groups = groups.withColumn("group_index", F.col("group_index") + F.lit(start // size))
-        groups.write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
-        done = groups.agg(F.count(F.lit(1))).first()[0]
-        last_seq = groups.agg(F.max("last_seq")).first()[0]
-        left = current if last_seq is None else current.where(F.col("seq") > F.lit(last_seq))
-        following = start + done * size
-        marker = spark.createDataFrame([(None, None, following)], "seq long, v long, start long")
-        (left.withColumn("start", F.lit(following).cast("long")).unionByName(marker)
-         .write.mode("overwrite").parquet(os.path.join(progress_path, f"{C.BATCH}={batch_id}")))
-
-    return C.run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
-                 live=live)
-
-
-def read_count_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop(C.BATCH)
+    return latest_transactions_table(table_path).read(spark)
 
 
 def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | None,
                                 out_path: str, state_path: str, checkpoint: str,
-                                live: bool = False, snapshot_every: int = 100,
-                                lines_path: str | None = None):
+                                live: bool = False, lines_path: str | None = None):
     """Per-transaction metrics on a stream, each micro-batch run as a batch job.
 
     Every micro-batch is computed with the bucketed keyed pass, so an account
     holding most of a batch is still spread over many tasks; what each account
     carries between batches (total, count, last 49 amounts, last account row) is
-    kept in a state table: the changed accounts per batch id, and every
-    ``snapshot_every`` batches a full snapshot, so a batch reads one snapshot and
-    the few changes after it. A retried batch rewrites only its own folders and
-    reads only earlier ones. The report lines of each batch go to ``lines_path``,
-    if given, as text: seq, kind and line, separated by tabs.
+    kept in a stored table. A retried batch reads the table as it was before its
+    first attempt and rewrites only its own folders. The report lines of each batch
+    go to ``lines_path``, if given, as text: seq, kind and line, separated by tabs.
+    With accounts, its record lines go to a folder beside it.
     """
     events = merged_events(transactions, accounts)
 
     C.require_own_progress(transactions.sparkSession, out_path, checkpoint)
-    state = C.KeyedState(state_path, "account_id", ["total", "count", "tail", "acct"], snapshot_every)
+    state = StoredTable(state_path, METRICS_STATE, ["account_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -307,7 +251,7 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
             accts = batch.where(~F.col("is_txn")).select(
                 "seq", "account_id", F.col("owner").alias("customer_id"), "message",
                 F.col("account_time").alias("event_time"))
-        initial = state.before(batch_id, batch)
+        initial = state.before(batch, batch_id)
         metrics = running_metrics(txns, accounts=accts, initial=initial, inputs=lines_path is not None)
         if lines_path:
             lines = os.path.join(lines_path, f"{C.BATCH}={batch_id}")
@@ -318,7 +262,10 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
                              *(["owner_customer_id", "account_message", "account_event_time"]
                                if accounts is not None else []))
         out.write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
-        state.save(metrics_state(txns, accts, initial), batch_id)
+        if lines_path and accounts is not None:
+            stored = batch.sparkSession.read.parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
+            R.record_report(stored).select("line").write.mode("overwrite").text(os.path.join(f"{lines_path}-records", f"{C.BATCH}={batch_id}"))
+        state.write(metrics_state(txns, accts, initial), batch_id)
         batch.unpersist()
 
     return C.run(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -327,41 +274,3 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
 
 def read_transaction_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     return spark.read.schema("seq long, kind string, line string").csv(os.path.join(lines_path, "*"), sep="\t")
-
-
-def register_views(spark: SparkSession, store_path: str, columns: dict[str, list[str]]) -> None:
-    """Name the rows stored by :func:`run_sql` as SQL views, one for each stream."""
-    stored = spark.read.parquet(store_path)
-    for view, names in columns.items():
-        stored.where(F.col("view") == view).select(*names).createOrReplaceTempView(view)
-
-
-def run_sql(streams: dict[str, DataFrame], sql: str, store_path: str, out_path: str, checkpoint: str,
-            live: bool = False):
-    """A SQL query over streams, each named as a view; every micro-batch renews the whole result.
-
-    Queries that join the latest row of each key have no append-only form, as a new row
-    takes back earlier results. So the streams' rows are stored as they arrive, and the
-    query runs over all that is stored.
-    """
-    columns = {view: rows.columns for view, rows in streams.items()}
-    tagged = None
-    for view, rows in streams.items():
-        rows = rows.withColumn("view", F.lit(view))
-        tagged = rows if tagged is None else tagged.unionByName(rows, allowMissingColumns=True)
-    C.require_own_progress(tagged.sparkSession, out_path, checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("view").parquet(os.path.join(store_path, f"{C.BATCH}={batch_id}"))
-        register_views(spark, store_path, columns)
-        spark.sql(sql).write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
-
-    return C.run(tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), live=live)
-
-
-def read_sql_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """The result as the last micro-batch left it."""
-    results = spark.read.parquet(out_path)
-    last = results.agg(F.max(C.BATCH)).first()[0]
-    return results.where(F.col(C.BATCH) == F.lit(last)).drop(C.BATCH)

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from acctflow.operators import scoring as S
 from acctflow.operators.scan import seq_bucketing
 from acctflow.streaming import common as C
+from acctflow.streaming.stored import StoredTable
+
+
+def customer_value_table(path: str) -> StoredTable:
+    return StoredTable(path, "customer_id int, seq long, value string, update_source string, last_updated timestamp_ntz", ["customer_id"], ["seq"])
 
 
 def scored_events(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -29,29 +34,28 @@ def scored_events(customers: DataFrame, accounts: DataFrame, transactions: DataF
 
 
 def score_batches(scores_path: str, value_table_path: str, state_path: str,
-                  threshold: int = S.THRESHOLD, snapshot_every: int = 100):
+                  threshold: int = S.THRESHOLD):
     """A ``foreachBatch`` function that scores a micro-batch and upserts the customer value table.
 
     It reads the state of earlier batches and writes only folders of its own batch, so a
     retried batch changes nothing.
     """
-    owners = C.KeyedState(os.path.join(state_path, "accounts"), "account_id", ["owner", "latest"], snapshot_every)
-    counts = C.KeyedState(os.path.join(state_path, "customers"), "customer_id", ["notify", "qualifying"], snapshot_every)
+    owners = StoredTable(os.path.join(state_path, "accounts"), f"account_id int, owner int, latest {S.LATEST_TYPE}", ["account_id"])
+    counts = StoredTable(os.path.join(state_path, "customers"), "customer_id int, notify boolean, qualifying int", ["customer_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         customers, accounts, transactions = (batch.where(F.col("kind") == k) for k in (S.CUST, S.ACCT, S.TRAN))
         bucketing = seq_bucketing(batch)
-        saved = owners.before(batch_id, batch)
+        saved = owners.before(batch, batch_id)
         events = S.customer_events(customers, accounts, transactions, bucketing, threshold, saved).persist()
-        known = counts.before(batch_id, events)
+        known = counts.before(events, batch_id)
         merged = events if known is None else S.with_saved_customers(events, known, bucketing)
         folder = os.path.join(scores_path, f"{C.BATCH}={batch_id}")
         S.score_events(merged, bucketing).write.mode("overwrite").parquet(folder)
-        C.upsert_batches(value_table_path, ["customer_id"], ["seq"], ["value", "update_source", "last_updated"])(
-            batch.sparkSession.read.parquet(folder), batch_id)
-        owners.save(S.account_summary(accounts, transactions, saved), batch_id)
-        counts.save(S.customer_summary(merged), batch_id)
+        customer_value_table(value_table_path).write(batch.sparkSession.read.parquet(folder))
+        owners.write(S.account_summary(accounts, transactions, saved), batch_id)
+        counts.write(S.customer_summary(merged), batch_id)
         events.unpersist()
         batch.unpersist()
 
