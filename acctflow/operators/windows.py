@@ -201,6 +201,21 @@ def global_average(df: DataFrame, measure: Column) -> DataFrame:
                   F.count(F.lit(1)).alias("message_count"))
 
 
+def with_inputs(totals: DataFrame, df: DataFrame, keys: list[str], measure: Column, chunk_rows: int = 10_000,
+                bucketing: tuple[int, int] | None = None) -> DataFrame:
+    """Totals of ``df`` per ``keys`` (or over all rows) with the values summed, in ``seq`` order.
+
+    One row per ``chunk``, numbered from 0 within a key, so the list of a key that holds half of
+    all rows is never one value: chunk c has the values c * chunk_rows and on, in ``inputs``.
+    """
+    numbered = keyed_scan(df.select(*keys, "seq", measure.alias("_v")), keys, "seq",
+                          [Scan("_n", "count", F.lit(1))], bucketing=bucketing)
+    lists = (numbered.groupBy(*keys, F.floor((F.col("_n") - 1) / chunk_rows).alias("chunk"))
+             .agg(F.sort_array(F.collect_list(F.struct("_n", "_v"))).getField("_v").alias("inputs")))
+    # Without keys, totals is a single row.
+    return totals.join(lists, keys) if keys else lists.join(F.broadcast(totals)).select(*totals.columns, *lists.columns)
+
+
 def count_window_sum(df: DataFrame, measure: Column, size: int = COUNT_WINDOW,
                      rows_per_bucket: int | None = None,
                      bucketing: tuple[int, int] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ operators of :mod:`acctflow.operators` and read whole tables.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from acctflow.operators import summaries as SM
 from acctflow.operators import tables as TB
 from acctflow.operators import windows as W
 from acctflow.operators.scan import Scan, keyed_scan, seq_bucketing
+from acctflow.session import scratch_path
 from acctflow.sources import feeds
 
 AS_OF_CUTOFF = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -73,13 +75,22 @@ def decode_visits(spark, base):
     return visits(spark, base)
 
 
-def validate_messages(spark, base):
-    """Every rejected message of the four topics with its first failing check."""
-    parts = [D.rejected(feeds.read_feed(spark, base, t), t) for t in feeds.TOPICS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def validate_messages(spark, base, mode="rejects", rejects_path=None):
+    """Every rejected message of the four topics with its first failing check.
+
+    In rejects mode the messages go to a rejects table (at ``rejects_path``, which must not exist
+    yet, or in a new folder) and are returned from it. In strict mode the first one fails the job.
+    """
+    if mode == "strict":
+        checked = [D.with_decoding(feeds.read_feed(spark, base, t), t).select(F.lit(t).alias("topic"), "seq", "value", "reason")
+                   for t in feeds.TOPICS]
+        return D.strict(functools.reduce(DataFrame.unionByName, checked)).where(F.col("reason").isNotNull())
+    if mode != "rejects":
+        raise ValueError(f"unknown mode {mode}")
+    rejected = functools.reduce(DataFrame.unionByName, [D.rejected(feeds.read_feed(spark, base, t), t) for t in feeds.TOPICS])
+    path = rejects_path or scratch_path(spark, "rejects")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def reject_counts(spark, base):
@@ -244,24 +255,34 @@ def keyed_stream(spark, base):
                                         F.col("moving_average").alias("average_last_50"))
 
 
-def keyed_sum(spark, base):
+def _with_inputs(spark, base, totals, keys, inputs):
+    """The aggregate, and with ``inputs`` also the amounts it covers, in numbered chunks."""
+    if not inputs:
+        return totals
+    return W.with_inputs(totals, transactions(spark, base), keys, F.col("amount"),
+                         bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
+
+
+def keyed_sum(spark, base, inputs=False):
     """Per account, the 64-bit sum of all amounts and the number of transactions."""
-    return W.keyed_totals(transactions(spark, base), "account_id", F.col("amount"))
+    totals = W.keyed_totals(transactions(spark, base), "account_id", F.col("amount"))
+    return _with_inputs(spark, base, totals, ["account_id"], inputs)
 
 
-def keyed_average(spark, base):
+def keyed_average(spark, base, inputs=False):
     """Per account, the exact sum of amounts divided by the number of transactions."""
-    return W.keyed_average(transactions(spark, base), "account_id", F.col("amount"))
+    averages = W.keyed_average(transactions(spark, base), "account_id", F.col("amount"))
+    return _with_inputs(spark, base, averages, ["account_id"], inputs)
 
 
-def global_sum(spark, base):
+def global_sum(spark, base, inputs=False):
     """The 64-bit sum of all transaction amounts and their number."""
-    return W.global_totals(transactions(spark, base), F.col("amount"))
+    return _with_inputs(spark, base, W.global_totals(transactions(spark, base), F.col("amount")), [], inputs)
 
 
-def global_average(spark, base):
+def global_average(spark, base, inputs=False):
     """The mean of all transaction amounts, from the exact sum."""
-    return W.global_average(transactions(spark, base), F.col("amount"))
+    return _with_inputs(spark, base, W.global_average(transactions(spark, base), F.col("amount")), [], inputs)
 
 
 def custom_measure(spark, base, measure=None):

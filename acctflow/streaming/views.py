@@ -32,12 +32,14 @@ class Store:
         self.accounts = StoredTable(os.path.join(path, "accounts"), ACCOUNTS, ["account_id"], ["seq"])
         self.history = os.path.join(path, "transactions")
 
-    def transactions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(f"{TRANSACTIONS}, bucket int").parquet(self.history)
+    def transactions(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """All transactions, or those in some buckets, whose folders alone are read then."""
+        rows = spark.read.schema(f"{TRANSACTIONS}, bucket int").parquet(self.history)
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket", C.BATCH)
 
     def register(self, spark: SparkSession) -> None:
         """Name all stored rows as the views customers, accounts and transactions."""
-        _name(self.customers.read(spark), self.accounts.read(spark), self.transactions(spark).drop("bucket"))
+        _name(self.customers.read(spark), self.accounts.read(spark), self.transactions(spark))
 
 
 def _name(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> None:
@@ -73,7 +75,7 @@ def run_sql(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
         renewed = (known.join(new_customers.select("customer_id").distinct(), "customer_id", "left_semi").select("account_id")
                    .union(new_accounts.select("account_id")).distinct().persist())
         buckets = [r.bucket for r in renewed.select(F.expr(BUCKET).alias("bucket")).distinct().collect()]
-        earlier = store.transactions(spark).where(F.col("bucket").isin(buckets)).join(renewed, "account_id", "left_semi").drop("bucket")
+        earlier = store.transactions(spark, buckets).join(renewed, "account_id", "left_semi")
         rows = earlier.unionByName(new_transactions.join(renewed, "account_id", "left_anti"))
         touched = known.join(renewed.union(new_transactions.select("account_id")).distinct(), "account_id", "left_semi")
         owners = store.customers.read(spark).join(touched.select("customer_id").distinct(), "customer_id", "left_semi")

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results, in one micro-batch or many."""
 
 import datetime as dt
+import functools
 import os
 
 import pytest
@@ -203,19 +204,23 @@ def test_query_state_is_latest_state_of_named_accounts(spark, sf0001):
     assert picked.where(F.col("account_id") == 1).count() == 0
 
 
-def test_live_job_picks_up_new_files_and_resumes(spark, cuts, tmp_path):
+def test_live_job_picks_up_new_files_and_resumes(spark, cuts, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "run_live", functools.partial(C.run_live, interval="1 second"))
     base, _ = cuts
     tmp = str(tmp_path)
     src = f"{tmp}/src"
     raw = feeds.read_feed(spark, base, feeds.TRANSACTIONS)
     middle = raw.approxQuantile("seq", [0.5], 0.0)[0]
     raw.where(F.col("seq") <= middle).coalesce(1).write.parquet(src)
-    query = jobs.store_transactions(_decoded(spark, src, feeds.TRANSACTIONS, tmp, "t"),
-                                    f"{tmp}/history", f"{tmp}/ckpt", live=True)
-    query.processAllAvailable()
+    accepted = jobs.decoded_stream(spark, src, feeds.TRANSACTIONS, mode="rejects", checked_path=f"{tmp}/checked", checkpoint=f"{tmp}/check", live=True)
+    checking = spark.streams.active[0]
+    checking.processAllAvailable()
+    storing = jobs.store_transactions(accepted, f"{tmp}/history", f"{tmp}/ckpt", live=True)
+    storing.processAllAvailable()
     raw.where(F.col("seq") > middle).coalesce(1).write.mode("append").parquet(src)
-    query.processAllAvailable()
-    query.stop()
+    for query in (checking, storing):
+        query.processAllAvailable()
+        query.stop()
     assert_same_rows(spark.read.parquet(f"{tmp}/history"), B.append_transactions(spark, base))
 
 
