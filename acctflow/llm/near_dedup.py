@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from acctflow.llm.scratch import Scratch
 BANDS, ROWS = 20, 5
 #: How far the share of equal minima may lie below the threshold: five standard deviations at 100 minima.
 SLACK = 0.18
+#: Text of the pairs whose full sets are held at once.
+PAIR_BYTES = 1 << 22
 #: Documents compared with as many others at once.
 BLOCK = 256
 
@@ -60,17 +63,24 @@ def shingle_features(batches: Iterator[pa.RecordBatch], size: int = 5) -> Iterat
 
 def exact_links(threshold: int, size: int = 5):
     """A task function that keeps the pairs of texts with 100 * common shingles >= threshold * all shingles."""
+    def shingle_sets_of(texts: pa.Array) -> list[np.ndarray]:
+        sets: list[np.ndarray] = []
+        for _, _, data, offsets in W.text_chunks(texts):
+            values, counts = W.shingles(W.words_of(data, offsets), size)
+            sets += [np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])]
+        return sets
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sides.append([])
-                for _, _, data, offsets in W.text_chunks(batch.column(name)):
-                    values, counts = W.shingles(W.words_of(data, offsets), size)
-                    sides[-1] += [np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])]
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)], np.int64)
-            total = np.array([len(x) + len(y) for x, y in zip(*sides)], np.int64) - common
-            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= threshold * total))
+            length = pc.add(pc.binary_length(batch.column("text_a")), pc.binary_length(batch.column("text_b")))
+            part = np.cumsum(length.to_numpy(), dtype=np.int64) // PAIR_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for first, end in zip(edges[:-1], edges[1:]):  # the sets of a few pairs at a time, however many long texts a batch holds
+                some = batch.slice(first, end - first)
+                sides = [shingle_sets_of(some.column(name)) for name in ("text_a", "text_b")]
+                common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)], np.int64)
+                total = np.array([len(x) + len(y) for x, y in zip(*sides)], np.int64) - common
+                yield some.select(["a", "b"]).filter(pa.array(100 * common >= threshold * total))
     return keep
 
 
