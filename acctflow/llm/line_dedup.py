@@ -75,28 +75,54 @@ def within_one_word(a: Column, b: Column) -> Column:
 
 
 def near_copies(texts: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows (doc_id, pos) of the lines within one word of an earlier line, given the first place of each line."""
+    """Hashes (line) of the lines within one word of an earlier line that stays, given the first place of each line."""
     halves = firsts.where(F.col("words") >= MIN_NEAR_WORDS).select("doc_id", "pos", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
     places = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("pos").alias("places"))
-    picked = texts.join(places, "doc_id").select("doc_id", F.explode("places").alias("pos"), F.split("text", "\n").alias("lines"))
-    lines = scratch.save(picked.select("doc_id", "pos", F.get("lines", F.col("pos")).alias("line")), "prospects")
+    cut = let(F.split("text", "\n"), lambda all_lines: F.transform("places", lambda i: F.struct(i.alias("pos"), F.get(all_lines, i).alias("text"))))
+    picked = texts.join(places, "doc_id").select("doc_id", F.inline(cut)).where("text is not null")
+    lines = scratch.save(picked.select("doc_id", "pos", F.xxhash64("text").alias("line"), "text"), "prospects")
 
-    variants = scratch.save(lines.select("doc_id", "pos", F.explode(deletion_keys(F.col("line"))).alias("key")), "variants")
-    earliest = variants.groupBy("key").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    pairs = variants.join(earliest.select("key", "first"), "key").where(F.struct("doc_id", "pos") > F.col("first"))
-    pairs = pairs.select("doc_id", "pos", F.col("first.doc_id").alias("first_doc"), F.col("first.pos").alias("first_pos")).distinct()
-    own = pairs.join(lines, ["doc_id", "pos"])
-    both = own.join(lines.toDF("first_doc", "first_pos", "first_line"), ["first_doc", "first_pos"])
-    return both.where(within_one_word(F.split("line", " "), F.split("first_line", " "))).select("doc_id", "pos").distinct()
+    place = F.struct("doc_id", "pos", "line").alias("place")
+    variants = scratch.save(lines.select("doc_id", "pos", "line", F.explode(deletion_keys(F.col("text"))).alias("key")), "variants")
+    earliest = variants.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    members = scratch.save(variants.join(earliest.select("key", F.col("first.line").alias("first")), "key").select("key", place, "first"), "members")
+    scratch.drop("variants")
+
+    pairs = members.select(F.col("place.line").alias("line"), "first").distinct().where("line <> first")
+    written = lines.groupBy("line").agg(F.first("text").alias("text"))
+    both = pairs.join(written, "line").join(written.toDF("first", "first_text"), "first")
+    near = both.where(within_one_word(F.split("text", " "), F.split("first_text", " "))).select("line", F.col("first").alias("near_first"))
+    sure = members.join(near, (F.col("place.line") == F.col("line")) & (F.col("first") == F.col("near_first")), "left").where("place.line = first or near_first is not null")
+    return _later_lines(sure.select("key", "place"), scratch)
+
+
+def _later_lines(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines that go when lines are taken in order and one stays if no line under any of its keys has stayed.
+
+    members has the lines (place, with its hash in place.line) under each key. In every round the lines that
+    are first under all their keys stay, and the others under these keys go; what is left is looked at again.
+    """
+    gone, left, n = None, scratch.save(members, "undecided-0"), 0
+    while not left.isEmpty():
+        heads = left.groupBy("key").agg(F.min("place").alias("head"))
+        judged = left.join(heads, "key").groupBy("place").agg(F.bool_and(F.col("place") == F.col("head")).alias("stays"))
+        known = scratch.save(left.join(judged, "place"), f"judged-{n}")
+        taken = known.where("stays").select("key").distinct()
+        going = scratch.save(known.where("not stays").join(taken, "key", "left_semi").select("place").distinct(), f"going-{n}")
+        gone = going if gone is None else gone.union(going)
+        n += 1
+        left = scratch.save(known.where("not stays").join(going, "place", "left_anti").select("key", "place"), f"undecided-{n}")
+    return members.sparkSession.createDataFrame([], "line long") if gone is None else gone.select("place.line").distinct()
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text, ...) with repeated lines removed, and columns lines, exact_copies, near_copies.
 
     Of equal lines the one in the least doc_id, then the least position, stays; a line within one
-    word of an earlier line goes too. Blank lines stay. Null texts stay null. Rows with a null doc_id
-    pass unchanged and remove nothing; rows that share a doc_id count as one document. The three
+    word of an earlier line that stays goes too. Blank lines stay. Null texts stay null. Rows with a null
+    doc_id pass unchanged and remove nothing; of rows that share a doc_id, each keeps the places where any
+    of them has a line that stays. The three
     counts are of lines with a word: before, removed as exact copies, removed as near copies.
     """
     scratch = Scratch(spark, "line-dedup")
@@ -104,10 +130,10 @@ def dedup_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.trim("line") != "")
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     keyed = lines.select("doc_id", "pos", F.xxhash64("line").alias("a"), F.hash("line").alias("b"), words.alias("words"), F.when(words >= MIN_NEAR_WORDS, half_keys(F.col("line"), words)).alias("halves"))
-    firsts = keyed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "pos", "words", "halves")).alias("first")).select("first.*")
+    firsts = keyed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "pos", "words", "halves")).alias("first")).select(F.col("a").alias("line"), "first.*")
     firsts = scratch.save(firsts, "firsts")
     near = near_copies(texts, firsts, scratch).withColumn("near", F.lit(True))
-    stay = firsts.select("doc_id", "pos").join(near, ["doc_id", "pos"], "left").groupBy(F.col("doc_id").alias("_line_doc")).agg(
+    stay = firsts.select("line", "doc_id", "pos").join(near, "line", "left").groupBy(F.col("doc_id").alias("_line_doc")).agg(
         F.collect_set(F.when(F.col("near").isNull(), F.col("pos"))).alias("_stay"), F.count("near").alias("near_copies"))
 
     def rebuild(all_lines: Column) -> Column:

@@ -1,6 +1,7 @@
 """Near duplicates, repeated lines and shared passages against plain sequential versions."""
 
 import random
+import time
 import re
 from itertools import combinations
 
@@ -89,6 +90,50 @@ def one_word_apart(a, b):
     return len(b) - len(a) <= 1 and a[p + (len(a) == len(b)):] == b[p + 1:]
 
 
+def lines_in_order(texts):
+    """Take all lines in order and keep those that no kept line equals or, from eight words, nearly equals."""
+    seen, stayed, want = set(), [], []
+    for text in texts:
+        kept = []
+        for line in (text or "").split("\n"):
+            if not line.strip(" "):
+                kept.append(line)
+            elif line not in seen:
+                seen.add(line)
+                if len(line.split(" ")) < 8 or not any(len(x.split(" ")) >= 8 and one_word_apart(x, line) for x in stayed):
+                    stayed.append(line)
+                    kept.append(line)
+        want.append(None if text is None else "\n".join(kept))
+    return want
+
+
+def test_a_chain_of_near_lines_loses_only_copies_of_lines_that_stay(spark):
+    words = prose(random.Random(3), 9).split()
+    chain = [" ".join([f"new{j}" for j in range(i)] + words[i:]) for i in range(10)]
+    for texts in ([chain[i] for i in range(10)], ["\n".join(chain)], [chain[i] for i in (4, 5, 3, 0, 9, 8, 1, 2, 7, 6)]):
+        got = dedup_lines(spark, documents(spark, texts)).orderBy("doc_id").collect()
+        assert [r.text for r in got] == lines_in_order(texts)
+
+
+def test_rows_with_one_id_lose_no_line_of_their_own(spark):
+    line = prose(random.Random(3), 12)
+    rows = [(1, line), (2, "only here in the first of two rows with one id"), (2, line + " more")]
+    got = dedup_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.text for r in got.collect()} >= {line, rows[1][1]}
+
+
+def test_many_lines_in_one_text_take_no_longer_than_in_many(spark):
+    rng = random.Random(5)
+    lines = [prose(rng, 9) for _ in range(8000)]
+    lines += [f"{line} more" for line in lines[:4000]]
+    seconds = []
+    for texts in (["\n".join(lines[i : i + 30]) for i in range(0, len(lines), 30)], ["\n".join(lines)]):
+        began = time.perf_counter()
+        assert dedup_lines(spark, documents(spark, texts)).agg({"near_copies": "sum"}).first()[0] == 4000
+        seconds.append(time.perf_counter() - began)
+    assert seconds[1] < 3 * seconds[0]
+
+
 def test_line_dedup_matches_a_sequential_pass(spark):
     rng = random.Random(8)
     base = [prose(rng, n) for n in (3, 7, 8, 9, 15, 16, 17, 40)]
@@ -100,20 +145,9 @@ def test_line_dedup_matches_a_sequential_pass(spark):
             place = rng.randrange(len(w))
             lines.append(" ".join(rng.choice([w, w[:place] + w[place + 1:], w[:place] + ["new"] + w[place:], w[:place] + ["other"] + w[place + 1:]])))
         texts.append("\n".join([*lines, "", rng.choice(base)]))
-    seen, want = [], {}
-    for i, text in enumerate(texts, 1):
-        kept = []
-        for line in (text or "").split("\n"):
-            if not line.strip(" "):
-                kept.append(line)
-            elif line not in seen:
-                near = len(line.split(" ")) >= 8 and any(len(x.split(" ")) >= 8 and one_word_apart(x, line) for x in seen)
-                seen.append(line)
-                kept += [] if near else [line]
-        want[i] = None if text is None else "\n".join(kept)
     docs = documents(spark, texts)
     got = dedup_lines(spark, docs)
-    assert {r.doc_id: r.text for r in got.collect()} == want
+    assert [r.text for r in got.orderBy("doc_id").collect()] == lines_in_order(texts)
     assert set(docs.columns) <= set(got.columns)
 
 
