@@ -126,19 +126,3 @@ def strict(decoded_with_reason: DataFrame) -> DataFrame:
                F.raise_error(F.concat(F.lit("rejected message at seq "),
                                       F.col("seq").cast("string"),
                                       F.lit(": "), F.col("reason"))).cast("string")))
-
-
-def decode_customers(raw: DataFrame) -> DataFrame:
-    return decode(raw, feeds.CUSTOMERS)
-
-
-def decode_accounts(raw: DataFrame) -> DataFrame:
-    return decode(raw, feeds.ACCOUNTS)
-
-
-def decode_transactions(raw: DataFrame) -> DataFrame:
-    return decode(raw, feeds.TRANSACTIONS)
-
-
-def decode_visits(raw: DataFrame) -> DataFrame:
-    return decode(raw, feeds.VISITS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from acctflow.functions import parsing as P
 from acctflow.operators import decode as D
+from acctflow.operators import history as H
 from acctflow.operators import joins as J
 from acctflow.operators import reports as R
 from acctflow.operators import scoring as S
@@ -519,3 +520,30 @@ def customer_value_history(spark, base):
 def resent_messages(spark, base):
     """Message lines that a topic delivered more than once."""
     return SM.resent_messages({t: feeds.read_feed(spark, base, t) for t in feeds.TOPICS})
+
+
+def customer_versions(spark, base):
+    """Every version of each customer's details, with the arrivals between which it held."""
+    return H.customer_versions(customers(spark, base), _buckets(spark, base, feeds.CUSTOMERS))
+
+
+def customer_groups(spark, base):
+    """Customers connected through accounts that they shared or handed over."""
+    return H.customer_groups(accounts(spark, base))
+
+
+def unusual_transactions(spark, base):
+    """Transactions far outside the range of the 50 before them on their account."""
+    metrics = W.running_metrics(transactions(spark, base), window=H.COMPARED + 1, inputs=True,
+                                bucketing=_buckets(spark, base, feeds.TRANSACTIONS))
+    return H.unusual_amounts(metrics)
+
+
+def hourly_activity(spark, base):
+    """Visits, transactions, active accounts and new customers and accounts in every hour of arrival."""
+    return H.hourly_activity(customers(spark, base), accounts(spark, base), transactions(spark, base), visits(spark, base))
+
+
+def customers_by_state(spark, base):
+    """Customers, high-value customers and turnover of each state."""
+    return H.customers_by_state(upsert_customers(spark, base), customer_value_snapshot(spark, base), customer_turnover(spark, base))

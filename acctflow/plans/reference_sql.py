@@ -468,3 +468,41 @@ RESENT_MESSAGES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS topic, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS copies, value "
     f"FROM {t} WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1"
     for t in ("cust_feed", "acct_feed", "txn_feed", "visit_feed"))
+
+CUSTOMER_VERSIONS_SQL = _with("customers") + (
+    ", described AS (SELECT *, {'e': email, 'n': notify_preference, 's': state} AS details FROM customers), "
+    "compared AS (SELECT *, lag(details) OVER (PARTITION BY customer_id ORDER BY seq) AS former FROM described) "
+    "SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, email, notify_preference, state, seq AS from_seq, "
+    "lead(seq) OVER w AS to_seq, arrival_time AS from_time, lead(arrival_time) OVER w AS to_time "
+    "FROM compared WHERE former IS DISTINCT FROM details WINDOW w AS (PARTITION BY customer_id ORDER BY seq)")
+
+CUSTOMER_GROUPS_SQL = _with("accounts").replace("WITH", "WITH RECURSIVE", 1) + (
+    ", owned AS (SELECT DISTINCT account_id, customer_id FROM accounts), "
+    "links AS (SELECT DISTINCT a.customer_id, b.customer_id AS other FROM owned a JOIN owned b USING (account_id)), "
+    "reached AS (SELECT * FROM links UNION SELECT r.customer_id, l.other FROM reached r JOIN links l ON l.customer_id = r.other) "
+    "SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id")
+
+UNUSUAL_TRANSACTIONS_SQL = _with("transactions") + (
+    ", recent AS (SELECT *, count(*) OVER w AS n, sum(CAST(amount AS HUGEINT)) OVER w AS s, "
+    "sum(CAST(amount AS HUGEINT) * amount) OVER w AS q FROM transactions "
+    "WINDOW w AS (PARTITION BY account_id ORDER BY seq ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING)) "
+    "SELECT seq, account_id, amount, event_time, s / 50 AS previous_mean, sqrt(CAST(50 * q - s * s AS DOUBLE)) / 50 AS previous_deviation "
+    "FROM recent WHERE n = 50 AND (50 * CAST(amount AS HUGEINT) - s) * (50 * CAST(amount AS HUGEINT) - s) > 9 * (50 * q - s * s)")
+
+HOURLY_ACTIVITY_SQL = _with("customers", "accounts", "transactions", "visits") + (
+    ", arrived AS (SELECT arrival_time FROM customers UNION ALL SELECT arrival_time FROM accounts "
+    "UNION ALL SELECT arrival_time FROM transactions UNION ALL SELECT arrival_time FROM visits), "
+    "hours AS (SELECT unnest(generate_series(date_trunc('hour', min(arrival_time)), max(arrival_time), INTERVAL 1 HOUR)) AS h FROM arrived), "
+    "v AS (SELECT date_trunc('hour', arrival_time) AS h, sum(visit_count) AS visits FROM visits GROUP BY 1), "
+    "t AS (SELECT date_trunc('hour', arrival_time) AS h, count(*) AS n, sum(amount) AS total, count(DISTINCT account_id) AS active FROM transactions GROUP BY 1), "
+    "c AS (SELECT date_trunc('hour', first) AS h, count(*) AS n FROM (SELECT min(arrival_time) AS first FROM customers GROUP BY customer_id) GROUP BY 1), "
+    "a AS (SELECT date_trunc('hour', first) AS h, count(*) AS n FROM (SELECT min(arrival_time) AS first FROM accounts GROUP BY account_id) GROUP BY 1) "
+    "SELECT hours.h AS hour_start, CAST(coalesce(visits, 0) AS BIGINT) AS visit_total, coalesce(t.n, 0) AS transaction_count, "
+    "CAST(coalesce(total, 0) AS BIGINT) AS transaction_total, coalesce(active, 0) AS active_accounts, coalesce(c.n, 0) AS new_customers, "
+    "coalesce(a.n, 0) AS new_accounts FROM hours LEFT JOIN v USING (h) LEFT JOIN t USING (h) LEFT JOIN c USING (h) LEFT JOIN a USING (h)")
+
+CUSTOMERS_BY_STATE_SQL = (
+    "SELECT upper(trim(c.state, ' ')) AS state, count(*) AS customers, count(*) FILTER (WHERE value = 'HIGH') AS high_customers, "
+    "CAST(coalesce(sum(transaction_total), 0) AS BIGINT) AS transaction_total "
+    "FROM (" + CURRENT_CUSTOMERS_SQL + ") c JOIN (" + CUSTOMER_VALUE_SNAPSHOT_SQL + ") v USING (customer_id) "
+    "LEFT JOIN (" + CUSTOMER_TURNOVER_SQL + ") t USING (customer_id) GROUP BY 1")

@@ -1,7 +1,11 @@
-"""Rebuild of all stored tables from the recorded topics, in one batch run."""
+"""The stored tables, brought up to date or rebuilt from the recorded topics in one batch run.
+
+The tables are those that the streaming jobs keep. Adding the same messages again changes nothing.
+"""
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +14,61 @@ from pyspark.sql import functions as F
 from acctflow.operators import decode as D
 from acctflow.operators import scoring as S
 from acctflow.operators import tables as TB
+from acctflow.operators.recovery import recover_rejects
 from acctflow.operators.scan import seq_bucketing
+from acctflow.plans import batch
 from acctflow.session import scratch_path
 from acctflow.sources import feeds
+from acctflow.streaming import jobs
+from acctflow.streaming.scoring import customer_value_table
+from acctflow.streaming.stored import StoredTable
+
+
+def _add(spark: SparkSession, table: StoredTable, rows: DataFrame) -> DataFrame:
+    table.write(rows)
+    return table.read(spark).drop("seq")
+
+
+def upsert_customers(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The stored customers table (at ``path``, or a new one) with the last arrival of each customer."""
+    table = jobs.customers_table(path or scratch_path(spark, "customers"))
+    return _add(spark, table, batch.customers(spark, base).withColumnRenamed("event_time", "last_updated"))
+
+
+def upsert_accounts(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The stored accounts table with the last arrival of each account, owner changes included."""
+    table = jobs.accounts_table(path or scratch_path(spark, "accounts"))
+    return _add(spark, table, batch.accounts(spark, base).withColumnRenamed("event_time", "last_updated"))
+
+
+def upsert_customer_value(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The stored customer value table with the last score of each customer."""
+    table = customer_value_table(path or scratch_path(spark, "customer-value"))
+    return _add(spark, table, batch.customer_value_changes(spark, base))
+
+
+def append_transactions(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The stored transaction history with every accepted transaction, copies in the topic included."""
+    path = path or scratch_path(spark, "transactions")
+    jobs.append_missing(batch.transactions(spark, base), path)
+    return jobs.read_history(spark, path)
+
+
+def reject_recovery(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every rejected message with its reason and its repaired line, null where it stays lost.
+
+    Under ``path`` (or in a new folder) the recovered messages are written as feeds, each under its own
+    seq, so that the storing jobs can read the folder like any other; the lost ones go to ``rejects``.
+    """
+    path = path or scratch_path(spark, "recovered")
+    found = [S.materialize(recover_rejects(feeds.read_feed(spark, base, topic), topic)) for topic in feeds.TOPICS]
+    for topic, rows in zip(feeds.TOPICS, found):
+        recovered = rows.where("recovered_value is not null").withColumn("value", F.col("recovered_value"))
+        recovered.select(*feeds.FEED_COLUMNS).write.mode("overwrite").parquet(feeds.feed_path(path, topic))
+    everything = functools.reduce(DataFrame.unionByName, found)
+    lost = everything.where("recovered_value is null").select("topic", "seq", "value", "reason")
+    lost.write.mode("overwrite").parquet(os.path.join(path, "rejects"))
+    return everything.select("topic", "seq", "reason", "recovered_value")
 
 
 def rebuild_store(spark: SparkSession, base: str, store_path: str) -> DataFrame:

@@ -96,7 +96,7 @@ def transaction_storing(spark: SparkSession, base: str, mode: str = "rejects", f
     """Stream transactions and append every accepted one to the stored history."""
     f = _folders(spark, "transaction-storing", folder)
     jobs.store_transactions(_stream(spark, base, feeds.TRANSACTIONS, mode, f), f["out"], f["checkpoint"])
-    return spark.read.parquet(f["out"]).select("seq", "account_id", "amount", "last_updated")
+    return jobs.read_history(spark, f["out"])
 
 
 def _metrics(spark, base, with_accounts: bool, lines: bool = False, folder: str | None = None):
@@ -127,6 +127,13 @@ def transaction_report(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_transaction_lines(spark, _metrics(spark, base, False, lines=True)["lines"])
 
 
+def unusual_transactions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Transactions far outside the range of the 50 before them on their account, flagged as they arrive."""
+    f = _folders(spark, "unusual-transactions", folder)
+    jobs.run_unusual_transactions(_stream(spark, base, feeds.TRANSACTIONS, "rejects", f), f["out"], f["table"], f["checkpoint"])
+    return spark.read.parquet(f["out"]).drop(C.BATCH)
+
+
 def total_summing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The total summing job: accounts and transactions as one stream, a line for each ten records."""
     f = _folders(spark, "total-summing", folder)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from acctflow.operators import decode as D
 from acctflow.operators import reports as R
+from acctflow.operators.history import COMPARED, unusual_amounts
 from acctflow.operators.windows import VISIT_WINDOW, metrics_state, running_metrics
 from acctflow.streaming import common as C
 from acctflow.streaming.metrics import merged_events
@@ -131,32 +132,40 @@ def read_account_state(spark: SparkSession, checkpoint: str) -> DataFrame:
                         F.col("value.max.event_time").alias("event_time"))
 
 
+def append_missing(transactions: DataFrame, history_path: str) -> None:
+    """Append those transactions to the history whose ``seq`` it doesn't hold yet.
+
+    Stored rows are looked at only where the new ones reach back to their range of ``seq``.
+    """
+    spark = transactions.sparkSession
+    rows = transactions.select("seq", "account_id", "amount", F.col("event_time").alias("last_updated")).persist()
+    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+    missing = rows
+    if first is not None and C.exists(spark, history_path):
+        stored = spark.read.schema(rows.schema).parquet(history_path).select("seq").where(F.col("seq").between(first, last))
+        missing = rows.join(stored, "seq", "left_anti")
+        first = missing.agg(F.min("seq")).first()[0]
+    if first is not None:  # no other folder can begin with a row that was not stored
+        C.publish(missing, os.path.join(history_path, f"first_seq={first}"))
+    rows.unpersist()
+
+
 def store_transactions(transactions: DataFrame, history_path: str, checkpoint: str,
                        live: bool = False):
     """Append every accepted transaction to the history, each ``seq`` once.
 
     A retried micro-batch, or a replay of the whole topic under a new checkpoint, finds
-    its rows in the history and adds only those that are missing. Stored rows are looked
-    at only where the micro-batch reaches back to their range of ``seq``.
+    its rows in the history and adds only those that are missing.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("seq", "account_id", "amount", F.col("event_time").alias("last_updated")).persist()
-        first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-        if first is not None and C.exists(spark, history_path):
-            stored = spark.read.schema(rows.schema).parquet(history_path).select("seq").where(F.col("seq").between(first, last))
-            missing = rows.join(stored, "seq", "left_anti")
-            first = missing.agg(F.min("seq")).first()[0]
-        else:
-            missing = rows
-        if first is not None:  # no other folder can begin with a row that was not stored
-            C.publish(missing, os.path.join(history_path, f"first_seq={first}"))
-        rows.unpersist()
-
-    return C.run(transactions.writeStream.foreachBatch(write)
+    return C.run(transactions.writeStream.foreachBatch(lambda batch, batch_id: append_missing(batch, history_path))
                  .option("checkpointLocation", os.path.join(checkpoint, "history")), live=live)
 
 
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """All stored transactions."""
+    return spark.read.schema("seq long, account_id int, amount int, last_updated timestamp_ntz, first_seq long").parquet(history_path).drop("first_seq")
+
+
 def raw_scan(spark: SparkSession, path: str, out_path: str, checkpoint: str,
              max_files_per_trigger: int | None = None, live: bool = False):
     """Copy a feed stream, unchanged, to a Parquet folder tied to source progress."""
@@ -272,5 +281,24 @@ def run_account_metrics_batches(transactions: DataFrame, accounts: DataFrame | N
                  live=live)
 
 
+def run_unusual_transactions(transactions: DataFrame, out_path: str, state_path: str, checkpoint: str, live: bool = False):
+    """Flag transactions far outside their account's recent range as they arrive.
+
+    The last 50 amounts of each account are kept between micro-batches.
+    """
+    C.require_own_progress(transactions.sparkSession, out_path, checkpoint)
+    state = StoredTable(state_path, METRICS_STATE, ["account_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "account_id", "amount", "event_time").persist()
+        initial = state.before(rows, batch_id)
+        metrics = running_metrics(rows, window=COMPARED + 1, initial=initial, inputs=True)
+        unusual_amounts(metrics).write.mode("overwrite").parquet(os.path.join(out_path, f"{C.BATCH}={batch_id}"))
+        state.write(metrics_state(rows, None, initial, window=COMPARED + 1), batch_id)
+        rows.unpersist()
+
+    return C.run(transactions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), live=live)
+
+
 def read_transaction_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     return spark.read.schema("seq long, kind string, line string").csv(os.path.join(lines_path, "*"), sep="\t")

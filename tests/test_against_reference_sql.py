@@ -65,6 +65,11 @@ CASES = [
     (B.customer_turnover, R.CUSTOMER_TURNOVER_SQL),
     (B.customer_value_history, R.CUSTOMER_VALUE_HISTORY_SQL),
     (B.resent_messages, R.RESENT_MESSAGES_SQL),
+    (B.customer_versions, R.CUSTOMER_VERSIONS_SQL),
+    (B.customer_groups, R.CUSTOMER_GROUPS_SQL),
+    (B.unusual_transactions, R.UNUSUAL_TRANSACTIONS_SQL),
+    (B.hourly_activity, R.HOURLY_ACTIVITY_SQL),
+    (B.customers_by_state, R.CUSTOMERS_BY_STATE_SQL),
 ]
 
 
@@ -83,7 +88,7 @@ SCANNED = [(q, s) for q, s in CASES if q.__name__ in {
     "account_history", "running_total", "moving_average", "count_window_sum", "total_summing",
     "enrich_transactions", "unresolved_transactions", "customer_value_changes",
     "upsert_customer_value", "owner_moves", "late_transactions", "transaction_processing",
-    "customer_value_history", "account_activity_summary"}]
+    "customer_value_history", "account_activity_summary", "customer_versions", "unusual_transactions"}]
 
 
 @pytest.mark.parametrize("query,sql", SCANNED, ids=[q.__name__ for q, _ in SCANNED])

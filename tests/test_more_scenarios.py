@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from acctflow.operators import windows as W
 from acctflow.plans import batch as B
+from acctflow.plans import store
 from acctflow.plans import streams as ST
 from tests.feedrows import EPOCH, at, write_feeds
+from tests.streamcheck import assert_same_rows
 from tests.test_scenarios import collect, t
 
 DAY = 86_400
@@ -89,3 +91,49 @@ def test_long_amount_lists_come_in_chunks(spark):
     chunks = {r.chunk: r.inputs for r in listed.where("account_id = 1").collect()}
     assert [x for c in sorted(chunks) for x in chunks[c]] == [i for i in range(1000) if i != 500]
     assert {len(v) for c, v in chunks.items() if c < max(chunks)} == {64}
+
+
+def test_recovered_messages_can_be_stored(spark, tmp_path):
+    lines = {
+        "cust_feed": [f" 5.0 ,a@x,True,NY,{at(1)}", f"99999999999,a@x,True,NY,{at(1)}", None],
+        "acct_feed": [f'7,5,"moved, at last, to",{at(1)}', "7,5"],
+        "txn_feed": ["7,30,2024-01-01 10:00:00.5", f"7,30.5,{at(1)}", "7,+30,2024-02-30T10:00Z"],
+        "visit_feed": ["4.00,2024-01-01 10:00:00Z", "4,2024-01-01T10:00:00"],
+    }
+    events = {topic: [(10 * n + i, line) for i, line in enumerate(rows)] for n, (topic, rows) in enumerate(lines.items())}
+    base = write_feeds(spark, f"{tmp_path}/base", events)
+    got = {r.seq: r.recovered_value for r in store.reject_recovery(spark, base, f"{tmp_path}/again").collect()}
+    assert got == {0: f"5,a@x,True,NY,{at(1)}", 1: None, 2: None, 10: f'7,5,"moved; at last; to",{at(1)}', 11: None,
+                   20: "7,30,2024-01-01T10:00:00.5Z", 21: None, 22: None, 30: "4,2024-01-01T10:00:00Z", 31: None}
+    assert collect(spark.read.parquet(f"{tmp_path}/again/rejects"), "seq", "reason") == [
+        (1, "integer"), (2, "null"), (11, "field_count"), (21, "integer"), (22, "time"), (31, "time")]
+    table = f"{tmp_path}/accounts"
+    assert store.upsert_accounts(spark, base, table).count() == 0
+    assert collect(store.upsert_accounts(spark, f"{tmp_path}/again", table), "account_id", "message") == [(7, '"moved; at last; to"')]
+
+
+def test_stored_tables_take_the_same_messages_twice(spark, base, tmp_path):
+    for name, key in (("upsert_customers", "customer_id"), ("upsert_accounts", "account_id"), ("upsert_customer_value", "customer_id"), ("append_transactions", "seq")):
+        wanted = getattr(B, name)(spark, base)
+        for _ in range(2):
+            assert_same_rows(getattr(store, name)(spark, base, f"{tmp_path}/{name}"), wanted)
+
+
+def test_long_chains_of_customers_are_one_group(spark, tmp_path):
+    """Account i passes from one customer to the next; the ids jump up and down along the chain."""
+    ids = [(i * 37) % 101 + 1 for i in range(101)]
+    lines = [f"{i},{c},x,{at(i)}" for i, pair in enumerate(zip(ids, ids[1:])) for c in pair] + [f"900,500,x,{at(1)}"]
+    base = write_feeds(spark, str(tmp_path), {"acct_feed": list(enumerate(lines))})
+    assert {tuple(r) for r in B.customer_groups(spark, base).collect()} == {(c, 1, 101) for c in ids} | {(500, 500, 1)}
+
+
+def test_amounts_at_exactly_three_deviations_are_usual(spark, tmp_path):
+    """Fifty amounts with mean 0 and deviation 10, then 30 and 31; and fifty equal ones at the edge of 32 bits."""
+    most = 2 ** 31 - 1
+    usual = [10, -10] * 25
+    lines = [f"1,{v},{at(i)}" for i, v in enumerate([*usual, 30])] + [f"2,{v},{at(i)}" for i, v in enumerate([*usual, 31])]
+    lines += [f"3,{v},{at(i)}" for i, v in enumerate([most] * 50 + [most - 1, -most])] + [f"4,{v},{at(i)}" for i, v in enumerate([7] * 49 + [99])]
+    base = write_feeds(spark, str(tmp_path), {"txn_feed": list(enumerate(lines))})
+    want = [(2, 31), (3, -most), (3, most - 1)]
+    assert collect(B.unusual_transactions(spark, base), "account_id", "amount") == want
+    assert collect(ST.unusual_transactions(spark, base), "account_id", "amount") == want
