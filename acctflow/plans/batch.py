@@ -8,13 +8,14 @@ operators of :mod:`acctflow.operators` and read whole tables.
 from __future__ import annotations
 
 import functools
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctflow.functions import parsing as P
 from acctflow.operators import decode as D
+from acctflow.operators import forecast as FC
 from acctflow.operators import history as H
 from acctflow.operators import joins as J
 from acctflow.operators import reports as R
@@ -27,6 +28,8 @@ from acctflow.session import scratch_path
 from acctflow.sources import feeds
 
 AS_OF_CUTOFF = datetime(2026, 3, 9, tzinfo=timezone.utc)
+FORECAST_CUTOFF = datetime(2026, 3, 12, tzinfo=timezone.utc)
+FORECAST_HORIZON = timedelta(days=3)
 
 
 def _buckets(spark: SparkSession, base: str, *topics: str, column: str = "seq"):
@@ -547,3 +550,8 @@ def hourly_activity(spark, base):
 def customers_by_state(spark, base):
     """Customers, high-value customers and turnover of each state."""
     return H.customers_by_state(upsert_customers(spark, base), customer_value_snapshot(spark, base), customer_turnover(spark, base))
+
+
+def customer_value_forecast(spark, base, cutoff: datetime = FORECAST_CUTOFF, horizon: timedelta = FORECAST_HORIZON):
+    """Each customer's value at ``cutoff`` and the chance that it is HIGH one ``horizon`` later."""
+    return FC.forecast_values(customers(spark, base), accounts(spark, base), transactions(spark, base), cutoff, horizon)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from acctflow.operators import decode as D
 from acctflow.operators import joins as J
-from acctflow.operators import reports as R
 from acctflow.operators import scoring as S
 from acctflow.plans import batch
 from acctflow.session import scratch_path
