@@ -40,6 +40,9 @@ NO_ENDS = hashlib.sha256().hexdigest()
 PARTS = ("part string, skeleton_node int, shard int, piece int, conv_id long, depth int, parent_conv_id long, n_convs long, "
          "n_children long, n_leaves long, saved_tokens long, last_bytes long, ends string")
 
+TOP = ("skeleton_node int, conv_id long, depth int, parent_conv_id long, n_convs long, "
+       "n_children long, n_leaves long, saved_tokens long, ends string")
+
 
 class Skeleton(NamedTuple):
     """The trie of the splitter paths; nodes[i][d] is the number of splitter i's node at depth d, 0 the root."""
@@ -249,7 +252,7 @@ def prefix_trie(spark: SparkSession, turns: DataFrame, ids: DataFrame | None = N
     shared = spark.sparkContext.broadcast(skeleton)
     dealt = paths.mapInArrow(_deal(shared), "conv_id long, path binary, sizes array<int>, shard int").repartition(shards, "shard")
     parts = scratch.save(dealt.sortWithinPartitions("shard", "path", "conv_id").mapInArrow(_walk(shared), PARTS), "parts")
-    top = spark.createDataFrame(_join_skeleton(parts, skeleton), "skeleton_node int, conv_id long, depth int, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends string")
+    top = spark.createDataFrame(_join_skeleton(parts, skeleton), TOP)
     columns = ["conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.col("ends").alias("ends_sha256")]
     least = F.broadcast(top.select("skeleton_node", F.col("conv_id").alias("_parent")))
     finished = parts.where("part = 'node'").join(least, "skeleton_node", "left").withColumn("parent_conv_id", F.coalesce("_parent", "parent_conv_id"))
@@ -272,4 +275,5 @@ def _join_skeleton(parts: DataFrame, skeleton: Skeleton) -> list[tuple]:
             parent["n_children"] += 1
             parent["n_leaves"] += node["n_leaves"]
             parent["saved_tokens"] += node["saved_tokens"]
-    return [(n, x["conv_id"], x["depth"], nodes[skeleton.parents[n]]["conv_id"] if n else None, x["n_convs"], x["n_children"], x["n_leaves"], x["saved_tokens"], ends.get(n, NO_ENDS)) for n, x in nodes.items()]
+    return [(n, x["conv_id"], x["depth"], nodes[skeleton.parents[n]]["conv_id"] if n else None,
+             *(x[c] for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")), ends.get(n, NO_ENDS)) for n, x in nodes.items()]

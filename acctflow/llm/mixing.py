@@ -49,7 +49,8 @@ def target_words(sources: DataFrame, weights: tuple[float, ...], share: float, m
     everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = Window.orderBy(F.col("source").asc_nulls_last())
     numbered = sources.withColumn("source_no", F.row_number().over(ordered) - 1)
-    rows = numbered.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), F.col("source_no") % len(weights) + 1)).withColumn("limit", F.col("source_size") * float(most_repeats))
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), F.col("source_no") % len(weights) + 1)
+    rows = numbered.select("*", weight.alias("weight"), (F.col("source_size") * float(most_repeats)).alias("limit"))
     by_limit = Window.orderBy(F.col("limit") / F.col("weight"), "source_no")
     before = F.coalesce(F.sum("limit").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     rest = F.sum("weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing))
@@ -83,9 +84,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
 
     block = lambda word: F.floor(word / block_words)
     last = F.col("first_word") + F.col("size") - 1
-    cut = documents.where("size > 0").select("source_no", "doc_id", "first_word", "size", F.explode(F.sequence(block(F.col("first_word")), block(last))).alias("block"))
+    cut = documents.where("size > 0").select("source_no", "doc_id", "first_word", "size",
+                                             F.explode(F.sequence(block(F.col("first_word")), block(last))).alias("block"))
     start = F.greatest(F.col("block") * block_words - F.col("first_word"), F.lit(0))
-    blocks = cut.select("source_no", "block", "doc_id", "first_word", start.alias("start"), (F.least(F.col("size"), (F.col("block") + 1) * block_words - F.col("first_word")) - start).alias("length"))
+    blocks = cut.select("source_no", "block", "doc_id", "first_word", start.alias("start"),
+                        (F.least(F.col("size"), (F.col("block") + 1) * block_words - F.col("first_word")) - start).alias("length"))
 
     number = F.ceil(F.col("source_size") / block_words)
     slots = F.round(F.col("target") * number / F.col("source_size")).cast("long")
@@ -125,6 +128,12 @@ def piece_texts(mix: Mix, docs: DataFrame) -> DataFrame:
     listed = mix.documents.where("size > 0").join(listed, ["source_no", "first_word"]).select(F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest"), "pieces")
     texts = _sized(docs).where("size > 0").dropDuplicates(["doc_id", "digest"])
     met = texts.join(listed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("digest") == F.col("_digest")))
-    cut = lambda words: F.transform("pieces", lambda p: F.struct(p["shard"].alias("shard"), p["slot"].alias("slot"), p["start"].alias("start"), F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["length"].cast("int")), " ").alias("text")))
+
+    def cut(words: Column) -> Column:
+        def piece(p: Column) -> Column:
+            text = F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["length"].cast("int")), " ")
+            return F.struct(*[p[c].alias(c) for c in ("shard", "slot", "start")], text.alias("text"))
+        return F.transform("pieces", piece)
+
     split = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), cut)  # names the words, so that each text is split once
     return met.select("doc_id", F.explode(split[0]).alias("p")).select("p.shard", "p.slot", "doc_id", "p.start", "p.text")

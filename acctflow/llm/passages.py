@@ -42,7 +42,7 @@ def _sliding(values: np.ndarray, size: int, choose) -> np.ndarray:
 
 
 def paragraphs(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word, content hash and band minima of each paragraph, each content once per text."""
+    """Text number, first word, content hash and band keys of each paragraph, each content once per text."""
     h = words.hashes
     span = PARAGRAPH - SHINGLE + 1
     if len(h) < PARAGRAPH + ANCHORS:
@@ -71,8 +71,10 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, data, offsets in W.text_chunks(batch.column("text")):
             text, place, content, bands = paragraphs(W.words_of(data, offsets))
-            numbers = [pa.array(x.view(np.int64)) for x in (content, *np.ascontiguousarray(bands.T))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(first + text)), pa.array(place.astype(np.int32)), *numbers], ["doc_id", "start", "content", *(f"band{b}" for b in range(BANDS))])
+            text, place, content = (np.repeat(x, BANDS) for x in (text, place, content))
+            keys = W.mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64)).reshape(-1)
+            columns = [pa.array(place.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (content, keys))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(first + text)), *columns], ["doc_id", "start", "content", "key"])
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,15 +98,17 @@ def only_near(docs: DataFrame, ids: DataFrame, slots: int = 1 << 20) -> DataFram
     return docs.join(F.broadcast(ids.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
 
 
-def near_groups(texts: DataFrame, contents: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
-    """Groups (node, component) of paragraph contents joined by a Jaccard similarity of at least `threshold`."""
+def near_groups(texts: DataFrame, contents: DataFrame, keys: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
+    """Groups (node, component) of paragraph contents joined by a Jaccard similarity of at least `threshold`.
+
+    keys has the content under each band key, and the least document that holds it.
+    """
     def read_sets(ids: DataFrame) -> DataFrame:
         wanted = contents.join(ids, F.col("content") == F.col("id")).groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "content")).alias("wanted"))
         wanted = scratch.save(wanted, "wanted")
         sets = only_near(texts, wanted).join(wanted, "doc_id").select("text", "wanted").mapInArrow(_read_sets, "content long, shingles array<long>")
         return sets.select(F.col("content").alias("id"), F.array_distinct("shingles").alias("members_set"))
 
-    keys = contents.select("content", F.col("first.doc_id").alias("holder"), F.explode(F.array(*[F.xxhash64(F.lit(b), f"band{b}") for b in range(BANDS)])).alias("key"))
     hubs = keys.groupBy("key").agg(F.min("holder").alias("hub_holder"), F.max("holder").alias("other"), F.min_by("content", F.struct("holder", "content")).alias("hub"), F.count("*").alias("members")).where("hub_holder <> other")
     hubs = scratch.save(hubs.select("key", "hub", "hub_holder", "members"), "hubs")
     pairs = keys.join(hubs, "key").where("holder <> hub_holder").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct()
@@ -126,18 +130,20 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, threshold: float = 0
     """
     scratch = Scratch(spark, "passages")
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bands = [f"band{b}" for b in range(BANDS)]
-    found = scratch.save(texts.mapInArrow(_find, "doc_id long, start int, content long, " + ", ".join(f"{b} long" for b in bands)), "paragraphs")
-    contents = found.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"), *[F.min(b).alias(b) for b in bands])
-    contents = scratch.save(contents, "contents")
-
-    groups = near_groups(texts, contents, scratch, threshold)
+    # One shuffle by key serves both sides of this join. Nothing is stored of paragraphs that no other document resembles.
+    found = texts.mapInArrow(_find, "doc_id long, start int, content long, key long").repartition("key")
+    several = found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most").select("key")
+    found = scratch.save(found.join(several, "key"), "paragraphs")
+    contents = scratch.save(found.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")), "contents")
+    keys = found.groupBy("key", "content").agg(F.min("doc_id").alias("holder"))
+
+    groups = near_groups(texts, contents, keys, scratch, threshold)
     grouped = contents.join(groups, F.col("content") == F.col("node"), "left").where("node is not null or first.doc_id <> last")
     grouped = grouped.select("content", F.coalesce("component", "content").alias("passage"), F.col("first.doc_id").alias("first_doc"), "last")
     spread = grouped.groupBy("passage").agg(F.min("first_doc").alias("keeper"), F.max("last").alias("last")).where("keeper <> last")
     shared = scratch.save(grouped.select("content", "passage").join(spread.select("passage", "keeper"), "passage"), "shared")
 
-    copies = found.select("doc_id", "start", "content").join(shared, "content")
+    copies = found.select("doc_id", "start", "content").distinct().join(shared, "content")
     listed = copies.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "passage", (F.col("doc_id") != F.col("keeper")).alias("remove")))).alias("passages"))
     removed = F.filter("passages", lambda p: p["remove"])
     words = F.aggregate(removed, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), lambda s, p: F.struct((p["start"] + PARAGRAPH).alias("end"), (s["words"] + F.least(F.lit(PARAGRAPH), p["start"] + PARAGRAPH - s["end"])).alias("words")))["words"]
