@@ -1,13 +1,17 @@
 """Find test items of benchmarks in training texts.
 
-The items form a BM25 inverted index. Every passage of every text is a query; block-max WAND
-skips the blocks of items whose best possible score stays below the threshold, and the items
-of the other blocks are scored exactly. What scores high enough is verified: most three-word
-sequences of the item's question, and of its answer, must stand in the passage.
+The items form a BM25 inverted index. Every passage of every text is a query, searched by block-max
+WAND: passages in which no block of items could reach the threshold are passed over at once, and in
+the others the posting lists are walked from pivot to pivot, so that only items whose bounds reach the
+threshold are scored. What scores high enough is verified: most three-word sequences of the item's
+question, and of its answer, must stand in the passage.
+
+An item of a few words says too little for a score; it is looked for as a whole sequence of words.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,8 +26,9 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS, PART_ITEMS = 8, 1024
 #: Items held in memory in one pass over the texts; more items take more passes.
 PASS_ITEMS = 50_000
-#: Items with fewer words occur by chance and are left out.
-MIN_ITEM_WORDS = 6
+#: Items with fewer words than MIN_SCORED are looked for as exact sequences. Those with fewer than
+#: MIN_ITEM_WORDS stand in ordinary texts by chance and are left out.
+MIN_SCORED, MIN_ITEM_WORDS = 6, 3
 
 MATCHES = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -43,10 +48,49 @@ class Index(NamedTuple):
     span: int
 
 
-def build_index(ids: list[int], texts: list[str]) -> Index | None:
-    """Index of the items with enough words. An impact is a term's share in the item's score against itself."""
-    words = [W.words_of(d, o, W.PUNCTUATION).hashes for _, _, d, o in (next(W.text_chunks(pa.array([t], pa.string()))) for t in texts)]
-    kept = [i for i, w in enumerate(words) if len(w) >= MIN_ITEM_WORDS]
+class ShortItems(NamedTuple):
+    """Items of one number of words: the sorted hashes of their sequences, and their ids in that order."""
+
+    size: int
+    hashes: np.ndarray
+    ids: np.ndarray
+
+
+def item_words(texts: list[str]) -> list[np.ndarray]:
+    return [W.words_of(d, o, W.PUNCTUATION, characters=True).hashes for t in texts for _, _, d, o in W.text_chunks(pa.array([t], pa.string()))]
+
+
+def _joined(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the `size` words from each place on."""
+    return W.mix(sum((words[j : len(words) - size + 1 + j] * np.uint64(2 * j + 3) for j in range(size)), np.uint64(size)))
+
+
+def short_items(ids: list[int], words: list[np.ndarray]) -> list[ShortItems]:
+    """The items that are too short for a score, by their number of words."""
+    found = []
+    for size in range(MIN_ITEM_WORDS, MIN_SCORED):
+        own = [i for i, w in enumerate(words) if len(w) == size]
+        if own:
+            hashes = np.concatenate([_joined(words[i], size) for i in own])
+            order = np.argsort(hashes, kind="stable")
+            found.append(ShortItems(size, hashes[order], np.array(ids, np.int64)[own][order]))
+    return found
+
+
+def search_short(items: ShortItems, words: W.Words) -> Iterator[tuple[int, int]]:
+    """(text, item id) of every item that stands in a text word for word."""
+    if len(words.hashes) < items.size:
+        return
+    here = _joined(words.hashes, items.size)
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    first, end = (np.searchsorted(items.hashes, here, side) for side in ("left", "right"))
+    for at in np.flatnonzero((first < end) & (text[: len(here)] == text[items.size - 1 :])).tolist():
+        yield from ((int(text[at]), item) for item in items.ids[first[at] : end[at]].tolist())
+
+
+def build_index(ids: list[int], words: list[np.ndarray]) -> Index | None:
+    """Index of the items with enough words for a score. An impact is a term's share in the item's score against itself."""
+    kept = [i for i, w in enumerate(words) if len(w) >= MIN_SCORED]
     if not kept:
         return None
     ids, words = [ids[i] for i in kept], [words[i] for i in kept]
@@ -82,6 +126,46 @@ def _runs(first: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(n.sum()) + np.repeat(first[terms] - (np.cumsum(n) - n), n), np.repeat(np.arange(len(terms)), n)
 
 
+def walk_postings(index: Index, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+    """(item, score) of all items that score at least `threshold` for the terms, by block-max WAND.
+
+    Lists are kept in the order of their current items. The pivot is the first item at which the greatest
+    impacts of the lists up to it could reach the threshold; no earlier item can. If the maxima of the pivot's
+    blocks don't reach it either, all lists up to there leave these blocks.
+    """
+    lists = []
+    for t in terms.tolist():
+        a, b, c, d = index.item_first[t], index.item_first[t + 1], index.block_first[t], index.block_first[t + 1]
+        blocks = dict(zip(index.blocks[c:d].tolist(), index.block_impacts[c:d].tolist()))
+        lists.append([index.items[a:b].tolist(), index.impacts[a:b].tolist(), 0, blocks, max(blocks.values())])
+    found, enough = [], threshold - 1e-9
+    while True:
+        lists = sorted((x for x in lists if x[2] < len(x[0])), key=lambda x: x[0][x[2]])
+        bound, pivot = 0.0, None
+        for n, (items, _, at, _, most) in enumerate(lists):
+            bound += most
+            if bound >= enough:
+                pivot = items[at]
+                break
+        if pivot is None:
+            return found
+        while n + 1 < len(lists) and lists[n + 1][0][lists[n + 1][2]] == pivot:
+            n += 1
+        block = pivot // BLOCK_ITEMS
+        if sum(x[3].get(block, 0.0) for x in lists[: n + 1]) < enough:
+            target = (block + 1) * BLOCK_ITEMS  # lists further on may still hold items of this block
+            target = min(target, lists[n + 1][0][lists[n + 1][2]]) if n + 1 < len(lists) else target
+        elif lists[0][0][lists[0][2]] == pivot:
+            score = sum(x[1][x[2]] for x in lists[: n + 1])
+            if score >= enough:
+                found.append((pivot, score))
+            target = pivot + 1
+        else:
+            target = pivot
+        for x in lists[: n + 1]:
+            x[2] = bisect_left(x[0], target, x[2])
+
+
 def search(index: Index, words: W.Words, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
     """(text, item, score, question overlap, answer overlap) of the verified matches in each passage.
 
@@ -103,22 +187,17 @@ def search(index: Index, words: W.Words, threshold: float, overlap: float) -> It
     posting, source = _runs(index.block_first, term)
     best = np.bincount(where[source] * blocks + index.blocks[posting], index.block_impacts[posting], len(owner) * blocks).reshape(-1, blocks)
     best[:-1][follows[:-1]] += best[1:][follows[:-1]]
-    passages, in_block = np.nonzero(best >= threshold)
     edges = np.searchsorted(where, np.arange(len(owner) + 2))
-    for p in np.unique(passages).tolist():
-        terms = np.unique(term[edges[p] : edges[p + 1 + bool(follows[p])]])
-        posting, _ = _runs(index.item_first, terms)
-        possible = np.isin(index.items[posting] // BLOCK_ITEMS, in_block[passages == p])
-        scores = np.bincount(index.items[posting][possible], index.impacts[posting][possible])
-        found = np.flatnonzero(scores >= threshold)
-        if len(found):
+    for p in np.flatnonzero((best >= threshold - 1e-9).any(axis=1)).tolist():
+        found = walk_postings(index, np.unique(term[edges[p] : edges[p + 1 + bool(follows[p])]]), threshold)
+        if found:
             i = int(owner[p])
             start = int(begin[i] + (p - base[i]) * index.span)
             there = _sequences(words.hashes[start : min(start + 2 * index.span, int(words.bounds[i + 1]))])
-            for item in found.tolist():
+            for item, score in found:
                 question, answer = (float(np.isin(x, there).mean()) if len(x) else 1.0 for x in index.parts[item])
                 if min(question, answer) >= overlap:
-                    yield i, item, float(scores[item]), question, answer
+                    yield i, item, score, question, answer
 
 
 def find_benchmark_items(spark: SparkSession, docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.6) -> DataFrame:
@@ -126,8 +205,10 @@ def find_benchmark_items(spark: SparkSession, docs: DataFrame, items: DataFrame,
 
     docs has doc_id and text, items has item_id and text. score is the passage's BM25 score over the
     item's score against itself; threshold bounds it and overlap bounds both shares of three-word
-    sequences. Letter case and punctuation don't matter. Null and empty texts match nothing, and
-    items under MIN_ITEM_WORDS words are left out. Rows that share a doc_id are reported once.
+    sequences. Letter case and punctuation don't matter, and each character of a script without spaces
+    is a word. Items of MIN_ITEM_WORDS to MIN_SCORED - 1 words are found where they stand word for word, with
+    a score of 1; shorter ones are left out. Null and empty texts match nothing. Rows that share a doc_id are
+    reported once.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     passes = items.count() // PASS_ITEMS + 1
@@ -135,21 +216,26 @@ def find_benchmark_items(spark: SparkSession, docs: DataFrame, items: DataFrame,
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == n).orderBy("item_id").collect()
         parts = [rows[i : i + PART_ITEMS] for i in range(0, len(rows), PART_ITEMS)]
-        indexes = [x for x in (build_index([r[0] for r in part], [r[1] for r in part]) for part in parts) if x]
-        if indexes:
-            shared = spark.sparkContext.broadcast(indexes)
+        items_of_pass = [([r[0] for r in part], item_words([r[1] for r in part])) for part in parts]
+        indexes = [x for x in (build_index(*p) for p in items_of_pass) if x]
+        short = [x for p in items_of_pass for x in short_items(*p)]
+        if indexes or short:
+            shared = spark.sparkContext.broadcast((indexes, short))
             found = found.union(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_searcher(shared, threshold, overlap), MATCHES))
     return found.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")))
 
 
 def _searcher(shared, threshold: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes, short = shared.value
         for batch in batches:
             rows = []
             for first, _, data, offsets in W.text_chunks(batch.column("text")):
-                words = W.words_of(data, offsets, W.PUNCTUATION)
-                for index in shared.value if len(words.hashes) else ():
+                words = W.words_of(data, offsets, W.PUNCTUATION, characters=True)
+                for index in indexes if len(words.hashes) else ():
                     rows += [(first + i, index.ids[item], *rest) for i, item, *rest in search(index, words, threshold, overlap)]
+                for items in short:
+                    rows += [(first + i, item, 1.0, 1.0, 1.0) for i, item in set(search_short(items, words))]
             columns = list(zip(*rows)) or [[]] * 5
             numbers = [pa.array(x, kind) for x, kind in zip(columns[1:], (pa.int64(), *[pa.float64()] * 3))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(columns[0], pa.int64())), *numbers], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])

@@ -101,7 +101,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
     drawn = drawn.select(
         "source_no", F.pmod(F.xxhash64(F.lit("shard"), *key, "draw"), F.lit(shards)).alias("shard"), F.xxhash64(F.lit("slot"), *key, "draw").alias("slot"),
         permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), *key, F.floor(F.col("draw") / F.col("blocks"))).alias("block"))
-    pieces = drawn.join(blocks, ["source_no", "block"]).select("shard", "slot", "source_no", "doc_id", "first_word", "start", "length")
+    # The slots are made from a few rows, so Spark takes them for a small table; the hint keeps it from broadcasting them.
+    pieces = drawn.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "slot", "source_no", "doc_id", "first_word", "start", "length")
     return Mix(documents, pieces)
 
 

@@ -3,7 +3,8 @@
 A shared passage begins at any word and need not follow line breaks, so paragraphs are cut by
 content: one of PARAGRAPH words starts at every place whose five-word sequence has the least hash
 among ANCHORS places in a row. Every passage of PARAGRAPH + ANCHORS - 1 words or more
-therefore gives all its holders at least one paragraph in common, word for word.
+therefore gives all its holders at least one paragraph in common, word for word. A text too short for
+any paragraph is one as a whole.
 
 Paragraphs are compared by content first, then by MinHash bands: those that share a band's minima
 are paired with the least of them, their exact Jaccard similarity is verified, and connected
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.llm import words as W
@@ -67,10 +68,21 @@ def paragraphs(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return text[chosen], place[chosen], content, W.band_keys(np.column_stack(minima), ROWS)
 
 
+def whole_texts(words: W.Words, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The same for each text with words that isn't in `cut`, as one paragraph of n words; its first word is given as -n."""
+    left = np.setdiff1d(np.flatnonzero(words.counts), cut)
+    values, counts = W.shingles(words, SHINGLE)
+    sets, sizes = W.distinct_sets(values[np.isin(np.repeat(np.arange(len(counts)), counts), left)], counts[left])
+    content = W.mix(np.add.reduceat(W.mix(sets), np.cumsum(sizes) - sizes)) if len(left) else np.zeros(0, np.uint64)
+    return left, -words.counts[left], content, W.band_keys(W.minima(sets, sizes, BANDS * ROWS), ROWS)
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, data, offsets in W.text_chunks(batch.column("text")):
-            text, place, content, bands = paragraphs(W.words_of(data, offsets))
+            words = W.words_of(data, offsets)
+            found = paragraphs(words)
+            text, place, content, bands = (np.concatenate(x) for x in zip(found, whole_texts(words, found[0])))
             text, place, content = (np.repeat(x, BANDS) for x in (text, place, content))
             keys = W.mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64)).reshape(-1)
             columns = [pa.array(place.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (content, keys))]
@@ -84,9 +96,13 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, counts = W.shingles(W.words_of(data, offsets), SHINGLE)
             wanted = batch.column("wanted").slice(first, end - first)
             flat = wanted.flatten()
-            at = np.repeat(np.cumsum(counts) - counts, np.diff(wanted.offsets.to_numpy())) + flat.field("start").to_numpy()
-            sets = values[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-            yield pa.RecordBatch.from_arrays([flat.field("content"), W.list_column(sets.view(np.int64), pa.int64())], ["content", "shingles"])
+            text, start = np.repeat(np.arange(end - first), np.diff(wanted.offsets.to_numpy())), flat.field("start").to_numpy()
+            at = (np.cumsum(counts) - counts)[text] + np.maximum(start, 0)
+            size = np.where(start < 0, counts[text], PARAGRAPH - SHINGLE + 1)
+            bounds = np.concatenate(([0], np.cumsum(size)))
+            sets = values[np.arange(bounds[-1]) + np.repeat(at - bounds[:-1], size)]
+            shingles = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([flat.field("content"), shingles], ["content", "shingles"])
 
 
 def only_near(docs: DataFrame, ids: DataFrame, slots: int = 1 << 20) -> DataFrame:
@@ -123,10 +139,11 @@ def near_groups(texts: DataFrame, contents: DataFrame, keys: DataFrame, scratch:
 def repeated_passages(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Rows (doc_id, repeated_words, passages) of the documents that share a passage with another one.
 
-    passages lists the shared paragraphs in order: first word (from 0), group, and whether it is a
+    passages lists the shared paragraphs in order: first word (from 0), number of words, group, and whether it is a
     later copy to remove; the copy in the least doc_id of a group stays. repeated_words is the number of words
-    in those to remove, overlaps counted once. Repeats inside one document don't count. Null
-    texts, short texts and rows without a doc_id share nothing; rows with one doc_id are one document.
+    in those to remove, overlaps counted once. Repeats inside one document don't count. A text too short for a
+    paragraph is compared as a whole with others of its kind. Null and
+    blank texts and rows without a doc_id share nothing; rows with one doc_id are one document.
     """
     scratch = Scratch(spark, "passages")
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -144,7 +161,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, threshold: float = 0
     shared = scratch.save(grouped.select("content", "passage").join(spread.select("passage", "keeper"), "passage"), "shared")
 
     copies = found.select("doc_id", "start", "content").distinct().join(shared, "content")
-    listed = copies.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "passage", (F.col("doc_id") != F.col("keeper")).alias("remove")))).alias("passages"))
+    size = F.when(F.col("start") < 0, -F.col("start")).otherwise(PARAGRAPH)
+    passage = F.struct(F.greatest("start", F.lit(0)).alias("start"), size.alias("words"), "passage", (F.col("doc_id") != F.col("keeper")).alias("remove"))
+    listed = copies.groupBy("doc_id").agg(F.array_sort(F.collect_set(passage)).alias("passages"))
     removed = F.filter("passages", lambda p: p["remove"])
-    words = F.aggregate(removed, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), lambda s, p: F.struct((p["start"] + PARAGRAPH).alias("end"), (s["words"] + F.least(F.lit(PARAGRAPH), p["start"] + PARAGRAPH - s["end"])).alias("words")))["words"]
+
+    def add(s: Column, p: Column) -> Column:
+        end = F.greatest(s["end"], p["start"] + p["words"])
+        return F.struct(end.alias("end"), (s["words"] + F.least(p["words"], end - s["end"])).alias("words"))
+
+    words = F.aggregate(removed, F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")), add)["words"]
     return listed.select("doc_id", words.cast("long").alias("repeated_words"), "passages")

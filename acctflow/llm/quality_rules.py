@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from acctflow.llm.line_dedup import let
 
 SPACES = r"[\x20\x09-\x0D]"
+#: Tasks that try the rules on the sample.
+SAMPLE_TASKS = 4
 
 
 def split_words(text: Column) -> Column:
@@ -87,15 +89,26 @@ def default_rules(text: Column) -> list[Rule]:
 def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
     """The rules by rejected share per second, both measured on about `sample_rows` of the texts.
 
-    The sample is written to memory once. The order changes the cost, never the verdict.
+    The sample is drawn evenly from the whole table and held in memory. A rule's cost is the time it takes beyond that
+    of a rule that does nothing, each the lesser of two runs. The order changes the cost, never the verdict.
     """
-    sample = docs.select("text").where("text is not null").limit(sample_rows).cache()
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = docs.select("text").where("text is not null").sample(share, seed=1).repartition(SAMPLE_TASKS).cache()
     sample.count()
+
+    def measure(rejects: Column) -> tuple[float, float]:
+        rejected, seconds = 0.0, []
+        for _ in range(2):
+            start = time.perf_counter()
+            rejected = sample.agg(F.avg(rejects.cast("double"))).first()[0] or 0.0
+            seconds.append(time.perf_counter() - start)
+        return rejected, min(seconds)
+
+    _, idle = measure(F.length("text") < 0)
     value = {}
     for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.agg(F.avg(rule.rejects.cast("double"))).first()[0] or 0.0
-        value[rule.name] = (rejected + 1e-6) / (time.perf_counter() - start)
+        rejected, seconds = measure(rule.rejects)
+        value[rule.name] = (rejected + 1e-6) / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(rules, key=lambda r: -value[r.name])
 

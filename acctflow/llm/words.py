@@ -95,13 +95,28 @@ def span_hash(sums: np.ndarray, down: np.ndarray, starts: np.ndarray, ends: np.n
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANK) -> Words:
-    """Lower-cased word hashes of the texts data[offsets[i]:offsets[i + 1]]."""
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Places of the characters of scripts written without spaces: Thai, Lao, kana and Chinese characters, three bytes each."""
+    lead = np.flatnonzero((data[:-2] == 0xE0) | ((data[:-2] >= 0xE3) & (data[:-2] <= 0xE9)))
+    a, b = data[lead], data[lead + 1]
+    return lead[np.where(a == 0xE0, (b >= 0xB8) & (b <= 0xBB), (a > 0xE3) | (b > 0x80))]
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANK, characters: bool = False) -> Words:
+    """Lower-cased word hashes of the texts data[offsets[i]:offsets[i + 1]].
+
+    With `characters`, each character of a script without spaces is a word.
+    """
     folded = FOLD[data]
     inside = ~separators[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    alone = unspaced(data) if characters else np.zeros(0, int)
+    if len(alone):
+        first[alone] = last[alone + 2] = True
+        before, after = alone[alone > 0] - 1, alone[alone + 3 < len(data)] + 3
+        last[before], first[after] = inside[before], inside[after]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[edges]
@@ -158,7 +173,7 @@ def minima(values: np.ndarray, counts: np.ndarray, hashes: int, seed: int = 7) -
 
 def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key for each band of `rows` minima."""
-    parts = signatures.reshape(len(signatures), -1, rows).astype(np.uint64)
+    parts = signatures.reshape(len(signatures), signatures.shape[1] // rows, rows).astype(np.uint64)
     key = np.zeros(parts.shape[:2], np.uint64)
     for j in range(rows):
         key = mix(key + parts[:, :, j] + np.uint64(j + 1))

@@ -161,6 +161,16 @@ def test_passages_of_fifty_words_are_found(spark):
     assert all(any(p.remove for p in got[i].passages) == (i > 2) for i in got)
 
 
+def test_short_texts_are_compared_as_a_whole(spark):
+    rng = random.Random(12)
+    long = prose(rng, 45).split()
+    texts = ["one two three", "One TWO three", "one two four", prose(rng, 30), " ".join(long), " ".join([*long[:-1], "changed"]), "word", None, " "]
+    texts += [texts[3] + " " + prose(rng, 60)]
+    got = {r.doc_id: r for r in repeated_passages(spark, documents(spark, texts)).collect()}
+    assert {1, 2, 5, 6} <= set(got) <= {1, 2, 4, 5, 6, 10}
+    assert [(p.start, p.words, p.remove) for p in got[2].passages] == [(0, 3, True)] and got[2].repeated_words == 3 and got[1].repeated_words == 0
+
+
 def test_passages_with_a_changed_word_are_found(spark):
     """Every two texts are copies but for one word; found are those with a pair of similar paragraphs."""
     rng, phrase, texts = random.Random(4), prose(random.Random(9), 8), []

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from acctflow.llm.decontaminate import find_benchmark_items
+from acctflow.llm.decontaminate import build_index, find_benchmark_items, item_words, walk_postings
 from acctflow.llm.packing import first_fit_decreasing, pack_documents
 from acctflow.llm.quality_rules import default_rules, first_failure, quality_verdicts
 from acctflow.llm.secrets import BASE_RULES, find_secrets, spans_text, trigram_query
@@ -18,7 +18,7 @@ from tests.llm.rows import documents, empty, odd_texts, prose
 
 def test_planted_items_are_found_and_others_are_not(spark):
     rng = random.Random(4)
-    items = [prose(rng, n) for n in (8, 20, 45, 60)] + [None, "", "too short"]
+    items = [prose(rng, n) for n in (8, 20, 45, 60)] + [None, "", "too short"]  # prose is made up for the test
     texts = [f"{prose(rng, rng.randint(0, 200))} {items[i].title() if i < 4 else ''}, {prose(rng, 90)}" for i in range(9)]
     texts += [" ".join(items[2].split()[:12]), *odd_texts()]
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -28,6 +28,35 @@ def test_planted_items_are_found_and_others_are_not(spark):
     assert find_benchmark_items(spark, documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # made-up questions
+    items = ["Who wrote Ulysses?", "名前は何ですか", "水の沸点は百度である", "the"]
+    texts = ["They asked: who WROTE ulysses; nobody knew.", "who wrote the Ulysses", "彼は「名前は何ですか」と聞いた。", "海で水の沸点は百度である、と習った", "水の色 the", None]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_benchmark_items(spark, documents(spark, texts), table).collect()}
+    assert got == {(1, 0), (3, 1), (4, 2)}
+
+
+def test_walking_postings_equals_scoring_every_item():
+    rng = random.Random(8)
+    vocabulary = prose(rng, 120).split()
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(6, 40))) for _ in range(300)]
+    index = build_index(list(range(300)), item_words(items))
+    found = 0
+    for _ in range(200):
+        terms = np.array(sorted(rng.sample(range(len(index.terms)), rng.randint(1, 60))))
+        scores = np.zeros(300)
+        for t in terms.tolist():
+            own = slice(index.item_first[t], index.item_first[t + 1])
+            scores[index.items[own]] += index.impacts[own]
+        for threshold in (0.3, 0.6):
+            got = dict(walk_postings(index, terms, threshold))
+            assert sorted(got) == np.flatnonzero(scores >= threshold - 1e-9).tolist()
+            assert all(abs(scores[i] - s) < 1e-9 for i, s in got.items())
+            found += len(got)
+    assert found > 100
+
+
 def test_secret_spans_match_a_plain_search(spark):
     # made-up credentials, none of them real
     texts = odd_texts() + ["é password = 'hunter2hunter2' x", "token=token: abcdefgh api_key:abc API-KEY=zzzzzzz apiKey : \"Q+/=9.-_\"", "AKIA" + "Z9" * 8 + " AKIASHORT",
