@@ -147,9 +147,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, threshold: float = 0
     """
     scratch = Scratch(spark, "passages")
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # One shuffle by key serves both sides of this join. Nothing is stored of paragraphs that no other document resembles.
+    # Nothing is stored of paragraphs that no other document resembles. One pass and shuffle serve both sides of this join, as
+    # long as both use all columns: the counts are never 0.
     found = texts.mapInArrow(_find, "doc_id long, start int, content long, key long").repartition("key")
-    several = found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least <> most").select("key")
+    several = found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("start").alias("starts"), F.count("content").alias("contents"))
+    several = several.where("least <> most and starts > 0 and contents > 0").select("key")
     found = scratch.save(found.join(several, "key"), "paragraphs")
     contents = scratch.save(found.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")), "contents")
     keys = found.groupBy("key", "content").agg(F.min("doc_id").alias("holder"))
