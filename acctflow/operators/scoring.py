@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import Scan, bucket_of, keyed_scan, seq_bucketing
+from acctflow.operators.scan import (Buckets, Scan, bucket_of, busy_keys, keyed_scan, rows_per_bucket_for, sampled_share,
+                                    seq_bucketing)
 from acctflow.session import scratch_path
 
 THRESHOLD = 50
@@ -107,6 +108,26 @@ def _latest_struct(event_time: Column, seq: Column, amount: Column) -> Column:
     return F.struct(event_time.alias("t"), seq.alias("s"), amount.alias("amount"))
 
 
+def event_buckets(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
+                  rows_per_bucket: int | None = None, bounds: Buckets | None = None) -> Buckets:
+    """Buckets of ``seq`` for the scans here, with the accounts and customers that have very many events.
+
+    A customer's events are their own messages and the events of all accounts that ever named them.
+    ``bounds`` are known bounds of ``seq``.
+    """
+    bounds = bounds or seq_bucketing(customers, accounts, transactions, rows_per_bucket=rows_per_bucket)
+    if bounds.busy is not None:
+        return bounds
+    per_bucket = rows_per_bucket_for(transactions, rows_per_bucket)
+    few = [rows.select(key).sample(sampled_share(per_bucket), seed=1) for rows, key in (
+        (customers, "customer_id"), (accounts, "account_id"), (transactions, "account_id"))]
+    by_account = few[1].unionByName(few[2]).groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
+    of_owner = accounts.select("account_id", "customer_id").join(by_account, "account_id").distinct()
+    by_customer = of_owner.select("customer_id", "rows").unionByName(few[0].withColumn("rows", F.lit(1).cast("long")))
+    return bounds._replace(busy={"account_id": busy_keys(by_account, "account_id", per_bucket),
+                                 "customer_id": busy_keys(by_customer, "customer_id", per_bucket)})
+
+
 def account_states(accounts: DataFrame, transactions: DataFrame,
                    bucketing: tuple[int, int], saved: DataFrame | None = None) -> DataFrame:
     """Account and transaction events in ``seq`` order with each account's state.
@@ -116,29 +137,24 @@ def account_states(accounts: DataFrame, transactions: DataFrame,
     (event_time, seq) so far, so a late transaction never becomes latest.
     ``saved`` (see :func:`account_summary`) is each account's state before these events.
     """
-    latest_type = LATEST_TYPE
-    acct = accounts.select(
-        "seq", "account_id", F.col("customer_id").alias("_owner"),
-        F.lit(None).cast(latest_type).alias("_txn"),
-        F.lit(ACCT).alias("update_source"), "event_time",
-        F.lit(None).cast("int").alias("amount"))
-    txn = transactions.select(
-        "seq", "account_id", F.lit(None).cast("int").alias("_owner"),
-        _latest_struct(F.col("event_time"), F.col("seq"), F.col("amount")).alias("_txn"),
-        F.lit(TRAN).alias("update_source"), "event_time", "amount")
-    events = acct.unionByName(txn)
+    events = accounts.select("seq", "account_id", F.col("customer_id").alias("_owner"), "event_time").unionByName(
+        transactions.select("seq", "account_id", "event_time", "amount"), allowMissingColumns=True)
+    latest = F.when(F.col("_owner").isNull(), _latest_struct(F.col("event_time"), F.col("seq"), F.col("amount")))
     if saved is not None:  # one row ahead of the account's first event
         events = events.unionByName(saved.select(
             F.lit(bucketing[0] - 1).alias("seq"), "account_id", F.col("owner").alias("_owner"),
-            F.col("latest").alias("_txn")), allowMissingColumns=True)
+            F.col("latest").alias("_saved"), F.lit(True).alias("_ahead")), allowMissingColumns=True)
+        latest = F.when(F.col("_ahead"), F.col("_saved")).otherwise(latest)
     states = keyed_scan(
         events, ["account_id"], "seq",
         [Scan("owner_before", "last", F.col("_owner"), inclusive=False),
          Scan("owner", "last", F.col("_owner")),
-         Scan("latest_before", "max", F.col("_txn"), inclusive=False),
-         Scan("latest", "max", F.col("_txn"))],
-        bucket=bucket_of(F.col("seq"), *bucketing))
-    return states.where(F.col("update_source").isNotNull())
+         Scan("latest_before", "max", latest, inclusive=False),
+         Scan("latest", "max", latest)],
+        bucketing=bucketing, bucket=bucket_of(F.col("seq"), *bucketing[:2]))
+    if saved is not None:
+        states = states.where(F.col("_ahead").isNull())
+    return states.withColumn("update_source", F.when(F.col("_owner").isNull(), F.lit(TRAN)).otherwise(F.lit(ACCT)))
 
 
 def account_summary(accounts: DataFrame, transactions: DataFrame, saved: DataFrame | None = None) -> DataFrame:
@@ -197,8 +213,7 @@ def customer_value_changes(customers: DataFrame, accounts: DataFrame, transactio
     a running count of qualifying accounts and the notify preference. Per-key
     state is constant, and both passes split hot keys over many tasks.
     """
-    bucketing = bucketing or seq_bucketing(customers, accounts, transactions,
-                                           rows_per_bucket=rows_per_bucket)
+    bucketing = bucketing or event_buckets(customers, accounts, transactions, rows_per_bucket)
     return score_events(customer_events(customers, accounts, transactions, bucketing, threshold), bucketing)
 
 
@@ -236,7 +251,7 @@ def score_events(events: DataFrame, bucketing: tuple[int, int]) -> DataFrame:
     scored = keyed_scan(events, ["customer_id"], "seq",
                         [Scan("_qualifying", "sum", F.col("delta")),
                          Scan("_notify_now", "last", F.col("_notify"))],
-                        bucket=bucket_of(F.col("seq"), *bucketing))
+                        bucketing=bucketing, bucket=bucket_of(F.col("seq"), *bucketing[:2]))
     high = F.col("_notify_now") & ((F.col("_qualifying") + F.col("adjust")) > 0)
     return (scored.where(~F.col("silent") & F.col("_notify_now").isNotNull())
             .select("seq", "customer_id", value_label(high).alias("value"),
@@ -288,7 +303,7 @@ def ownership_intervals(accounts: DataFrame, bucketing: tuple[int, int]) -> Data
     rows = accounts.select("account_id", "customer_id", "seq", (-F.col("seq")).alias("_rev"))
     nxt = keyed_scan(rows, ["account_id"], "_rev",
                      [Scan("_next", "last", F.col("seq"), inclusive=False)],
-                     bucket=-bucket_of(F.col("seq"), *bucketing))
+                     bucketing=bucketing, bucket=-bucket_of(F.col("seq"), *bucketing[:2]))
     return nxt.select("account_id", "customer_id", F.col("seq").alias("start"),
                       F.coalesce("_next", F.lit(OPEN_END).cast("long")).alias("end"))
 
@@ -316,7 +331,7 @@ def owned_accounts_at(triggers: DataFrame, accounts: DataFrame,
                             "account_id", "start", F.lit("end").alias("_edge"))
     numbered = keyed_scan(trig.unionByName(starts).unionByName(ends), ["customer_id"], "_o",
                           [Scan("_before", "sum", F.col("_t"), inclusive=False)],
-                          bucket=bucket_of(F.col("_b"), *bucketing))
+                          bucketing=bucketing, bucket=bucket_of(F.col("_b"), *bucketing[:2]))
     numbered_triggers = numbered.where(F.col("_t") == 1).select(
         "customer_id", (F.col("_before") + 1).alias("_k"), ((F.col("_o") - 1) / 2).cast("long")
         .alias("seq"))
@@ -356,7 +371,7 @@ def latest_as_of(probes: DataFrame, transactions: DataFrame,
         F.lit(False).alias("_probe"), "seq", *[F.lit(None).alias(c) for c in extra])
     scanned = keyed_scan(p.unionByName(t, allowMissingColumns=True), ["account_id"], "_o",
                          [Scan("_latest", "max", F.col("_txn"))],
-                         bucket=bucket_of(F.col("seq"), *bucketing))
+                         bucketing=bucketing, bucket=bucket_of(F.col("seq"), *bucketing[:2]))
     return scanned.where("_probe").select("seq", "account_id", *extra,
                                           F.col("_latest.amount").alias("latest_amount"),
                                           F.col("_latest.t").alias("latest_event_time"))

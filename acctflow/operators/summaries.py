@@ -89,7 +89,7 @@ def high_value_intervals(changes: DataFrame, arrivals: DataFrame,
              .select("customer_id", "seq", "arrival_time", "value", (-F.col("seq")).alias("_back")))
     paired = keyed_scan(edges, ["customer_id"], "_back",
                         [Scan("_end", "last", F.struct("seq", "arrival_time"), inclusive=False)],
-                        bucket=-bucket_of(F.col("seq"), *bucketing))
+                        bucketing=bucketing, bucket=-bucket_of(F.col("seq"), *bucketing[:2]))
     return paired.where(high).select(
         "customer_id", F.col("seq").alias("from_seq"), F.col("_end.seq").alias("to_seq"),
         F.col("arrival_time").alias("from_time"), F.col("_end.arrival_time").alias("to_time"))

@@ -419,10 +419,20 @@ def _typed_for_scoring(spark, base):
             S.materialize(transactions(spark, base).select("seq", "account_id", "amount", "event_time")))
 
 
+def _event_buckets(spark, base, typed):
+    return S.event_buckets(*typed, bounds=_buckets(spark, base, *_SCORED_TOPICS))
+
+
+def _scored(spark, base):
+    """The score after every event, and the buckets that its scans used."""
+    typed = _typed_for_scoring(spark, base)
+    bucketing = _event_buckets(spark, base, typed)
+    return S.customer_value_changes(*typed, bucketing=bucketing), bucketing
+
+
 def customer_value_changes(spark, base):
     """A HIGH or LOW score after every event that resolves to a known customer."""
-    return S.customer_value_changes(*_typed_for_scoring(spark, base),
-                                    bucketing=_buckets(spark, base, *_SCORED_TOPICS))
+    return _scored(spark, base)[0]
 
 
 def upsert_customer_value(spark, base):

@@ -29,7 +29,7 @@ def number_records(records: DataFrame, start: int = 0) -> DataFrame:
         F.unix_micros("timestamp").alias("_micros"),
         F.struct("timestamp", "topic", "partition", "offset").alias("_order"))
     numbered = keyed_scan(rows, [], "_order", [Scan("_n", "count", F.lit(1))],
-                          bucket=bucket_of(F.col("_micros"), *seq_bucketing(rows, column="_micros")))
+                          bucket=bucket_of(F.col("_micros"), *seq_bucketing(rows, column="_micros")[:2]))
     return numbered.select((F.col("_n") + F.lit(start - 1)).cast("long").alias("seq"), *feeds.FEED_COLUMNS[1:], "topic")
 
 

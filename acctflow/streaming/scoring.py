@@ -46,7 +46,7 @@ def score_batches(scores_path: str, value_table_path: str, state_path: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         customers, accounts, transactions = (batch.where(F.col("kind") == k) for k in (S.CUST, S.ACCT, S.TRAN))
-        bucketing = seq_bucketing(batch)
+        bucketing = S.event_buckets(customers, accounts, transactions, bounds=seq_bucketing(batch))
         saved = owners.before(batch, batch_id)
         events = S.customer_events(customers, accounts, transactions, bucketing, threshold, saved).persist()
         known = counts.before(events, batch_id)
