@@ -466,8 +466,9 @@ def customer_value_as_of(spark, base, cutoff: datetime = AS_OF_CUTOFF):
 
 def _profiles(spark, base, source):
     c, a, t = _typed_for_scoring(spark, base)
-    bucketing = _buckets(spark, base, *_SCORED_TOPICS)
-    changes = S.materialize(S.customer_value_changes(c, a, t, bucketing=bucketing))
+    bucketing = _event_buckets(spark, base, (c, a, t))
+    changes = S.customer_value_changes(c, a, t, bucketing=bucketing)
+    changes = S.materialize(changes.where(F.col("update_source") == source).select("seq", "customer_id", "update_source"))
     return S.trigger_profiles(changes, a, t, source, bucketing)
 
 
