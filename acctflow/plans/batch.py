@@ -526,9 +526,9 @@ def customer_value_history(spark, base):
     sources = {S.CUST: feeds.CUSTOMERS, S.ACCT: feeds.ACCOUNTS, S.TRAN: feeds.TRANSACTIONS}
     arrivals = [feeds.read_feed(spark, base, topic).select(F.lit(source).alias("update_source"), "seq", "arrival_time")
                 for source, topic in sources.items()]
-    return SM.high_value_intervals(S.materialize(customer_value_changes(spark, base)),
-                                   arrivals[0].unionByName(arrivals[1]).unionByName(arrivals[2]),
-                                   _buckets(spark, base, *_SCORED_TOPICS))
+    changes, bucketing = _scored(spark, base)
+    return SM.high_value_intervals(S.materialize(changes.drop("last_updated")),
+                                   arrivals[0].unionByName(arrivals[1]).unionByName(arrivals[2]), bucketing)
 
 
 def resent_messages(spark, base):
