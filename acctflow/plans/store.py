@@ -79,7 +79,7 @@ def rebuild_store(spark: SparkSession, base: str, store_path: str) -> DataFrame:
     """
     raw = {t: feeds.read_feed(spark, base, t) for t in (feeds.CUSTOMERS, feeds.ACCOUNTS, feeds.TRANSACTIONS)}
     c, a, t = (S.materialize(D.decode(rows, topic)) for topic, rows in raw.items())
-    scores = S.materialize(S.customer_value_changes(c, a, t, bucketing=seq_bucketing(*raw.values())))
+    scores = S.materialize(S.customer_value_changes(c, a, t, bucketing=S.event_buckets(c, a, t, bounds=seq_bucketing(*raw.values()))))
     bad = [D.rejected(rows, topic) for topic, rows in raw.items()]
     rejects = S.materialize(bad[0].unionByName(bad[1]).unionByName(bad[2]))
     tables = {
