@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from acctflow.operators.scan import Buckets, Scan, keyed_scan
+from acctflow.operators.scan import ROWS_PER_TASK, Buckets, Scan, keyed_scan
 from acctflow.operators.windows import running_metrics
 
 
@@ -16,11 +16,15 @@ def _transactions(spark, busy=200, others=40):
                        (F.col("seq") % 7).cast("int").alias("amount"), F.lit("2026-03-02 00:00:00").cast("timestamp_ntz").alias("event_time"))
 
 
-def _shuffles(df):
+def _plan(df, mode="simple"):
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
-        df.explain()
-    return text.getvalue().count("Exchange hashpartitioning")
+        df.explain(mode=mode)
+    return text.getvalue()
+
+
+def _shuffles(df):
+    return _plan(df).count("Exchange hashpartitioning")
 
 
 def test_rows_are_shuffled_once_if_no_key_is_busy(spark):
@@ -38,3 +42,8 @@ def test_busy_keys_are_split_and_others_stay_whole(spark):
     for run in (lambda b: keyed_scan(rows, ["account_id"], "seq", scans, bucketing=b),
                 lambda b: running_metrics(rows, bucketing=b, inputs=True)):
         assert sorted(run(split).collect(), key=lambda r: r.seq) == sorted(run(whole).collect(), key=lambda r: r.seq)
+
+
+def test_partitions_of_running_metrics_follow_the_rows(spark):
+    bounds = Buckets(0, 1000, {}, rows=30 * ROWS_PER_TASK)
+    assert ", 30), REPARTITION_BY_NUM" in _plan(running_metrics(_transactions(spark), bucketing=bounds, inputs=True))
