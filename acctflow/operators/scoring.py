@@ -360,17 +360,12 @@ def latest_as_of(probes: DataFrame, transactions: DataFrame,
     Latest is the greatest (event_time, seq) among transactions with seq up to
     the probe's; a transaction at the probe's own seq counts.
     """
-    latest_type = "struct<t:timestamp_ntz,s:bigint,amount:int>"
     extra = [c for c in probes.columns if c not in ("seq", "account_id")]
-    p = probes.select("account_id", (F.col("seq") * 2 + 1).alias("_o"),
-                      F.lit(None).cast(latest_type).alias("_txn"), F.lit(True).alias("_probe"),
-                      "seq", *extra)
-    t = transactions.select(
-        "account_id", (F.col("seq") * 2).alias("_o"),
-        _latest_struct(F.col("event_time"), F.col("seq"), F.col("amount")).alias("_txn"),
-        F.lit(False).alias("_probe"), "seq", *[F.lit(None).alias(c) for c in extra])
-    scanned = keyed_scan(p.unionByName(t, allowMissingColumns=True), ["account_id"], "_o",
-                         [Scan("_latest", "max", F.col("_txn"))],
+    rows = probes.select("seq", "account_id", F.lit(True).alias("_probe"), *extra).unionByName(
+        transactions.select("seq", "account_id", F.lit(False).alias("_probe"), F.col("event_time").alias("_t"),
+                            F.col("amount").alias("_amount")), allowMissingColumns=True)
+    txn = F.when(~F.col("_probe"), _latest_struct(F.col("_t"), F.col("seq"), F.col("_amount")))
+    scanned = keyed_scan(rows, ["account_id"], ["seq", "_probe"], [Scan("_latest", "max", txn)],
                          bucketing=bucketing, bucket=bucket_of(F.col("seq"), *bucketing[:2]))
     return scanned.where("_probe").select("seq", "account_id", *extra,
                                           F.col("_latest.amount").alias("latest_amount"),

@@ -6,6 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from acctflow.operators.scan import ROWS_PER_TASK, Buckets, Scan, keyed_scan
+from acctflow.operators.scoring import latest_as_of
 from acctflow.operators.windows import running_metrics
 
 
@@ -47,3 +48,13 @@ def test_busy_keys_are_split_and_others_stay_whole(spark):
 def test_partitions_of_running_metrics_follow_the_rows(spark):
     bounds = Buckets(0, 1000, {}, rows=30 * ROWS_PER_TASK)
     assert ", 30), REPARTITION_BY_NUM" in _plan(running_metrics(_transactions(spark), bucketing=bounds, inputs=True))
+
+
+def test_latest_transactions_are_looked_up_without_shuffling_structs(spark):
+    rows = _transactions(spark)
+    probes = rows.select((F.col("seq") + 1).alias("seq"), "account_id", F.lit(5).alias("customer_id"))
+    found = latest_as_of(probes, rows, Buckets(0, 1000, {}))
+    assert "struct" not in _plan(found).split("Exchange hashpartitioning")[1]
+    # A transaction at the probe's own seq counts.
+    assert {(r.seq, r.latest_amount) for r in found.where("account_id = 1").collect()} == {
+        (s, min(s, 199) % 7) for s in range(1, 201)}
