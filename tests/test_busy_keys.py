@@ -50,6 +50,13 @@ def test_partitions_of_running_metrics_follow_the_rows(spark):
     assert ", 30), REPARTITION_BY_NUM" in _plan(running_metrics(_transactions(spark), bucketing=bounds, inputs=True))
 
 
+def test_partitions_of_a_scan_follow_the_rows(spark):
+    scans = [Scan("total", "sum", F.col("amount"))]
+    for busy in ([], [1]):
+        bounds = Buckets(0, 20, {"account_id": busy}, rows=30 * ROWS_PER_TASK)
+        assert ", 30), REPARTITION_BY_NUM" in _plan(keyed_scan(_transactions(spark), ["account_id"], "seq", scans, bucketing=bounds))
+
+
 def test_latest_transactions_are_looked_up_without_shuffling_structs(spark):
     rows = _transactions(spark)
     probes = rows.select((F.col("seq") + 1).alias("seq"), "account_id", F.lit(5).alias("customer_id"))
