@@ -65,3 +65,14 @@ def test_latest_transactions_are_looked_up_without_shuffling_structs(spark):
     # A transaction at the probe's own seq counts.
     assert {(r.seq, r.latest_amount) for r in found.where("account_id = 1").collect()} == {
         (s, min(s, 199) % 7) for s in range(1, 201)}
+
+
+def test_running_metrics_with_accounts_sort_the_rows_once(spark):
+    rows = _transactions(spark)
+    accounts = rows.where("seq = 100").select("seq", "account_id", F.lit(5).alias("customer_id"),
+                                              F.lit("opened").alias("message"), "event_time")
+    metrics = running_metrics(rows.where("seq != 100"), accounts=accounts, bucketing=Buckets(0, 1000, {}), inputs=True)
+    assert _plan(metrics).count(" Sort [") == 1
+    found = {r.seq: r for r in metrics.where("account_id = 1").collect()}
+    assert (found[99].owner_customer_id, found[101].owner_customer_id) == (None, 5)
+    assert found[120].inputs == [i % 7 for i in range(70, 121) if i != 100]
