@@ -451,8 +451,9 @@ def resolved_triggers(spark, base):
 
 def customer_value_drift(spark, base):
     """Customers whose stored per-event score differs from a fresh snapshot score."""
-    return S.customer_value_drift(upsert_customer_value(spark, base),
-                                  customer_value_snapshot(spark, base))
+    typed = _typed_for_scoring(spark, base)
+    changes = S.customer_value_changes(*typed, bucketing=_event_buckets(spark, base, typed))
+    return S.customer_value_drift(S.upsert_customer_value(changes), S.customer_value_snapshot(*J.current_tables(*typed)))
 
 
 def customer_value_as_of(spark, base, cutoff: datetime = AS_OF_CUTOFF):

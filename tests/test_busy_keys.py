@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from acctflow.operators.scan import ROWS_PER_TASK, Buckets, Scan, keyed_scan
 from acctflow.operators.scoring import latest_as_of
 from acctflow.operators.windows import running_metrics
+from acctflow.plans import batch
+from tests.feedrows import at, write_feeds
 
 
 def _transactions(spark, busy=200, others=40):
@@ -76,3 +78,13 @@ def test_running_metrics_with_accounts_sort_the_rows_once(spark):
     found = {r.seq: r for r in metrics.where("account_id = 1").collect()}
     assert (found[99].owner_customer_id, found[101].owner_customer_id) == (None, 5)
     assert found[120].inputs == [i % 7 for i in range(70, 121) if i != 100]
+
+
+def test_value_drift_decodes_each_feed_once(spark, tmp_path):
+    base = write_feeds(spark, str(tmp_path), {  # made-up messages
+        "cust_feed": [(1, f"7,a@example.com,true,NY,{at(1)}"), (2, f"8,b@example.com,true,NY,{at(2)}")],
+        "acct_feed": [(3, f"70,7,opened,{at(3)}"), (5, f"70,8,moved,{at(5)}")],
+        "txn_feed": [(4, f"70,90,{at(4)}")]})
+    drift = batch.customer_value_drift(spark, base)
+    assert [(r.customer_id, r.stored_value, r.snapshot_value) for r in drift.collect()] == [(7, "HIGH", "LOW")]
+    assert not [f for f in drift.inputFiles() if "_feed.parquet" in f]
